@@ -81,3 +81,41 @@ def nfl_features(nfl_games: DataFrame, validate: bool = True, n: int = ROLLING_G
     if validate:
         cleaning.ensure_unique(nfl_games, "game_id", "nfl_games")
     return features_from_form(stages(nfl_games, n, chunk_days).form)
+
+
+def matchup_preview(nfl_games: DataFrame, features: DataFrame | None = None) -> DataFrame:
+    """Every unplayed game (both scores missing, known kickoff) with both teams' venue form.
+
+    The home team brings its home form and the away team its away form, from `features` (by default
+    the snapshot built from the same games). A team without a snapshot row gets NULL form.
+    """
+    snap = nfl_features(nfl_games) if features is None else features
+    unplayed = cleaning.resolve_nfl_games(
+        nfl_games.filter(F.col("home_score").isNull() & F.col("away_score").isNull())
+    ).filter(F.col("commence_time").isNotNull())
+    home_form = snap.select(F.col("team").alias("home_team"),
+                            F.col("rolling_avg_adj_pts_scored_home").alias("home_scored_form"),
+                            F.col("rolling_avg_adj_pts_allowed_home").alias("home_allowed_form"))
+    away_form = snap.select(F.col("team").alias("away_team"),
+                            F.col("rolling_avg_adj_pts_scored_away").alias("away_scored_form"),
+                            F.col("rolling_avg_adj_pts_allowed_away").alias("away_allowed_form"))
+    return (unplayed.join(home_form, on="home_team", how="left")
+            .join(away_form, on="away_team", how="left")
+            .select("game_id", "commence_time", "home_team", "away_team", "home_scored_form",
+                    "home_allowed_form", "away_scored_form", "away_allowed_form"))
+
+
+def points_quantiles(nfl_games: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per team: games, and approximate 50th and 90th percentiles of points scored and allowed.
+
+    Each percentile is a value taken from the data whose rank is within games / `accuracy` of the
+    exact rank. The sketches merge map-side, so a team with many games is never gathered in one place.
+    """
+    sides = team_games(nfl_games).filter(F.col("team").isNotNull())
+    scored = F.percentile_approx("points_scored", [0.5, 0.9], accuracy)
+    allowed = F.percentile_approx("points_allowed", [0.5, 0.9], accuracy)
+    agg = sides.groupBy("team").agg(F.count(F.lit(1)).alias("games"), scored.alias("_s"), allowed.alias("_a"))
+    return agg.select(
+        "team", "games",
+        F.col("_s")[0].alias("p50_points_scored"), F.col("_s")[1].alias("p90_points_scored"),
+        F.col("_a")[0].alias("p50_points_allowed"), F.col("_a")[1].alias("p90_points_allowed"))
