@@ -8,6 +8,9 @@ library uses:
 * ``__MLB_ALIASES__``: a relation (raw, team) with the 102 baseball spellings;
 * ``__NFL_CODES__``: a relation (raw, team) with the 33 football codes;
 * ``__WS__``: a string of the whitespace characters stripped from names.
+
+Two more stand for shared steps kept in files of their own: ``__MLB_CTES__`` and ``__NFL_CTES__``
+expand to the common table expressions of each league's pipeline.
 """
 
 from __future__ import annotations
@@ -30,7 +33,17 @@ def _whitespace() -> str:
     return "(" + " || ".join(f"chr({ord(c)})" for c in WHITESPACE) + ")"
 
 
+def _fragment(name: str) -> str:
+    return resources.files(__name__).joinpath(f"_{name}.sql").read_text()
+
+
+# Queries whose result is, by definition, another query's result.
+SAME_AS = {"write_features": "nfl_features"}
+
+
 def render(text: str) -> str:
+    text = (text.replace("__MLB_CTES__", _fragment("mlb_ctes").rstrip())
+            .replace("__NFL_CTES__", _fragment("nfl_ctes").rstrip()))
     return (text.replace("__MLB_ALIASES__", _relation(MLB_ALIASES))
             .replace("__NFL_CODES__", _relation(NFL_ALIASES))
             .replace("__WS__", _whitespace()))
@@ -38,11 +51,14 @@ def render(text: str) -> str:
 
 def load(name: str) -> str:
     """The rendered SQL of one query."""
-    return render(resources.files(__name__).joinpath(f"{name}.sql").read_text())
+    source = SAME_AS.get(name, name)
+    return render(resources.files(__name__).joinpath(f"{source}.sql").read_text())
 
 
 def names() -> list[str]:
-    return sorted(p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql"))
+    files = [p.name[:-4] for p in resources.files(__name__).iterdir()
+             if p.name.endswith(".sql") and not p.name.startswith("_")]
+    return sorted(files + list(SAME_AS))
 
 
 def all_queries() -> dict[str, str]:
