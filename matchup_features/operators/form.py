@@ -43,6 +43,9 @@ def rolling_mean_before(df: DataFrame, keys: list[str], order: list[Column], val
 
     `order` must order the rows of a group strictly, `chunk` must never decrease along `order` within a
     group, and the key columns must be non-null. `values` maps output column to source column.
+
+    The input is read once for the chunk windows and again for the chunk tails; pass a checkpointed or
+    stored table when it is expensive to compute.
     """
     chunk_col, rn, cnt, t_idx, carry_k = "_chunk", "_rn", "_cnt", "_t", "_k"
     part = keys + [chunk_col]

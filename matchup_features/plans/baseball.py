@@ -34,12 +34,21 @@ class BaseballStages:
 
 
 def stages(games: DataFrame, batter_stats: DataFrame, pitcher_stats: DataFrame,
-           n: int = ROLLING_GAMES, chunk_days: int = form.CHUNK_DAYS) -> BaseballStages:
+           n: int = ROLLING_GAMES, chunk_days: int = form.CHUNK_DAYS,
+           checkpoint: bool = False) -> BaseballStages:
+    """Build every stage lazily.
+
+    With `checkpoint`, the team-game totals are computed once and stored in the session's checkpoint
+    directory before the rolling form reads them twice; this also cuts the lineage, so a lost executor
+    recomputes from the stored totals instead of from the batting lines.
+    """
     mlb_games = cleaning.resolve_mlb_games(games)
     batting = cleaning.clean_batting_lines(batter_stats)
     pitching = cleaning.clean_pitching_lines(pitcher_stats)
     ranks = strength.pitching_rank(strength.pitching_totals(pitching))
     totals = form.team_game_totals(batting, mlb_games, ranks)
+    if checkpoint:
+        totals = totals.checkpoint()
     rolling = form.rolling_batting_form(totals, n=n, chunk_days=chunk_days)
     return BaseballStages(mlb_games, batting, pitching, ranks, totals, rolling)
 
@@ -67,4 +76,4 @@ def mlb_features(games: DataFrame, batter_stats: DataFrame, pitcher_stats: DataF
     """Build the baseball snapshot. Fails first when a game id repeats in `games`."""
     if validate:
         cleaning.ensure_unique(games, "game_id", "games")
-    return features_from_form(stages(games, batter_stats, pitcher_stats, n, chunk_days).form)
+    return features_from_form(stages(games, batter_stats, pitcher_stats, n, chunk_days, checkpoint=True).form)

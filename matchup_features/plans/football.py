@@ -39,13 +39,17 @@ def team_games(nfl_games: DataFrame) -> DataFrame:
     return matchups.team_game_scores(resolved)
 
 
-def stages(nfl_games: DataFrame, n: int = ROLLING_GAMES, chunk_days: int = form.CHUNK_DAYS) -> FootballStages:
+def stages(nfl_games: DataFrame, n: int = ROLLING_GAMES, chunk_days: int = form.CHUNK_DAYS,
+           checkpoint: bool = False) -> FootballStages:
+    """Build every stage lazily; with `checkpoint`, store the adjusted team-games before the form."""
     resolved = cleaning.resolve_nfl_games(cleaning.completed_games(nfl_games))
     sides = matchups.team_game_scores(resolved)
     means = strength.scoring_means(sides)
     ranks = strength.combine_ranks(means)
     adjusted = (strength.adjust_points(sides, ranks)
                 .withColumn("is_home_game", matchups.is_home("team", "game_home_team")))
+    if checkpoint:
+        adjusted = adjusted.checkpoint()
     rolling = form.rolling_scoring_form(adjusted.filter(F.col("team").isNotNull()), n=n,
                                         chunk_days=chunk_days)
     return FootballStages(resolved, sides, means, ranks, adjusted, rolling)
@@ -80,7 +84,7 @@ def nfl_features(nfl_games: DataFrame, validate: bool = True, n: int = ROLLING_G
     """
     if validate:
         cleaning.ensure_unique(nfl_games, "game_id", "nfl_games")
-    return features_from_form(stages(nfl_games, n, chunk_days).form)
+    return features_from_form(stages(nfl_games, n, chunk_days, checkpoint=True).form)
 
 
 def matchup_preview(nfl_games: DataFrame, features: DataFrame | None = None) -> DataFrame:

@@ -10,8 +10,6 @@ a folder every executor can reach.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +18,7 @@ from matchup_features.operators import cleaning, form, matchups, quality, streng
 from matchup_features.plans import baseball, football, ratings
 from matchup_features.sources import snapshots
 from matchup_features.sources.tables import read_table
+from matchup_features.sources.workspace import scratch_folder as shared_folder
 
 DECIMALS = 6
 
@@ -33,14 +32,6 @@ def report(df: DataFrame, decimals: int = DECIMALS) -> DataFrame:
     ])
 
 
-def shared_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for this run under the session's checkpoint directory."""
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
-    return f"{base.rstrip('/')}/matchup-features/{purpose}-{uuid.uuid4().hex}"
-
-
 def _mlb(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     return (read_table(spark, tables, "games"), read_table(spark, tables, "batter_stats"),
             read_table(spark, tables, "pitcher_stats"))
@@ -196,7 +187,7 @@ def team_game_totals(spark: SparkSession, tables: str) -> DataFrame:
 
 def rolling_batting_form(spark: SparkSession, tables: str) -> DataFrame:
     """Every baseball team-game with its mean adjusted batting over the ten previous games there."""
-    rolling = baseball.stages(*_mlb(spark, tables)).form
+    rolling = baseball.stages(*_mlb(spark, tables), checkpoint=True).form
     return report(rolling.select(
         "game_id", "team", "home_team", "away_team", "commence_time", *form.BATTING_TOTALS, "location",
         "rolling_avg_adj_hits", "rolling_avg_adj_homers", "rolling_avg_adj_walks",
@@ -226,7 +217,7 @@ def latest_per_team(spark: SparkSession, tables: str) -> DataFrame:
 
 def mlb_latest_per_team(spark: SparkSession, tables: str) -> DataFrame:
     """Each baseball club's latest adjusted totals and rolling form, per club and venue."""
-    latest = baseball.latest_per_club(baseball.stages(*_mlb(spark, tables)).form)
+    latest = baseball.latest_per_club(baseball.stages(*_mlb(spark, tables), checkpoint=True).form)
     return report(latest.select(
         "team", "location", "game_id", "home_team", "away_team", "commence_time", *form.BATTING_TOTALS,
         "rolling_avg_adj_hits", "rolling_avg_adj_homers", "rolling_avg_adj_walks",

@@ -8,11 +8,13 @@ The game rows are reduced once to a team table (games, mean margin) and an edge
 games between them); both have at most one row per team or team pair, however many games there are.
 The solve then iterates on those small tables only: a damped fixed-point step
 
-    rating <- (rating + mean_margin + mean(rating_opponent)) / 2
+    rating <- rating / 3 + 2 * (mean_margin + mean(rating_opponent)) / 3
 
 which converges for every schedule (the plain step can oscillate between two groups of teams), while the
-smallest team name is spread along the edges to label each connected group. Each step is checkpointed to
-the session's checkpoint directory, so the plan stays short and a lost executor recomputes one step.
+smallest team name is spread along the edges to label each connected group. Each step is stored in the
+session's checkpoint directory, so the plan stays short and a lost executor recomputes one step.
+The damped step keeps each group's games-weighted rating sum at zero, and the final shift to a plain sum
+of zero does not change any team's equation.
 """
 
 from __future__ import annotations
@@ -21,10 +23,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchup_features.operators import cleaning, matchups
+from matchup_features.sources.workspace import scratch_folder, stored
 
-TOLERANCE = 1e-10
+# Stop when no rating moves by more than this in one step; the remaining error is of the same order.
+TOLERANCE = 1e-9
 MAX_STEPS = 5000
-CHECK_EVERY = 5
+STEPS_PER_STORE = 5
+# Weight of the new target in each step; below 1 so that schedules split into two alternating groups
+# of teams still converge.
+DAMPING = 2.0 / 3.0
+# Largest team table whose per-team state is broadcast to each step.
+BROADCAST_ROWS = 1_000_000
 
 
 def rating_inputs(nfl_games: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -42,31 +51,51 @@ def rating_inputs(nfl_games: DataFrame) -> tuple[DataFrame, DataFrame]:
     return teams, edges
 
 
+def _step(laid_out: DataFrame, state: DataFrame, small: bool) -> DataFrame:
+    """One damped step: every team pulls its opponents' ratings and its own through one join."""
+    theirs = state.select(F.col("team").alias("opponent"), F.col("rating").alias("_r"),
+                          F.col("group_id").alias("_g"))
+    joined = laid_out.join(F.broadcast(theirs) if small else theirs, on="opponent")
+    agg = joined.groupBy("team", "games", "mean_margin").agg(
+        F.sum(F.when(~F.col("is_self"), F.col("weight") * F.col("_r"))).alias("_pull"),
+        F.max(F.when(F.col("is_self"), F.col("_r"))).alias("_own"),
+        F.min("_g").alias("group_id"))
+    target = F.col("mean_margin") + F.col("_pull") / F.col("games")
+    rating = (1.0 - DAMPING) * F.col("_own") + DAMPING * target
+    return agg.select("team", "games", "mean_margin", rating.alias("rating"), "group_id",
+                      F.abs(rating - F.col("_own")).alias("_step"))
+
+
 def solve_ratings(teams: DataFrame, edges: DataFrame, tolerance: float = TOLERANCE,
-                  max_steps: int = MAX_STEPS) -> DataFrame:
-    """Ratings for a team table and edge table as built by `rating_inputs`."""
-    state = teams.select("team", "games", "mean_margin",
-                         F.lit(0.0).alias("rating"), F.col("team").alias("group_id")).checkpoint()
-    for step in range(1, max_steps + 1):
-        neighbours = edges.join(
-            state.select(F.col("team").alias("opponent"), F.col("rating").alias("_r"),
-                         F.col("group_id").alias("_g")),
-            on="opponent", how="inner")
-        pulled = neighbours.groupBy("team").agg(
-            F.sum(F.col("weight") * F.col("_r")).alias("_pull"), F.min("_g").alias("_g"))
-        state = (state.join(pulled, on="team", how="left")
-                 .select("team", "games", "mean_margin",
-                         ((F.col("rating") + F.col("mean_margin")
-                           + F.col("_pull") / F.col("games")) / 2.0).alias("rating"),
-                         F.least(F.col("group_id"), F.col("_g")).alias("group_id"),
-                         F.abs(F.col("rating") - ((F.col("rating") + F.col("mean_margin")
-                                                   + F.col("_pull") / F.col("games")) / 2.0)).alias("_step"))
-                 .checkpoint())
-        if step % CHECK_EVERY == 0:
-            largest = state.agg(F.max("_step")).first()[0]
-            if largest is None or largest < tolerance:
-                break
-        state = state.drop("_step")
+                  max_steps: int = MAX_STEPS, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Ratings for a team table and edge table as built by `rating_inputs`.
+
+    The edges are stored once, carrying the team's own games and mean margin, plus one marker row per
+    team that brings back its own rating. The per-team state is broadcast to every step when the team
+    table has at most `broadcast_rows` rows (counted once up front), and joined by shuffle otherwise.
+    Every `STEPS_PER_STORE` steps the state is stored as a table in the shared checkpoint folder, which
+    cuts the lineage and keeps size estimates grounded in the stored files, and convergence is checked.
+    """
+    spark = teams.sparkSession
+    folder = scratch_folder(spark, "ratings")
+    small = teams.count() <= broadcast_rows
+    games_between = edges.join(teams, on="team").withColumn("is_self", F.lit(False))
+    own = teams.select("team", F.col("team").alias("opponent"), F.lit(0.0).alias("weight"),
+                       "games", "mean_margin", F.lit(True).alias("is_self"))
+    laid_out = stored(games_between.unionByName(own), f"{folder}/edges")
+    # Starting from the mean margins keeps each group's games-weighted sum at zero, as every step does.
+    state = stored(teams.select("team", "games", "mean_margin", F.col("mean_margin").alias("rating"),
+                                F.col("team").alias("group_id")), f"{folder}/step-0")
+    step = 0
+    while step < max_steps:
+        for _ in range(STEPS_PER_STORE):
+            state = _step(laid_out, state.select("team", "games", "mean_margin", "rating", "group_id"),
+                          small)
+            step += 1
+        state = stored(state, f"{folder}/step-{step}")
+        largest = state.agg(F.max("_step")).first()[0]
+        if largest is None or largest < tolerance:
+            break
     centred = state.withColumn(
         "rating", F.col("rating") - F.avg("rating").over(Window.partitionBy("group_id")))
     return centred.select("team", "games", "mean_margin", "rating")
@@ -76,4 +105,4 @@ def iterated_ratings(nfl_games: DataFrame, tolerance: float = TOLERANCE,
                      max_steps: int = MAX_STEPS) -> DataFrame:
     """One row per team: games, mean scoring margin and opponent-adjusted rating."""
     teams, edges = rating_inputs(nfl_games)
-    return solve_ratings(teams, edges.checkpoint(), tolerance, max_steps)
+    return solve_ratings(teams, edges, tolerance, max_steps)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,11 +61,15 @@ def write_quarantine(lines: DataFrame, clean_destination: str,
                      quarantine_destination: str) -> tuple[DataFrame, DataFrame]:
     """Write clean lines and quarantined lines (with their reason) as two snapshot tables.
 
-    The split is one scan of the tagged lines per destination; together the two tables hold exactly
-    the input lines. Returns both tables as read back.
+    The tagged lines are computed once, kept for the two writes and released afterwards; together the
+    two tables hold exactly the input lines. Returns both tables as read back.
     """
     spark = lines.sparkSession
-    snapshots.write_snapshot(lines.filter(F.col("reason").isNull()), clean_destination)
-    snapshots.write_snapshot(lines.filter(F.col("reason").isNotNull()), quarantine_destination)
+    tagged = lines.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        snapshots.write_snapshot(tagged.filter(F.col("reason").isNull()), clean_destination)
+        snapshots.write_snapshot(tagged.filter(F.col("reason").isNotNull()), quarantine_destination)
+    finally:
+        tagged.unpersist()
     return (snapshots.read_snapshot(spark, clean_destination),
             snapshots.read_snapshot(spark, quarantine_destination))
