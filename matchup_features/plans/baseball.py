@@ -42,9 +42,19 @@ def stages(games: DataFrame, batter_stats: DataFrame, pitcher_stats: DataFrame,
     directory before the rolling form reads them twice; this also cuts the lineage, so a lost executor
     recomputes from the stored totals instead of from the batting lines.
     """
+    return stages_from_clean(games, cleaning.clean_batting_lines(batter_stats),
+                             cleaning.clean_pitching_lines(pitcher_stats), n, chunk_days, checkpoint)
+
+
+def stages_from_clean(games: DataFrame, batting: DataFrame, pitching: DataFrame,
+                      n: int = ROLLING_GAMES, chunk_days: int = form.CHUNK_DAYS,
+                      checkpoint: bool = False) -> BaseballStages:
+    """Stages from raw games and already cleaned lines.
+
+    Cleaned lines may be pre-summed per (game_id, team) for batting and per team for pitching: the
+    pipeline only ever adds them up, so partial sums give the same snapshot as the lines themselves.
+    """
     mlb_games = cleaning.resolve_mlb_games(games)
-    batting = cleaning.clean_batting_lines(batter_stats)
-    pitching = cleaning.clean_pitching_lines(pitcher_stats)
     ranks = strength.pitching_rank(strength.pitching_totals(pitching))
     totals = form.team_game_totals(batting, mlb_games, ranks)
     if checkpoint:
@@ -70,6 +80,12 @@ def features_from_form(rolling: DataFrame) -> DataFrame:
                                  form.mlb_order(), home, away)
 
 
+def features_from_clean(games: DataFrame, batting: DataFrame, pitching: DataFrame,
+                        n: int = ROLLING_GAMES, chunk_days: int = form.CHUNK_DAYS) -> DataFrame:
+    """The snapshot from raw games and cleaned (possibly pre-summed) batting and pitching lines."""
+    return features_from_form(stages_from_clean(games, batting, pitching, n, chunk_days, checkpoint=True).form)
+
+
 def mlb_features(games: DataFrame, batter_stats: DataFrame, pitcher_stats: DataFrame,
                  validate: bool = True, n: int = ROLLING_GAMES,
                  chunk_days: int = form.CHUNK_DAYS) -> DataFrame:

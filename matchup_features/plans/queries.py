@@ -10,6 +10,8 @@ a folder every executor can reach.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -276,6 +278,34 @@ def batter_stats_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     return clean.unionByName(held)
 
 
+# --- Streams --------------------------------------------------------------------------------------
+
+def _stream_source(tables: str, name: str):
+    from matchup_features.streaming.snapshots import StreamSource
+    path = os.path.join(tables, f"{name}.parquet")
+    return StreamSource(path) if os.path.isdir(path) else StreamSource(tables, f"{name}.parquet")
+
+
+def mlb_features_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Run the baseball snapshot stream over the tables until it has caught up; the published snapshot."""
+    from matchup_features.streaming import snapshots as live
+    work = live.WorkFolder(shared_folder(spark, "mlb-stream"))
+    query = live.start_baseball_stream(
+        spark, _stream_source(tables, "games"), _stream_source(tables, "batter_stats"),
+        _stream_source(tables, "pitcher_stats"), work, available_now=True)
+    query.awaitTermination()
+    return report(snapshots.read_snapshot(spark, work.snapshot))
+
+
+def nfl_features_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Run the football snapshot stream over the table until it has caught up; the published snapshot."""
+    from matchup_features.streaming import snapshots as live
+    work = live.WorkFolder(shared_folder(spark, "nfl-stream"))
+    query = live.start_football_stream(spark, _stream_source(tables, "nfl_games"), work, available_now=True)
+    query.awaitTermination()
+    return report(snapshots.read_snapshot(spark, work.snapshot))
+
+
 # --- Data quality ---------------------------------------------------------------------------------
 
 def unmapped_team_names(spark: SparkSession, tables: str) -> DataFrame:

@@ -38,7 +38,11 @@ def _fragment(name: str) -> str:
 
 
 # Queries whose result is, by definition, another query's result.
-SAME_AS = {"write_features": "nfl_features"}
+SAME_AS = {
+    "write_features": "nfl_features",
+    "mlb_features_stream": "mlb_features",
+    "nfl_features_stream": "nfl_features",
+}
 
 
 def render(text: str) -> str:

@@ -10,6 +10,9 @@ Readers open the data folder of the highest committed version, so they see eithe
 snapshot or the complete new one. A write that stops midway leaves an uncommitted folder that no reader
 opens, and the previous snapshot stays readable. Nothing is ever deleted here: retiring old versions is
 left to the table's owner.
+
+The same layout also serves append-only tables fed by a stream: each micro-batch is one data folder,
+committed under its batch id, and readers take every committed folder.
 """
 
 from __future__ import annotations
@@ -59,10 +62,41 @@ def write_snapshot(df: DataFrame, destination: str) -> dict:
     rows = spark.read.parquet(f"{destination}/{data}").count()
     record = {"version": version, "data": data, "rows": rows}
     (spark.createDataFrame([record], COMMIT_SCHEMA).coalesce(1)
-     .write.mode("errorifexists").json(f"{destination}/_commits/{version:020d}"))
+     .write.mode("errorifexists").json(f"{destination}/_commits/{version:020d}-{uuid.uuid4().hex}"))
     return record
 
 
+def append_batch(df: DataFrame, destination: str, batch_id: int) -> bool:
+    """Append `df` to an append-only table as batch `batch_id`, at most once.
+
+    The rows are written to a fresh data folder and then recorded in the commit log under the batch id.
+    A batch whose commit already exists is skipped, so replaying a batch after a restart never counts
+    its rows twice, and a batch that stopped before its commit is simply written again. Returns whether
+    the batch was written.
+    """
+    spark = df.sparkSession
+    marker = f"{destination}/_commits/{batch_id:020d}-{uuid.uuid4().hex}"
+    commits = _commits(spark, destination)
+    if commits is not None and commits.filter(F.col("version") == batch_id).limit(1).count() > 0:
+        return False
+    data = f"data-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(f"{destination}/{data}")
+    record = {"version": batch_id, "data": data, "rows": None}
+    spark.createDataFrame([record], COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists").json(marker)
+    return True
+
+
+def read_appended(spark: SparkSession, destination: str, schema: T.StructType) -> DataFrame:
+    """Every committed batch of an append-only table; an empty table of `schema` before the first."""
+    commits = _commits(spark, destination)
+    # One folder per committed batch, however many attempts recorded it.
+    folders = [] if commits is None else [
+        r["data"] for r in commits.groupBy("version").agg(F.min("data").alias("data")).collect()]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{destination}/{d}" for d in folders])
+
+
 def read_snapshot(spark: SparkSession, destination: str) -> DataFrame:
     """The newest committed snapshot at `destination`."""
     record = latest_commit(spark, destination)
