@@ -251,6 +251,12 @@ def nfl_iterated_ratings(spark: SparkSession, tables: str) -> DataFrame:
     return report(ratings.iterated_ratings(_nfl(spark, tables)))
 
 
+def win_probability_model(spark: SparkSession, tables: str) -> DataFrame:
+    """Home-win probabilities for held-out completed games and for unplayed football games."""
+    from matchup_features.plans import prediction
+    return report(prediction.win_probabilities(_nfl(spark, tables)))
+
+
 # --- Writes ---------------------------------------------------------------------------------------
 
 def write_features(spark: SparkSession, tables: str) -> DataFrame:
