@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,15 +59,12 @@ def write_quarantine(lines: DataFrame, clean_destination: str,
                      quarantine_destination: str) -> tuple[DataFrame, DataFrame]:
     """Write clean lines and quarantined lines (with their reason) as two snapshot tables.
 
-    The tagged lines are computed once, kept for the two writes and released afterwards; together the
-    two tables hold exactly the input lines. Returns both tables as read back.
+    The tagged lines are computed and written in one pass, split by whether they carry a reason;
+    together the two tables hold exactly the input lines. Returns both tables as read back.
     """
     spark = lines.sparkSession
-    tagged = lines.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        snapshots.write_snapshot(tagged.filter(F.col("reason").isNull()), clean_destination)
-        snapshots.write_snapshot(tagged.filter(F.col("reason").isNotNull()), quarantine_destination)
-    finally:
-        tagged.unpersist()
+    held = lines.withColumn("quarantined", F.col("reason").isNotNull())
+    snapshots.write_split_snapshots(held, "quarantined",
+                                    {False: clean_destination, True: quarantine_destination})
     return (snapshots.read_snapshot(spark, clean_destination),
             snapshots.read_snapshot(spark, quarantine_destination))

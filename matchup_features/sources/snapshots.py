@@ -54,18 +54,50 @@ def latest_commit(spark: SparkSession, destination: str) -> dict | None:
 def write_snapshot(df: DataFrame, destination: str) -> dict:
     """Write `df` as the new snapshot at `destination` and return its commit record."""
     spark = df.sparkSession
-    previous = latest_commit(spark, destination)
-    version = 1 if previous is None else previous["version"] + 1
     data = f"data-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(f"{destination}/{data}")
     # Counting the written files reads Parquet footers only.
     rows = spark.read.parquet(f"{destination}/{data}").count()
+    return _commit(spark, destination, data, rows)
+
+
+def _commit(spark: SparkSession, destination: str, data: str, rows: int) -> dict:
+    previous = latest_commit(spark, destination)
+    version = 1 if previous is None else previous["version"] + 1
     record = {"version": version, "data": data, "rows": rows}
     (spark.createDataFrame([record], COMMIT_SCHEMA).coalesce(1)
      .write.mode("errorifexists").json(f"{destination}/_commits/{version:020d}-{uuid.uuid4().hex}"))
     return record
 
 
+def write_split_snapshots(df: DataFrame, split: str, destinations: dict[object, str]) -> dict[object, dict]:
+    """Write the rows of `df` to one snapshot per value of the `split` column, in a single pass.
+
+    The rows are written once, partitioned by `split`, under the first destination; each destination
+    then commits the folder holding its value's rows (an empty table when there are none). The `split`
+    column itself is not stored. Returns the commit record per value.
+    """
+    spark = df.sparkSession
+    root = f"{next(iter(destinations.values()))}/data-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").partitionBy(split).parquet(root)
+    schema = df.drop(split).schema
+    records = {}
+    for value, destination in destinations.items():
+        folder = f"{root}/{split}={str(value).lower() if isinstance(value, bool) else value}"
+        try:
+            rows = spark.read.schema(schema).parquet(folder).count()
+        except AnalysisException:
+            folder = f"{destination}/data-{uuid.uuid4().hex}"
+            spark.createDataFrame([], schema).write.mode("errorifexists").parquet(folder)
+            rows = 0
+        records[value] = _commit(spark, destination, folder, rows)
+    return records
+
+
+def _data_path(destination: str, data: str) -> str:
+    return data if "/" in data else f"{destination}/{data}"
+
+
 def append_batch(df: DataFrame, destination: str, batch_id: int) -> bool:
     """Append `df` to an append-only table as batch `batch_id`, at most once.
 
@@ -102,4 +134,4 @@ def read_snapshot(spark: SparkSession, destination: str) -> DataFrame:
     record = latest_commit(spark, destination)
     if record is None:
         raise SnapshotNotFound(f"no committed snapshot at {destination}")
-    return spark.read.parquet(f"{destination}/{record['data']}")
+    return spark.read.parquet(_data_path(destination, record["data"]))

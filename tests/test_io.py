@@ -62,3 +62,29 @@ def test_refresh_writes_the_healthy_league_then_raises(spark, tmp_path):
     assert snapshots.read_snapshot(spark, destinations["nfl"]).count() == 4
     with pytest.raises(snapshots.SnapshotNotFound):
         snapshots.read_snapshot(spark, destinations["mlb"])
+
+
+def test_quarantine_tables_partition_the_lines(spark, tmp_path):
+    from matchup_features.operators import quality
+    # Made-up lines: a clean one, one for a missing game, an unknown club, a club not in the game and
+    # a missing count.
+    games, _, _ = mlb_tables(spark)
+    lines = spark.createDataFrame(
+        [(1, "BOS", 4, 1, 0, 0, 1), (99, "BOS", 4, 1, 0, 0, 1), (1, "Tigers", 4, 1, 0, 0, 1),
+         (1, "Mets", 4, 1, 0, 0, 1), (1, "NYY", None, 1, 0, 0, 1), (1, "BOS", 4, 1, 0, 0, 1)],
+        "game_id long, team string, at_bats long, hits long, home_runs long, walks long, strikeouts long")
+    clean, held = refresh.write_quarantine(quality.quarantine_reasons(lines, games),
+                                           str(tmp_path / "clean"), str(tmp_path / "held"))
+    assert clean.count() == 2 and clean.filter("reason IS NOT NULL").count() == 0
+    assert sorted(r["reason"] for r in held.collect()) == ["missing_stat", "no_game", "not_in_game",
+                                                           "unknown_team"]
+    assert "quarantined" not in clean.columns
+
+
+def test_quarantine_with_no_held_lines_writes_an_empty_table(spark, tmp_path):
+    from matchup_features.operators import quality
+    games, lines, _ = mlb_tables(spark)
+    clean_lines = lines.filter("walks IS NOT NULL AND game_id < 6 AND team != 'Red Sox'")
+    clean, held = refresh.write_quarantine(quality.quarantine_reasons(clean_lines, games),
+                                           str(tmp_path / "clean"), str(tmp_path / "held"))
+    assert held.count() == 0 and held.columns == clean.columns
