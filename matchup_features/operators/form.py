@@ -93,6 +93,23 @@ def rolling_mean_before(df: DataFrame, keys: list[str], order: list[Column], val
     return out.select(*df.columns, *[name for name, _ in items])
 
 
+def history_position(df: DataFrame, keys: list[str], order: list[Column], chunk: Column,
+                     name: str = "position") -> DataFrame:
+    """Number each row 1, 2, ... along `order` within its `keys` group, as a sort would.
+
+    Rows are numbered within their chunk, and the sizes of the earlier chunks of the group are added
+    from a table with one row per (group, chunk), so no task sorts a whole group.
+    """
+    chunk_col = "_chunk"
+    d = df.withColumn(chunk_col, chunk)
+    local = d.withColumn("_rn", F.row_number().over(Window.partitionBy(*keys, chunk_col).orderBy(*order)))
+    sizes = d.groupBy(*keys, chunk_col).agg(F.count(F.lit(1)).alias("_size"))
+    earlier = Window.partitionBy(*keys).orderBy(chunk_col).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*keys, chunk_col, F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_off"))
+    return (local.join(offsets, on=keys + [chunk_col], how="inner")
+            .select(*df.columns, (F.col("_off") + F.col("_rn")).alias(name)))
+
+
 def rolling_mean_single_window(df: DataFrame, keys: list[str], order: list[Column],
                                values: dict[str, str], n: int) -> DataFrame:
     """The same means from one window per key group. Simple, but one group is one task."""
@@ -145,22 +162,33 @@ def team_game_totals(clean_batting: DataFrame, mlb_games: DataFrame, pitching_ra
     )
 
 
-def adjust_batting(clean_batting: DataFrame, mlb_games: DataFrame, pitching_ranks: DataFrame,
-                   midpoint: float = MLB_MIDPOINT) -> DataFrame:
-    """Every batting line scaled by its opponent's pitching strength.
+def attach_opponent(clean_batting: DataFrame, mlb_games: DataFrame) -> DataFrame:
+    """Batting lines with their game's sides and the opponent faced (NULL when the club is neither side).
 
-    The opponent is the other side of the line's game when the line's team is a side, else NULL. A line
-    of a team named on both sides of its game appears twice. Values are NULL when the factor is.
+    A line of a club named on both sides of its game meets itself twice, so it appears twice.
     """
     games = mlb_games.select("game_id", "home_team", "away_team")
     joined = clean_batting.join(games, on="game_id", how="left")
     team, home, away = F.col("team"), F.col("home_team"), F.col("away_team")
     both = (team == home) & (team == away)
     copies = F.explode(F.when(both, F.array(F.lit(1), F.lit(2))).otherwise(F.array(F.lit(1))))
+    return (joined.select("*", copies.alias("_copy")).drop("_copy")
+            .withColumn("opponent", opponent_of(team, home, away)))
+
+
+def attach_pitching_rank(lines: DataFrame, pitching_ranks: DataFrame) -> DataFrame:
+    """Lines with the opponent's pitching rank (NULL for an unknown or unranked opponent).
+
+    The rank table has at most one row per club code plus the unknown club, so it is broadcast.
+    """
     ranks = F.broadcast(pitching_ranks.select(F.col("team").alias("opponent"), "pitching_rank"))
-    lines = (joined.select("*", copies.alias("_copy"))
-             .withColumn("opponent", opponent_of(team, home, away))
-             .join(ranks, on="opponent", how="left"))
+    return lines.join(ranks, on="opponent", how="left")
+
+
+def adjust_batting(clean_batting: DataFrame, mlb_games: DataFrame, pitching_ranks: DataFrame,
+                   midpoint: float = MLB_MIDPOINT) -> DataFrame:
+    """Every batting line scaled by its opponent's pitching strength; NULL when the factor is."""
+    lines = attach_pitching_rank(attach_opponent(clean_batting, mlb_games), pitching_ranks)
     factor = adjustment_factor("pitching_rank", midpoint)
     return lines.select(
         "game_id", "team", "opponent", "pitching_rank",

@@ -27,6 +27,22 @@ def mirror(df: DataFrame, keep: list[str], sides: dict[str, tuple[str, str]],
     return df.select(F.inline(F.array(view(0), view(1))))
 
 
+def project_rename(df: DataFrame, renames: dict[str, str], keep: list[str] | None = None) -> DataFrame:
+    """Select `keep` unchanged plus each `old` column as `new`, all at once.
+
+    The renames are simultaneous, so two columns can swap roles, e.g. {"home_team": "away_team",
+    "away_team": "home_team"}.
+    """
+    return df.select(*[F.col(c) for c in (keep or [])],
+                     *[F.col(old).alias(new) for old, new in renames.items()])
+
+
+def venue_split(df: DataFrame, home: Column) -> tuple[DataFrame, DataFrame]:
+    """The rows where `home` holds, and all the others (including rows where it is NULL)."""
+    flag = F.coalesce(home, F.lit(False))
+    return df.filter(flag), df.filter(~flag)
+
+
 def opponent_map(mlb_games: DataFrame) -> DataFrame:
     """Two (game_id, team, opponent) rows per baseball game; NULL names are kept."""
     return mirror(mlb_games, ["game_id"],

@@ -36,3 +36,19 @@ def side_by_side(df: DataFrame, key: str, first: Column, order: list[Column],
     aggs = [_latest(src, ordering, first).alias(out) for out, src in first_columns.items()]
     aggs += [_latest(src, ordering, ~first).alias(out) for out, src in second_columns.items()]
     return df.groupBy(key).agg(*aggs)
+
+
+def merge_sides(latest: DataFrame, key: str, side: str, first_value: object,
+                first_columns: dict[str, str], second_columns: dict[str, str]) -> DataFrame:
+    """Full outer join of the per-side latest rows on `key`, renaming each side's columns.
+
+    `latest` has one row per (key, side). The rows whose `side` equals `first_value` supply
+    `first_columns`, the others `second_columns` (output name to source column). A key present on
+    one side only keeps NULLs on the other. `side_by_side` computes the same result in one
+    aggregation; this join form suits inputs that are already one row per key and side.
+    """
+    first = latest.filter(F.col(side) == F.lit(first_value)).select(
+        key, *[F.col(src).alias(out) for out, src in first_columns.items()])
+    second = latest.filter(F.col(side) != F.lit(first_value)).select(
+        key, *[F.col(src).alias(out) for out, src in second_columns.items()])
+    return first.join(second, on=key, how="full")

@@ -84,6 +84,13 @@ def combine_ranks(means: DataFrame) -> DataFrame:
     )
 
 
+def attach_opponent_ranks(team_games: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Team-game rows with the opponent's offensive and defensive ranks (NULL when unranked)."""
+    opponent_ranks = ranks.select(
+        F.col("team").alias("opponent"), "offensive_rank", "defensive_rank")
+    return team_games.join(opponent_ranks, on="opponent", how="left")
+
+
 def adjust_points(team_games: DataFrame, ranks: DataFrame, midpoint: float = NFL_MIDPOINT) -> DataFrame:
     """Attach the opponent's ranks and scale each side's points by the opponent's strength.
 
@@ -91,9 +98,7 @@ def adjust_points(team_games: DataFrame, ranks: DataFrame, midpoint: float = NFL
     A NULL or unranked opponent leaves the ranks and adjusted points NULL. The rank table has one row per
     team; Spark's adaptive execution broadcasts it once its measured size is small.
     """
-    opponent_ranks = ranks.select(
-        F.col("team").alias("opponent"), "offensive_rank", "defensive_rank")
-    joined = team_games.join(opponent_ranks, on="opponent", how="left")
+    joined = attach_opponent_ranks(team_games, ranks)
     return (joined
             .withColumn("adj_points_scored",
                         F.col("points_scored") * adjustment_factor("defensive_rank", midpoint))

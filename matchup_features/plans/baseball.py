@@ -70,16 +70,27 @@ def latest_per_club(rolling: DataFrame) -> DataFrame:
     return snapshot.latest_values(rolling, ["team", "location"], form.mlb_order(), columns)
 
 
-def features_from_form(rolling: DataFrame) -> DataFrame:
-    """The 27-column snapshot: home values suffixed _x, away values suffixed _y."""
+def _snapshot_columns() -> tuple[dict[str, str], dict[str, str]]:
     home = {f"{c}_x": c for c in _SIDE_COLUMNS}
     home.update({f"rolling_avg_adj_{s}_home_perf": f"rolling_avg_adj_{s}" for s in _FORM})
     away = {f"{c}_y": c for c in _SIDE_COLUMNS}
     away.update({f"rolling_avg_adj_{s}_away_perf": f"rolling_avg_adj_{s}" for s in _FORM})
+    return home, away
+
+
+def features_from_form(rolling: DataFrame) -> DataFrame:
+    """The 27-column snapshot: home values suffixed _x, away values suffixed _y."""
+    home, away = _snapshot_columns()
     return snapshot.side_by_side(rolling, "team", F.col("location") == F.lit("Home"),
                                  form.mlb_order(), home, away)
 
 
+def features_from_latest(latest: DataFrame) -> DataFrame:
+    """The same 27-column snapshot from per-venue latest rows, by a full outer join of the venues."""
+    home, away = _snapshot_columns()
+    return snapshot.merge_sides(latest, "team", "location", "Home", home, away)
+
+
 def features_from_clean(games: DataFrame, batting: DataFrame, pitching: DataFrame,
                         n: int = ROLLING_GAMES, chunk_days: int = form.CHUNK_DAYS) -> DataFrame:
     """The snapshot from raw games and cleaned (possibly pre-summed) batting and pitching lines."""

@@ -284,6 +284,107 @@ def batter_stats_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     return clean.unionByName(held)
 
 
+# --- Building blocks ------------------------------------------------------------------------------
+
+def scan_table(spark: SparkSession, tables: str) -> DataFrame:
+    """Each source table read through its declared schema: rows and declared columns."""
+    from matchup_features.sources.tables import SCHEMAS
+    parts = [read_table(spark, tables, name).agg(F.count(F.lit(1)).alias("rows"))
+             .select(F.lit(name).alias("table"), "rows",
+                     F.lit(",".join(schema.fieldNames())).alias("columns"))
+             for name, schema in SCHEMAS.items()]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def project_rename(spark: SparkSession, tables: str) -> DataFrame:
+    """The visiting side's view of every completed football game, by simultaneous renaming."""
+    return matchups.project_rename(
+        cleaning.completed_games(_nfl(spark, tables)),
+        {"away_team": "team", "home_team": "opponent", "away_score": "points_scored",
+         "home_score": "points_allowed"},
+        keep=["game_id", "commence_time"])
+
+
+def venue_label(spark: SparkSession, tables: str) -> DataFrame:
+    """Each baseball team-game labelled 'Home' or 'Away'."""
+    return baseball.stages(*_mlb(spark, tables)).totals.select("game_id", "team", "home_team", "location")
+
+
+def venue_split(spark: SparkSession, tables: str) -> DataFrame:
+    """Football team-game rows split into home and away sets; together they hold every row once."""
+    sides = football.team_games(_nfl(spark, tables))
+    home, away = matchups.venue_split(sides, F.col("team") == F.col("game_home_team"))
+    return (home.select("game_id", "team", F.lit("home").alias("venue"))
+            .unionByName(away.select("game_id", "team", F.lit("away").alias("venue"))))
+
+
+def earned_run_average(spark: SparkSession, tables: str) -> DataFrame:
+    """Each baseball club's earned run average over all pitching lines."""
+    return pitching_rank(spark, tables).select("team", "season_era")
+
+
+def production_score(spark: SparkSession, tables: str) -> DataFrame:
+    """Each baseball club's production score over all batting lines."""
+    return hitting_rank(spark, tables).select("team", "production_score")
+
+
+def attach_opponent(spark: SparkSession, tables: str) -> DataFrame:
+    """Each cleaned batting line with the opponent its club faced in that game."""
+    st = baseball.stages(*_mlb(spark, tables))
+    return form.attach_opponent(st.batting, st.games).select("game_id", "team", "opponent")
+
+
+def attach_pitching_rank(spark: SparkSession, tables: str) -> DataFrame:
+    """Each cleaned batting line with its opponent's pitching rank."""
+    st = baseball.stages(*_mlb(spark, tables))
+    return report(form.attach_pitching_rank(form.attach_opponent(st.batting, st.games), st.pitching_ranks)
+                  .select("game_id", "team", "opponent", "pitching_rank"))
+
+
+def attach_game(spark: SparkSession, tables: str) -> DataFrame:
+    """Each baseball team-game with its game's resolved sides and start time."""
+    return baseball.stages(*_mlb(spark, tables)).totals.select(
+        "game_id", "team", "home_team", "away_team", "commence_time")
+
+
+def attach_opponent_ranks(spark: SparkSession, tables: str) -> DataFrame:
+    """Each football team-game with its opponent's offensive and defensive ranks."""
+    st = football.stages(_nfl(spark, tables))
+    return strength.attach_opponent_ranks(st.team_games, st.ranks).select(
+        "game_id", "team", "opponent", "offensive_rank", "defensive_rank")
+
+
+def merge_home_away(spark: SparkSession, tables: str) -> DataFrame:
+    """The baseball snapshot built by joining each club's latest home and away rows."""
+    games, batting, pitching = _mlb(spark, tables)
+    cleaning.ensure_unique(games, "game_id", "games")
+    latest = baseball.latest_per_club(baseball.stages(games, batting, pitching, checkpoint=True).form)
+    return report(baseball.features_from_latest(latest))
+
+
+def rank_ascending(spark: SparkSession, tables: str) -> DataFrame:
+    """Football teams ranked by mean points allowed, fewest first, without ties."""
+    st = football.stages(_nfl(spark, tables))
+    return report(st.means.join(st.ranks, on="team").select("team", "mean_points_allowed", "defensive_rank"))
+
+
+def rank_descending(spark: SparkSession, tables: str) -> DataFrame:
+    """Football teams ranked by mean points scored, most first, without ties."""
+    st = football.stages(_nfl(spark, tables))
+    return report(st.means.join(st.ranks, on="team").select("team", "mean_points_scored", "offensive_rank"))
+
+
+def chronological_order(spark: SparkSession, tables: str) -> DataFrame:
+    """Each football team-game's position in its team's history at that venue."""
+    rows = football.stages(_nfl(spark, tables)).adjusted.filter(F.col("team").isNotNull())
+    return form.history_position(
+        rows, ["team", "is_home_game"], form.nfl_order(),
+        form.time_chunk("commence_time", "game_id")).select("game_id", "team", "is_home_game", "position")
+
+
 # --- Streams --------------------------------------------------------------------------------------
 
 def _stream_source(tables: str, name: str):

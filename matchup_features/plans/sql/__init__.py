@@ -42,6 +42,7 @@ SAME_AS = {
     "write_features": "nfl_features",
     "mlb_features_stream": "mlb_features",
     "nfl_features_stream": "nfl_features",
+    "merge_home_away": "mlb_features",
 }
 
 
