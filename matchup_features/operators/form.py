@@ -2,10 +2,11 @@
 
 Rolling means run over each (team, venue) history in time order. A plain window partitioned by team
 and venue would send one team's whole history to a single task, and one club can play a quarter of all
-games. `rolling_mean_before` therefore splits every history into time chunks, runs the window per
+games. `rolling_mean_before` therefore splits every history into chunks, runs the window per
 (team, venue, chunk), and adds the exact contribution of the rows just before each chunk from a small
 table of chunk tails. The result equals the single-window answer row for row, with no task holding more
-than one chunk of one history.
+than one chunk of one history. Chunks are cut by row count (`with_row_chunks`): a short history stays
+one chunk, and a long one is cut into runs of about a million rows, whatever the data volume.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from matchup_features.operators.matchups import venue_label
 
 # Default chunk width: four weeks of games per (team, venue) history and task.
 CHUNK_DAYS = 28
+# Default chunk size for row-counted chunks: rows of one (team, venue) history per window task.
+CHUNK_ROWS = 1_000_000
 # Chunks of undated games start here, after every dated chunk, in game-id order.
 _UNDATED_CHUNK_BASE = 1 << 40
 
@@ -35,6 +38,29 @@ def time_chunk(ts: Column | str, game_id: Column | str, days: int = CHUNK_DAYS)
     return F.when(t.isNull(), undated).otherwise(dated)
 
 
+def day_unit(ts: Column | str, game_id: Column | str) -> Column:
+    """The calendar day of a row, in history order; undated rows follow in 128 game-id ranges."""
+    return time_chunk(ts, game_id, 1)
+
+
+def with_row_chunks(df: DataFrame, keys: list[str], unit: Column, rows_per_chunk: int = CHUNK_ROWS,
+                    name: str = "_chunk") -> DataFrame:
+    """Add a chunk number that cuts each `keys` group into runs of about `rows_per_chunk` rows.
+
+    `unit` (by default a row's day) must never decrease along the group's order. Rows are counted per
+    (group, unit), those counts are summed in unit order, and a new chunk starts every
+    `rows_per_chunk` rows, so chunks are even however the rows spread over time and however large one
+    group is. A unit is never split, so a chunk can exceed the target by one unit's rows. The count
+    table has one row per group and unit, however many rows a unit holds.
+    """
+    d = df.withColumn("_unit", unit)
+    counts = d.groupBy(*keys, "_unit").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_unit").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = counts.select(*keys, "_unit", F.floor(
+        F.coalesce(F.sum("_n").over(before), F.lit(0)) / F.lit(rows_per_chunk)).cast("bigint").alias(name))
+    return d.join(chunks, on=keys + ["_unit"], how="inner").drop("_unit")
+
+
 def rolling_mean_before(df: DataFrame, keys: list[str], order: list[Column], values: dict[str, str],
                         n: int, chunk: Column) -> DataFrame:
     """Add, per output column, the mean of the non-null source values among the up to `n` rows
@@ -204,12 +230,17 @@ def mlb_order(ts: str = "commence_time") -> list[Column]:
     return [F.col(ts).isNull(), F.col(ts), F.col("game_id")]
 
 
-def rolling_batting_form(totals: DataFrame, n: int = 10, chunk_days: int = CHUNK_DAYS) -> DataFrame:
+def _chunked(df: DataFrame, keys: list[str], rows_per_chunk: int) -> DataFrame:
+    return with_row_chunks(df, keys, day_unit("commence_time", "game_id"), rows_per_chunk, "_history_chunk")
+
+
+def rolling_batting_form(totals: DataFrame, n: int = 10, rows_per_chunk: int = CHUNK_ROWS) -> DataFrame:
     """Team-game totals with the mean of each total over the `n` previous games at the same venue."""
+    keys = ["team", "location"]
     return rolling_mean_before(
-        totals, ["team", "location"], mlb_order(),
+        _chunked(totals, keys, rows_per_chunk), keys, mlb_order(),
         {f"rolling_avg_{out[len('total_'):]}": out for out in BATTING_TOTALS},
-        n, time_chunk("commence_time", "game_id", chunk_days))
+        n, F.col("_history_chunk")).drop("_history_chunk")
 
 
 # --- Football -------------------------------------------------------------------------------------
@@ -219,19 +250,21 @@ def nfl_order(ts: str = "commence_time") -> list[Column]:
     return [F.col(ts).isNull(), F.col(ts), F.col("game_id"), ~F.col("home_side")]
 
 
-def rolling_scoring_form(team_games: DataFrame, n: int = 4, chunk_days: int = CHUNK_DAYS) -> DataFrame:
+def rolling_scoring_form(team_games: DataFrame, n: int = 4, rows_per_chunk: int = CHUNK_ROWS) -> DataFrame:
     """Adjusted team-game rows with the mean adjusted points of the `n` previous games at the venue."""
+    keys = ["team", "is_home_game"]
     return rolling_mean_before(
-        team_games, ["team", "is_home_game"], nfl_order(),
+        _chunked(team_games, keys, rows_per_chunk), keys, nfl_order(),
         {"rolling_avg_adj_pts_scored": "adj_points_scored",
          "rolling_avg_adj_pts_allowed": "adj_points_allowed"},
-        n, time_chunk("commence_time", "game_id", chunk_days))
+        n, F.col("_history_chunk")).drop("_history_chunk")
 
 
-def previous_game(team_games: DataFrame, chunk_days: int = CHUNK_DAYS) -> DataFrame:
+def previous_game(team_games: DataFrame, rows_per_chunk: int = CHUNK_ROWS) -> DataFrame:
     """Adjusted points of each team's previous game at the same venue (NULL for the first game)."""
+    keys = ["team", "is_home_game"]
     return rolling_mean_before(
-        team_games, ["team", "is_home_game"], nfl_order(),
+        _chunked(team_games, keys, rows_per_chunk), keys, nfl_order(),
         {"prev_adj_points_scored": "adj_points_scored",
          "prev_adj_points_allowed": "adj_points_allowed"},
-        1, time_chunk("commence_time", "game_id", chunk_days))
+        1, F.col("_history_chunk")).drop("_history_chunk")

@@ -34,7 +34,7 @@ class BaseballStages:
 
 
 def stages(games: DataFrame, batter_stats: DataFrame, pitcher_stats: DataFrame,
-           n: int = ROLLING_GAMES, chunk_days: int = form.CHUNK_DAYS,
+           n: int = ROLLING_GAMES, rows_per_chunk: int = form.CHUNK_ROWS,
            checkpoint: bool = False) -> BaseballStages:
     """Build every stage lazily.
 
@@ -43,11 +43,11 @@ def stages(games: DataFrame, batter_stats: DataFrame, pitcher_stats: DataFrame,
     recomputes from the stored totals instead of from the batting lines.
     """
     return stages_from_clean(games, cleaning.clean_batting_lines(batter_stats),
-                             cleaning.clean_pitching_lines(pitcher_stats), n, chunk_days, checkpoint)
+                             cleaning.clean_pitching_lines(pitcher_stats), n, rows_per_chunk, checkpoint)
 
 
 def stages_from_clean(games: DataFrame, batting: DataFrame, pitching: DataFrame,
-                      n: int = ROLLING_GAMES, chunk_days: int = form.CHUNK_DAYS,
+                      n: int = ROLLING_GAMES, rows_per_chunk: int = form.CHUNK_ROWS,
                       checkpoint: bool = False) -> BaseballStages:
     """Stages from raw games and already cleaned lines.
 
@@ -59,7 +59,7 @@ def stages_from_clean(games: DataFrame, batting: DataFrame, pitching: DataFrame,
     totals = form.team_game_totals(batting, mlb_games, ranks)
     if checkpoint:
         totals = totals.checkpoint()
-    rolling = form.rolling_batting_form(totals, n=n, chunk_days=chunk_days)
+    rolling = form.rolling_batting_form(totals, n=n, rows_per_chunk=rows_per_chunk)
     return BaseballStages(mlb_games, batting, pitching, ranks, totals, rolling)
 
 
@@ -92,15 +92,15 @@ def features_from_latest(latest: DataFrame) -> DataFrame:
 
 
 def features_from_clean(games: DataFrame, batting: DataFrame, pitching: DataFrame,
-                        n: int = ROLLING_GAMES, chunk_days: int = form.CHUNK_DAYS) -> DataFrame:
+                        n: int = ROLLING_GAMES, rows_per_chunk: int = form.CHUNK_ROWS) -> DataFrame:
     """The snapshot from raw games and cleaned (possibly pre-summed) batting and pitching lines."""
-    return features_from_form(stages_from_clean(games, batting, pitching, n, chunk_days, checkpoint=True).form)
+    return features_from_form(stages_from_clean(games, batting, pitching, n, rows_per_chunk, checkpoint=True).form)
 
 
 def mlb_features(games: DataFrame, batter_stats: DataFrame, pitcher_stats: DataFrame,
                  validate: bool = True, n: int = ROLLING_GAMES,
-                 chunk_days: int = form.CHUNK_DAYS) -> DataFrame:
+                 rows_per_chunk: int = form.CHUNK_ROWS) -> DataFrame:
     """Build the baseball snapshot. Fails first when a game id repeats in `games`."""
     if validate:
         cleaning.ensure_unique(games, "game_id", "games")
-    return features_from_form(stages(games, batter_stats, pitcher_stats, n, chunk_days, checkpoint=True).form)
+    return features_from_form(stages(games, batter_stats, pitcher_stats, n, rows_per_chunk, checkpoint=True).form)

@@ -39,7 +39,7 @@ def team_games(nfl_games: DataFrame) -> DataFrame:
     return matchups.team_game_scores(resolved)
 
 
-def stages(nfl_games: DataFrame, n: int = ROLLING_GAMES, chunk_days: int = form.CHUNK_DAYS,
+def stages(nfl_games: DataFrame, n: int = ROLLING_GAMES, rows_per_chunk: int = form.CHUNK_ROWS,
            checkpoint: bool = False) -> FootballStages:
     """Build every stage lazily; with `checkpoint`, store the adjusted team-games before the form."""
     resolved = cleaning.resolve_nfl_games(cleaning.completed_games(nfl_games))
@@ -51,7 +51,7 @@ def stages(nfl_games: DataFrame, n: int = ROLLING_GAMES, chunk_days: int = form.
     if checkpoint:
         adjusted = adjusted.checkpoint()
     rolling = form.rolling_scoring_form(adjusted.filter(F.col("team").isNotNull()), n=n,
-                                        chunk_days=chunk_days)
+                                        rows_per_chunk=rows_per_chunk)
     return FootballStages(resolved, sides, means, ranks, adjusted, rolling)
 
 
@@ -77,14 +77,14 @@ def features_from_form(rolling: DataFrame) -> DataFrame:
 
 
 def nfl_features(nfl_games: DataFrame, validate: bool = True, n: int = ROLLING_GAMES,
-                 chunk_days: int = form.CHUNK_DAYS) -> DataFrame:
+                 rows_per_chunk: int = form.CHUNK_ROWS) -> DataFrame:
     """Build the football snapshot. Fails first when a game id repeats in `nfl_games`.
 
     Malformed kickoff text fails the query when the snapshot is computed.
     """
     if validate:
         cleaning.ensure_unique(nfl_games, "game_id", "nfl_games")
-    return features_from_form(stages(nfl_games, n, chunk_days, checkpoint=True).form)
+    return features_from_form(stages(nfl_games, n, rows_per_chunk, checkpoint=True).form)
 
 
 def matchup_preview(nfl_games: DataFrame, features: DataFrame | None = None) -> DataFrame:

@@ -380,9 +380,10 @@ def rank_descending(spark: SparkSession, tables: str) -> DataFrame:
 def chronological_order(spark: SparkSession, tables: str) -> DataFrame:
     """Each football team-game's position in its team's history at that venue."""
     rows = football.stages(_nfl(spark, tables)).adjusted.filter(F.col("team").isNotNull())
-    return form.history_position(
-        rows, ["team", "is_home_game"], form.nfl_order(),
-        form.time_chunk("commence_time", "game_id")).select("game_id", "team", "is_home_game", "position")
+    keys = ["team", "is_home_game"]
+    chunked = form.with_row_chunks(rows, keys, form.day_unit("commence_time", "game_id"))
+    return form.history_position(chunked, keys, form.nfl_order(), F.col("_chunk")).select(
+        "game_id", "team", "is_home_game", "position")
 
 
 # --- Streams --------------------------------------------------------------------------------------

@@ -98,3 +98,13 @@ def test_nfl_null_opponent_keeps_older_values(spark):
     assert kc["points_scored_x"] == 17
     assert kc["opponent_x"] == "Las Vegas Raiders"
     assert close(kc["adj_points_scored_x"], 54.545455)
+
+
+def test_snapshots_do_not_depend_on_chunk_size(spark):
+    base_mlb = sorted(map(tuple, baseball.mlb_features(*mlb_tables(spark)).collect()), key=str)
+    base_nfl = sorted(map(tuple, football.nfl_features(nfl_table(spark)).collect()), key=str)
+    for rows in (1, 2):
+        mlb = baseball.mlb_features(*mlb_tables(spark), rows_per_chunk=rows)
+        nfl = football.nfl_features(nfl_table(spark), rows_per_chunk=rows)
+        assert sorted(map(tuple, mlb.collect()), key=str) == base_mlb
+        assert sorted(map(tuple, nfl.collect()), key=str) == base_nfl

@@ -92,3 +92,32 @@ def test_undated_rows_come_last(spark):
     got = {r.game_id: r.m for r in out.collect()}
     assert got == {1: None, 2: 1.0, 5: 2.0}
     assert out.filter(F.col("m").isNull()).count() == 1
+
+
+@pytest.mark.parametrize("rows_per_chunk", [1, 3, 17, 1000])
+def test_row_chunks_equal_single_window(spark, rows_per_chunk):
+    df = spark.createDataFrame(_rows(rows_per_chunk), SCHEMA)
+    keys = ["team", "is_home_game"]
+    chunked = form.with_row_chunks(df, keys, form.day_unit("commence_time", "game_id"), rows_per_chunk)
+    sizes = chunked.groupBy(*keys, "_chunk").count().collect()
+    if rows_per_chunk == 1000:
+        assert len(sizes) == 6  # every history fits one chunk
+    got = form.rolling_mean_before(chunked, keys, form.nfl_order(), {"m": "v"}, 4, F.col("_chunk"))
+    single = form.rolling_mean_single_window(df, keys, form.nfl_order(), {"m": "v"}, 4)
+    a = {(r.game_id, r.team, r.is_home_game, r.home_side): r.m for r in got.collect()}
+    b = {(r.game_id, r.team, r.is_home_game, r.home_side): r.m for r in single.collect()}
+    assert a.keys() == b.keys()
+    for k, v in b.items():
+        assert (v is None and a[k] is None) or abs(a[k] - v) < 1e-9, k
+
+
+def test_history_position_counts_every_earlier_row(spark):
+    df = spark.createDataFrame(_rows(5), SCHEMA)
+    keys = ["team", "is_home_game"]
+    chunked = form.with_row_chunks(df, keys, form.day_unit("commence_time", "game_id"), 7)
+    got = form.history_position(chunked, keys, form.nfl_order(), F.col("_chunk"))
+    from pyspark.sql import Window
+    exact = df.withColumn("p", F.row_number().over(Window.partitionBy(*keys).orderBy(*form.nfl_order())))
+    a = {(r.game_id, r.team, r.is_home_game, r.home_side): r.position for r in got.collect()}
+    b = {(r.game_id, r.team, r.is_home_game, r.home_side): r.p for r in exact.collect()}
+    assert a == b
