@@ -15,6 +15,10 @@ class DuplicateKeyError(ValueError):
     """A table that must have unique keys holds a key more than once."""
 
 
+class MalformedTimeError(ValueError):
+    """An event time is neither missing nor valid ISO-8601 text."""
+
+
 def clean_batting_lines(batter_stats: DataFrame) -> DataFrame:
     """Batting lines with club codes ('0' for an unresolved or missing club) and every NULL count 0.
 
@@ -85,3 +89,12 @@ def ensure_unique(df: DataFrame, key: str = "game_id", what: str = "table") -> N
     if found:
         row = found[0]
         raise DuplicateKeyError(f"{what}: {key} {row[key]} occurs {row['copies']} times")
+
+
+def ensure_valid_times(nfl_games: DataFrame, column: str = "commence_time") -> None:
+    """Fail when a time text is neither NULL, empty nor parseable. Runs one filtered scan."""
+    text = F.col(column)
+    bad = (nfl_games.filter(text.isNotNull() & (text != F.lit("")) & F.try_to_timestamp(text).isNull())
+           .select("game_id", column).limit(1).collect())
+    if bad:
+        raise MalformedTimeError(f"game {bad[0]['game_id']}: malformed event time {bad[0][column]!r}")

@@ -78,12 +78,14 @@ def features_from_form(rolling: DataFrame) -> DataFrame:
 
 def nfl_features(nfl_games: DataFrame, validate: bool = True, n: int = ROLLING_GAMES,
                  rows_per_chunk: int = form.CHUNK_ROWS) -> DataFrame:
-    """Build the football snapshot. Fails first when a game id repeats in `nfl_games`.
+    """Build the football snapshot.
 
-    Malformed kickoff text fails the query when the snapshot is computed.
+    Fails first when a game id repeats in `nfl_games` or a completed game's kickoff text is malformed;
+    without `validate`, malformed text still fails the query when the snapshot is computed.
     """
     if validate:
         cleaning.ensure_unique(nfl_games, "game_id", "nfl_games")
+        cleaning.ensure_valid_times(cleaning.completed_games(nfl_games))
     return features_from_form(stages(nfl_games, n, rows_per_chunk, checkpoint=True).form)
 
 

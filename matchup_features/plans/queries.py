@@ -226,14 +226,20 @@ def mlb_latest_per_team(spark: SparkSession, tables: str) -> DataFrame:
         "rolling_avg_adj_strikeouts"))
 
 
+def _written(spark: SparkSession, snapshot: DataFrame, purpose: str) -> DataFrame:
+    destination = shared_folder(spark, purpose)
+    snapshots.write_snapshot(snapshot, destination)
+    return report(snapshots.read_snapshot(spark, destination))
+
+
 def mlb_features(spark: SparkSession, tables: str) -> DataFrame:
-    """The 27-column baseball snapshot."""
-    return report(baseball.mlb_features(*_mlb(spark, tables)))
+    """Build, validate and write the 27-column baseball snapshot; the written table."""
+    return _written(spark, baseball.mlb_features(*_mlb(spark, tables)), "mlb-features")
 
 
 def nfl_features(spark: SparkSession, tables: str) -> DataFrame:
-    """The 25-column football snapshot."""
-    return report(football.nfl_features(_nfl(spark, tables)))
+    """Build, validate and write the 25-column football snapshot; the written table."""
+    return _written(spark, football.nfl_features(_nfl(spark, tables)), "nfl-features")
 
 
 def nfl_matchup_preview(spark: SparkSession, tables: str) -> DataFrame:
@@ -261,9 +267,7 @@ def win_probability_model(spark: SparkSession, tables: str) -> DataFrame:
 
 def write_features(spark: SparkSession, tables: str) -> DataFrame:
     """Write the football snapshot as a table and read it back."""
-    destination = shared_folder(spark, "nfl-features")
-    snapshots.write_snapshot(football.nfl_features(_nfl(spark, tables)), destination)
-    return report(snapshots.read_snapshot(spark, destination))
+    return _written(spark, football.nfl_features(_nfl(spark, tables)), "nfl-snapshot")
 
 
 def refresh_features(spark: SparkSession, tables: str) -> DataFrame:

@@ -44,7 +44,7 @@ def test_failed_write_keeps_previous_snapshot(spark, tmp_path):
     snapshots.write_snapshot(football.nfl_features(nfl_table(spark)), dest)
     rows = [(1, "soon", "KC", "BUF", 1, 2)]
     with pytest.raises(Exception):
-        snapshots.write_snapshot(football.nfl_features(nfl_table(spark, rows)), dest)
+        snapshots.write_snapshot(football.nfl_features(nfl_table(spark, rows), validate=False), dest)
     assert snapshots.read_snapshot(spark, dest).count() == 4
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from matchup_features.functions.measures import adjustment_factor, earned_run_average
 from matchup_features.functions.names import mlb_team, nfl_team, strip_name
-from matchup_features.operators.cleaning import DuplicateKeyError
+from matchup_features.operators.cleaning import DuplicateKeyError, MalformedTimeError
 from matchup_features.plans import baseball, football
 
 
@@ -106,8 +106,15 @@ def test_repeated_game_fails_both_leagues(spark):
 
 def test_malformed_time_fails(spark):
     rows = [r if r[0] != 2 else (2, "soon", *r[2:]) for r in NFL]
+    with pytest.raises(MalformedTimeError, match="soon"):
+        football.nfl_features(nfl_table(spark, rows))
     with pytest.raises(Exception, match="malformed event time"):
-        football.nfl_features(nfl_table(spark, rows)).collect()
+        football.nfl_features(nfl_table(spark, rows), validate=False).collect()
+
+
+def test_bad_time_of_an_unplayed_game_is_not_read(spark):
+    rows = NFL + [(7, "soon", "KC", "BUF", None, None)]
+    assert football.nfl_features(nfl_table(spark, rows)).count() == 4
 
 
 def test_empty_inputs_give_empty_snapshots_with_full_schema(spark):
