@@ -121,3 +121,24 @@ def test_history_position_counts_every_earlier_row(spark):
     a = {(r.game_id, r.team, r.is_home_game, r.home_side): r.position for r in got.collect()}
     b = {(r.game_id, r.team, r.is_home_game, r.home_side): r.p for r in exact.collect()}
     assert a == b
+
+
+def test_row_chunks_stay_bounded_for_a_hot_group(spark):
+    """One made-up team holds a third of all rows; no chunk of it exceeds the target plus one day."""
+    base = dt.datetime(2020, 1, 1)
+    rng = random.Random(9)
+    rows = []
+    for i in range(3000):
+        team = "HOT" if i % 3 == 0 else rng.choice(["A", "B", "C", "D"])
+        ts = base + dt.timedelta(days=rng.randint(0, 400), hours=rng.randint(0, 23))
+        rows.append((i, team, True, ts, True, 1.0))
+    df = spark.createDataFrame(rows, SCHEMA)
+    keys = ["team", "is_home_game"]
+    target = 50
+    chunked = form.with_row_chunks(df, keys, form.day_unit("commence_time", "game_id"), target)
+    per_day = df.groupBy("team", F.to_date("commence_time").alias("d")).count().agg(F.max("count")).first()[0]
+    sizes = chunked.groupBy(*keys, "_chunk").count()
+    largest = sizes.agg(F.max("count")).first()[0]
+    assert largest <= target + per_day
+    hot_chunks = sizes.filter(F.col("team") == "HOT").count()
+    assert hot_chunks >= 1000 // (target + per_day)
