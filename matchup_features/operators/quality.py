@@ -64,13 +64,24 @@ def nfl_known() -> Column:
 
 
 def orphan_lines(batter_stats: DataFrame, games: DataFrame) -> DataFrame:
-    """Batting lines whose game id is NULL or names no game, rows unchanged."""
-    return batter_stats.join(games.select("game_id"), on="game_id", how="left_anti")
+    """Batting lines whose game id is NULL or names no game, rows unchanged.
+
+    Lines without a game id can never match, so they bypass the join instead of all hashing to one
+    shuffle partition.
+    """
+    missing = batter_stats.filter(F.col("game_id").isNull())
+    unknown = batter_stats.filter(F.col("game_id").isNotNull()).join(
+        games.select("game_id"), on="game_id", how="left_anti")
+    return unknown.unionByName(missing)
 
 
 def games_without_lines(games: DataFrame, batter_stats: DataFrame) -> DataFrame:
-    """Games that no batting line names."""
-    ids = batter_stats.select("game_id").filter(F.col("game_id").isNotNull())
+    """Games that no batting line names.
+
+    The line side is reduced to distinct game ids first (map-side), so a game id carried by a large
+    share of the lines costs one row in the join.
+    """
+    ids = batter_stats.select("game_id").filter(F.col("game_id").isNotNull()).distinct()
     return games.join(ids, on="game_id", how="left_anti")
 
 
