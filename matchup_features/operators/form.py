@@ -43,22 +43,30 @@ def day_unit(ts: Column | str, game_id: Column | str) -> Column:
     return time_chunk(ts, game_id, 1)
 
 
-def with_row_chunks(df: DataFrame, keys: list[str], unit: Column, rows_per_chunk: int = CHUNK_ROWS,
+def row_chunk_table(df: DataFrame, keys: list[str], unit: Column, rows_per_chunk: int = CHUNK_ROWS,
                     name: str = "_chunk") -> DataFrame:
-    """Add a chunk number that cuts each `keys` group into runs of about `rows_per_chunk` rows.
+    """One row per (`keys` group, unit) with the chunk number of that unit.
 
-    `unit` (by default a row's day) must never decrease along the group's order. Rows are counted per
-    (group, unit), those counts are summed in unit order, and a new chunk starts every
-    `rows_per_chunk` rows, so chunks are even however the rows spread over time and however large one
-    group is. A unit is never split, so a chunk can exceed the target by one unit's rows. The count
-    table has one row per group and unit, however many rows a unit holds.
+    Rows are counted per (group, unit), those counts are summed in unit order, and a new chunk starts
+    every `rows_per_chunk` rows. The table has one row per group and unit, however many rows a unit
+    holds.
     """
-    d = df.withColumn("_unit", unit)
-    counts = d.groupBy(*keys, "_unit").agg(F.count(F.lit(1)).alias("_n"))
+    counts = df.select(*keys, unit.alias("_unit")).groupBy(*keys, "_unit").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_unit").rowsBetween(Window.unboundedPreceding, -1)
-    chunks = counts.select(*keys, "_unit", F.floor(
+    return counts.select(*keys, "_unit", F.floor(
         F.coalesce(F.sum("_n").over(before), F.lit(0)) / F.lit(rows_per_chunk)).cast("bigint").alias(name))
-    return d.join(chunks, on=keys + ["_unit"], how="inner").drop("_unit")
+
+
+def with_row_chunks(df: DataFrame, keys: list[str], unit: Column, rows_per_chunk: int = CHUNK_ROWS,
+                    name: str = "_chunk", table: DataFrame | None = None) -> DataFrame:
+    """Add a chunk number that cuts each `keys` group into runs of about `rows_per_chunk` rows.
+
+    `unit` (by default a row's day) must never decrease along the group's order. Chunks are even
+    however the rows spread over time and however large one group is; a unit is never split, so a
+    chunk can exceed the target by one unit's rows.
+    """
+    chunks = row_chunk_table(df, keys, unit, rows_per_chunk, name) if table is None else table
+    return df.withColumn("_unit", unit).join(chunks, on=keys + ["_unit"], how="inner").drop("_unit")
 
 
 def rolling_mean_before(df: DataFrame, keys: list[str], order: list[Column], values: dict[str, str],
@@ -138,7 +146,8 @@ def history_position(df: DataFrame, keys: list[str], order: list[Column], chunk:
 
 def rolling_mean_single_window(df: DataFrame, keys: list[str], order: list[Column],
                                values: dict[str, str], n: int) -> DataFrame:
-    """The same means from one window per key group. Simple, but one group is one task."""
+    """The same means from one window per key group: one group is one task, so use it only for groups
+    known to be small."""
     w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(-n, -1)
     return df.select("*", *[F.avg(src).over(w).alias(name) for name, src in values.items()])
 
@@ -230,17 +239,28 @@ def mlb_order(ts: str = "commence_time") -> list[Column]:
     return [F.col(ts).isNull(), F.col(ts), F.col("game_id")]
 
 
-def _chunked(df: DataFrame, keys: list[str], rows_per_chunk: int) -> DataFrame:
-    return with_row_chunks(df, keys, day_unit("commence_time", "game_id"), rows_per_chunk, "_history_chunk")
+def rolling_by_history(df: DataFrame, keys: list[str], order: list[Column], values: dict[str, str], n: int,
+                       rows_per_chunk: int = CHUNK_ROWS) -> DataFrame:
+    """Rolling means over each history, cut into row-counted chunks of its games' days.
+
+    The chunk table (one row per history and day) is computed first. When no history needs a second
+    chunk, every history is already small enough for one window task and a single window gives the
+    answer directly; otherwise the chunked operator with its carry from earlier chunks runs.
+    """
+    unit = day_unit("commence_time", "game_id")
+    table = row_chunk_table(df, keys, unit, rows_per_chunk, "_history_chunk")
+    largest = table.agg(F.max("_history_chunk")).first()[0]
+    if not largest:
+        return rolling_mean_single_window(df, keys, order, values, n)
+    chunked = with_row_chunks(df, keys, unit, rows_per_chunk, "_history_chunk", table)
+    return rolling_mean_before(chunked, keys, order, values, n, F.col("_history_chunk")).drop("_history_chunk")
 
 
 def rolling_batting_form(totals: DataFrame, n: int = 10, rows_per_chunk: int = CHUNK_ROWS) -> DataFrame:
     """Team-game totals with the mean of each total over the `n` previous games at the same venue."""
-    keys = ["team", "location"]
-    return rolling_mean_before(
-        _chunked(totals, keys, rows_per_chunk), keys, mlb_order(),
-        {f"rolling_avg_{out[len('total_'):]}": out for out in BATTING_TOTALS},
-        n, F.col("_history_chunk")).drop("_history_chunk")
+    return rolling_by_history(
+        totals, ["team", "location"], mlb_order(),
+        {f"rolling_avg_{out[len('total_'):]}": out for out in BATTING_TOTALS}, n, rows_per_chunk)
 
 
 # --- Football -------------------------------------------------------------------------------------
@@ -252,19 +272,15 @@ def nfl_order(ts: str = "commence_time") -> list[Column]:
 
 def rolling_scoring_form(team_games: DataFrame, n: int = 4, rows_per_chunk: int = CHUNK_ROWS) -> DataFrame:
     """Adjusted team-game rows with the mean adjusted points of the `n` previous games at the venue."""
-    keys = ["team", "is_home_game"]
-    return rolling_mean_before(
-        _chunked(team_games, keys, rows_per_chunk), keys, nfl_order(),
+    return rolling_by_history(
+        team_games, ["team", "is_home_game"], nfl_order(),
         {"rolling_avg_adj_pts_scored": "adj_points_scored",
-         "rolling_avg_adj_pts_allowed": "adj_points_allowed"},
-        n, F.col("_history_chunk")).drop("_history_chunk")
+         "rolling_avg_adj_pts_allowed": "adj_points_allowed"}, n, rows_per_chunk)
 
 
 def previous_game(team_games: DataFrame, rows_per_chunk: int = CHUNK_ROWS) -> DataFrame:
     """Adjusted points of each team's previous game at the same venue (NULL for the first game)."""
-    keys = ["team", "is_home_game"]
-    return rolling_mean_before(
-        _chunked(team_games, keys, rows_per_chunk), keys, nfl_order(),
+    return rolling_by_history(
+        team_games, ["team", "is_home_game"], nfl_order(),
         {"prev_adj_points_scored": "adj_points_scored",
-         "prev_adj_points_allowed": "adj_points_allowed"},
-        1, F.col("_history_chunk")).drop("_history_chunk")
+         "prev_adj_points_allowed": "adj_points_allowed"}, 1, rows_per_chunk)

@@ -8,6 +8,7 @@ latest values at home and away side by side.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,14 +24,19 @@ _FORM = ["hits", "homers", "walks", "strikeouts"]
 
 @dataclass(frozen=True)
 class BaseballStages:
-    """The intermediate tables of the baseball pipeline, each a lazy DataFrame."""
+    """The intermediate tables of the baseball pipeline. The rolling form is built on first use."""
 
     games: DataFrame
     batting: DataFrame
     pitching: DataFrame
     pitching_ranks: DataFrame
     totals: DataFrame
-    form: DataFrame
+    n: int
+    rows_per_chunk: int
+
+    @cached_property
+    def form(self) -> DataFrame:
+        return form.rolling_batting_form(self.totals, n=self.n, rows_per_chunk=self.rows_per_chunk)
 
 
 def stages(games: DataFrame, batter_stats: DataFrame, pitcher_stats: DataFrame,
@@ -59,8 +65,7 @@ def stages_from_clean(games: DataFrame, batting: DataFrame, pitching: DataFrame,
     totals = form.team_game_totals(batting, mlb_games, ranks)
     if checkpoint:
         totals = totals.checkpoint()
-    rolling = form.rolling_batting_form(totals, n=n, rows_per_chunk=rows_per_chunk)
-    return BaseballStages(mlb_games, batting, pitching, ranks, totals, rolling)
+    return BaseballStages(mlb_games, batting, pitching, ranks, totals, n, rows_per_chunk)
 
 
 def latest_per_club(rolling: DataFrame) -> DataFrame:

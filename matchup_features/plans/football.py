@@ -8,6 +8,7 @@ four games at the same venue, and keep each team's latest values at home and awa
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,14 +24,20 @@ _SIDE_COLUMNS = ["game_id", "commence_time", "opponent", "points_scored", "point
 
 @dataclass(frozen=True)
 class FootballStages:
-    """The intermediate tables of the football pipeline, each a lazy DataFrame."""
+    """The intermediate tables of the football pipeline. The rolling form is built on first use."""
 
     games: DataFrame
     team_games: DataFrame
     means: DataFrame
     ranks: DataFrame
     adjusted: DataFrame
-    form: DataFrame
+    n: int
+    rows_per_chunk: int
+
+    @cached_property
+    def form(self) -> DataFrame:
+        return form.rolling_scoring_form(self.adjusted.filter(F.col("team").isNotNull()), n=self.n,
+                                         rows_per_chunk=self.rows_per_chunk)
 
 
 def team_games(nfl_games: DataFrame) -> DataFrame:
@@ -50,9 +57,7 @@ def stages(nfl_games: DataFrame, n: int = ROLLING_GAMES, rows_per_chunk: int = f
                 .withColumn("is_home_game", matchups.is_home("team", "game_home_team")))
     if checkpoint:
         adjusted = adjusted.checkpoint()
-    rolling = form.rolling_scoring_form(adjusted.filter(F.col("team").isNotNull()), n=n,
-                                        rows_per_chunk=rows_per_chunk)
-    return FootballStages(resolved, sides, means, ranks, adjusted, rolling)
+    return FootballStages(resolved, sides, means, ranks, adjusted, n, rows_per_chunk)
 
 
 LATEST_COLUMNS = ["game_id", "commence_time", "opponent", "points_scored", "points_allowed",
