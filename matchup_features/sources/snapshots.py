@@ -12,7 +12,9 @@ opens, and the previous snapshot stays readable. Nothing is ever deleted here: r
 left to the table's owner.
 
 The same layout also serves append-only tables fed by a stream: each micro-batch is one data folder,
-committed under its batch id, and readers take every committed folder.
+committed under its batch id, and readers take every committed folder. A compaction rewrites the
+committed batches into one folder recorded under `_compactions/`, so readers open one folder plus the
+batches that came after it.
 """
 
 from __future__ import annotations
@@ -98,6 +100,21 @@ def _data_path(destination: str, data: str) -> str:
     return data if "/" in data else f"{destination}/{data}"
 
 
+def _compactions(spark: SparkSession, destination: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(COMMIT_SCHEMA).json(f"{destination}/_compactions/*")
+    except AnalysisException:
+        return None
+
+
+def _latest_compaction(spark: SparkSession, destination: str) -> dict | None:
+    found = _compactions(spark, destination)
+    if found is None:
+        return None
+    row = found.orderBy(F.col("version").desc()).limit(1).collect()
+    return row[0].asDict() if row else None
+
+
 def append_batch(df: DataFrame, destination: str, batch_id: int) -> bool:
     """Append `df` to an append-only table as batch `batch_id`, at most once.
 
@@ -108,6 +125,9 @@ def append_batch(df: DataFrame, destination: str, batch_id: int) -> bool:
     """
     spark = df.sparkSession
     marker = f"{destination}/_commits/{batch_id:020d}-{uuid.uuid4().hex}"
+    compacted = _latest_compaction(spark, destination)
+    if compacted is not None and batch_id <= compacted["version"]:
+        return False
     commits = _commits(spark, destination)
     if commits is not None and commits.filter(F.col("version") == batch_id).limit(1).count() > 0:
         return False
@@ -119,16 +139,47 @@ def append_batch(df: DataFrame, destination: str, batch_id: int) -> bool:
 
 
 def read_appended(spark: SparkSession, destination: str, schema: T.StructType) -> DataFrame:
-    """Every committed batch of an append-only table; an empty table of `schema` before the first."""
+    """Every committed batch of an append-only table; an empty table of `schema` before the first.
+
+    Reads the newest compacted folder, if any, plus the batches committed after it.
+    """
+    compacted = _latest_compaction(spark, destination)
+    through = -1 if compacted is None else compacted["version"]
     commits = _commits(spark, destination)
     # One folder per committed batch, however many attempts recorded it.
     folders = [] if commits is None else [
-        r["data"] for r in commits.groupBy("version").agg(F.min("data").alias("data")).collect()]
+        r["data"] for r in commits.filter(F.col("version") > through)
+        .groupBy("version").agg(F.min("data").alias("data")).collect()]
+    if compacted is not None:
+        folders.append(compacted["data"])
     if not folders:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*[f"{destination}/{d}" for d in folders])
 
 
+def compact(spark: SparkSession, destination: str, schema: T.StructType) -> dict | None:
+    """Rewrite every committed batch of an append-only table into one folder.
+
+    The new folder is recorded as covering batches up to the highest committed batch id; readers then
+    open it instead of the many batch folders, and later batches are read alongside it. Batch folders
+    are left in place. Returns the compaction record, or None when there is nothing to compact.
+    """
+    commits = _commits(spark, destination)
+    if commits is None:
+        return None
+    through = commits.agg(F.max("version")).first()[0]
+    if through is None:
+        return None
+    current = read_appended(spark, destination, schema)
+    data = f"compacted-{uuid.uuid4().hex}"
+    current.write.mode("errorifexists").parquet(f"{destination}/{data}")
+    rows = spark.read.parquet(f"{destination}/{data}").count()
+    record = {"version": through, "data": data, "rows": rows}
+    (spark.createDataFrame([record], COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists")
+     .json(f"{destination}/_compactions/{through:020d}-{uuid.uuid4().hex}"))
+    return record
+
+
 def read_snapshot(spark: SparkSession, destination: str) -> DataFrame:
     """The newest committed snapshot at `destination`."""
     record = latest_commit(spark, destination)

@@ -5,7 +5,9 @@ Every micro-batch is handled by `foreachBatch`:
 
 1. the batch's rows are appended to the league's input store, each table committed under the batch id,
    so a batch replayed after a restart is recognised and never counted twice;
-2. the snapshot is rebuilt from the whole store and published as a new snapshot version.
+2. every `COMPACT_EVERY` batches the stores are compacted into one folder each, so rebuilding never
+   has to open thousands of small batch folders;
+3. the snapshot is rebuilt from the whole store and published as a new snapshot version.
 
 Nothing is dropped for lateness: a game loaded weeks after later games, or a box score that arrives before
 its game, simply takes its place when the snapshot is rebuilt. Rebuilding covers the whole history
@@ -108,7 +110,18 @@ def baseball_snapshot_from_store(spark: SparkSession, work: WorkFolder) -> DataF
     return baseball.features_from_clean(games, batting, pitching)
 
 
-def baseball_batch(work: WorkFolder):
+# Compact the input stores after every this many micro-batches.
+COMPACT_EVERY = 100
+
+
+def _compact_stores(spark: SparkSession, work: WorkFolder, schemas: dict[str, T.StructType],
+                    batch_id: int, every: int) -> None:
+    if every and batch_id > 0 and batch_id % every == 0:
+        for table, schema in schemas.items():
+            snapshots.compact(spark, work.store(table), schema)
+
+
+def baseball_batch(work: WorkFolder, compact_every: int = COMPACT_EVERY):
     """The `foreachBatch` function of the baseball stream."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -129,6 +142,8 @@ def baseball_batch(work: WorkFolder):
                 work.store("pitching"), batch_id)
         finally:
             rows.unpersist()
+        _compact_stores(spark, work, {"games": GAMES, "batting": BATTING_SUMS, "pitching": PITCHING_SUMS},
+                        batch_id, compact_every)
         snapshots.write_snapshot(baseball_snapshot_from_store(spark, work), work.snapshot)
 
     return handle
@@ -137,7 +152,8 @@ def baseball_batch(work: WorkFolder):
 def start_baseball_stream(spark: SparkSession, games: StreamSource, batter_stats: StreamSource,
                           pitcher_stats: StreamSource, work: WorkFolder, available_now: bool = False,
                           max_files_per_trigger: int | None = None,
-                          processing_time: str | None = None) -> StreamingQuery:
+                          processing_time: str | None = None,
+                          compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Start the baseball snapshot stream. `available_now` processes what is there, then stops."""
     fields = _union_fields(GAMES, BATTER_STATS, PITCHER_STATS)
     stream = (_tagged(_read_stream(spark, games, GAMES, max_files_per_trigger), "games", fields)
@@ -145,7 +161,8 @@ def start_baseball_stream(spark: SparkSession, games: StreamSource, batter_stats
                                    "batter_stats", fields))
               .unionByName(_tagged(_read_stream(spark, pitcher_stats, PITCHER_STATS, max_files_per_trigger),
                                    "pitcher_stats", fields)))
-    return _start(stream, baseball_batch(work), work, available_now, processing_time, "mlb-features")
+    return _start(stream, baseball_batch(work, compact_every), work, available_now, processing_time,
+                  "mlb-features")
 
 
 # --- Football -------------------------------------------------------------------------------------
@@ -155,11 +172,12 @@ def football_snapshot_from_store(spark: SparkSession, work: WorkFolder) -> DataF
     return football.nfl_features(snapshots.read_appended(spark, work.store("nfl_games"), NFL_GAMES))
 
 
-def football_batch(work: WorkFolder):
+def football_batch(work: WorkFolder, compact_every: int = COMPACT_EVERY):
     """The `foreachBatch` function of the football stream."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         snapshots.append_batch(batch.select(*NFL_GAMES.fieldNames()), work.store("nfl_games"), batch_id)
+        _compact_stores(batch.sparkSession, work, {"nfl_games": NFL_GAMES}, batch_id, compact_every)
         snapshots.write_snapshot(football_snapshot_from_store(batch.sparkSession, work), work.snapshot)
 
     return handle
@@ -167,10 +185,12 @@ def football_batch(work: WorkFolder):
 
 def start_football_stream(spark: SparkSession, nfl_games: StreamSource, work: WorkFolder,
                           available_now: bool = False, max_files_per_trigger: int | None = None,
-                          processing_time: str | None = None) -> StreamingQuery:
+                          processing_time: str | None = None,
+                          compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Start the football snapshot stream. `available_now` processes what is there, then stops."""
     stream = _read_stream(spark, nfl_games, NFL_GAMES, max_files_per_trigger)
-    return _start(stream, football_batch(work), work, available_now, processing_time, "nfl-features")
+    return _start(stream, football_batch(work, compact_every), work, available_now, processing_time,
+                  "nfl-features")
 
 
 def _start(stream: DataFrame, handle, work: WorkFolder, available_now: bool,

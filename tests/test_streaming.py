@@ -91,3 +91,32 @@ def test_football_stream_survives_restart_and_replay(spark, tmp_path):
     handle = live.football_batch(work)
     handle(nfl_table(spark, [NFL[3], NFL[4]]), 0)
     assert _sorted(snapshots.read_snapshot(spark, work.snapshot)) == _sorted(expected)
+
+
+def test_compaction_keeps_every_row_once(spark, tmp_path):
+    store = str(tmp_path / "store")
+    for batch_id, rows in enumerate([[NFL[0], NFL[1]], [NFL[2]], [NFL[3], NFL[4]]]):
+        snapshots.append_batch(nfl_table(spark, rows), store, batch_id)
+    record = snapshots.compact(spark, store, nfl_table(spark).schema)
+    assert record["version"] == 2 and record["rows"] == 5
+    snapshots.append_batch(nfl_table(spark, [NFL[5]]), store, 3)
+    # A replay of a compacted batch is recognised and skipped.
+    assert snapshots.append_batch(nfl_table(spark, [NFL[0]]), store, 1) is False
+    back = snapshots.read_appended(spark, store, nfl_table(spark).schema)
+    assert _sorted(back) == _sorted(nfl_table(spark))
+
+
+def test_stream_compacts_its_store(spark, tmp_path):
+    src = str(tmp_path / "nfl")
+    work = live.WorkFolder(str(tmp_path / "work"))
+    for i, row in enumerate(NFL):
+        _drop(src, f"n{i}.parquet", [row], NFL_ARROW)
+    handle_every = 2
+    q = (spark.readStream.schema(nfl_table(spark).schema).option("maxFilesPerTrigger", "1").parquet(src)
+         .writeStream.option("checkpointLocation", work.progress)
+         .foreachBatch(live.football_batch(work, compact_every=handle_every))
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert os.path.isdir(os.path.join(work.store("nfl_games"), "_compactions"))
+    expected = football.nfl_features(nfl_table(spark))
+    assert _sorted(snapshots.read_snapshot(spark, work.snapshot)) == _sorted(expected)
