@@ -129,3 +129,12 @@ def test_same_team_game_gives_two_home_rows(spark):
     st = football.stages(nfl_table(spark, rows))
     flags = [r["is_home_game"] for r in st.adjusted.collect() if r["game_id"] == 7]
     assert flags == [True, True]
+
+
+def test_equal_metrics_rank_the_earlier_name_first_both_ways(spark):
+    from matchup_features.operators.strength import ordinal_rank
+    df = spark.createDataFrame([("NYY", 2.0), ("BOS", 2.0), ("TB", 1.0), ("0", 3.0)], "team string, m double")
+    up = {r["team"]: r["r"] for r in df.select("team", ordinal_rank("m", True).alias("r")).collect()}
+    down = {r["team"]: r["r"] for r in df.select("team", ordinal_rank("m", False).alias("r")).collect()}
+    assert up == {"TB": 1.0, "BOS": 2.0, "NYY": 3.0, "0": 4.0}
+    assert down == {"0": 1.0, "BOS": 2.0, "NYY": 3.0, "TB": 4.0}
