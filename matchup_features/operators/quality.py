@@ -46,13 +46,20 @@ def nfl_name_resolution(columns: list[tuple[DataFrame, str]]) -> DataFrame:
     return counts.select("raw", nfl_team("raw").alias("team"), "rows")
 
 
-def unmapped_names(source: str, columns: list[tuple[DataFrame, str]], known: Column) -> DataFrame:
-    """Raw names of one table that resolve to no team, with how often each occurs.
+def unmapped_names(sources: list[tuple[str, DataFrame, str, Column]]) -> DataFrame:
+    """Raw names that resolve to no team, per source table, with how often each occurs.
 
-    `known` is a predicate over the column `raw`.
+    Each source is (table name, DataFrame, name column, predicate over `raw` telling a known name).
+    All cells are counted in one aggregation keyed by (source, raw); the name checks then run once
+    per distinct value.
     """
-    counts = name_counts(columns).filter(~known)
-    return counts.select(F.lit(source).alias("source"), "raw", F.col("rows").alias("occurrences"))
+    cells = _stack([df.select(F.lit(name).alias("source"), F.col(c).alias("raw"))
+                    for name, df, c, _ in sources]).filter(F.col("raw").isNotNull())
+    counts = cells.groupBy("source", "raw").agg(F.count(F.lit(1)).alias("occurrences"))
+    known = F.lit(False)
+    for name, _, _, check in reversed(sources):
+        known = F.when(F.col("source") == F.lit(name), check).otherwise(known)
+    return counts.filter(~known)
 
 
 def mlb_name_known() -> Column:

@@ -424,16 +424,12 @@ def unmapped_team_names(spark: SparkSession, tables: str) -> DataFrame:
     """Raw team spellings that resolve to no team, per table, with their number of cells."""
     games, batting, pitching = _mlb(spark, tables)
     nfl = _nfl(spark, tables)
-    parts = [
-        quality.unmapped_names("games", [(games, "home_team"), (games, "away_team")], quality.mlb_name_known()),
-        quality.unmapped_names("batter_stats", [(batting, "team")], quality.mlb_name_known()),
-        quality.unmapped_names("pitcher_stats", [(pitching, "team")], quality.mlb_name_known()),
-        quality.unmapped_names("nfl_games", [(nfl, "home_team"), (nfl, "away_team")], quality.nfl_known()),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    mlb, football_known = quality.mlb_name_known(), quality.nfl_known()
+    return quality.unmapped_names([
+        ("games", games, "home_team", mlb), ("games", games, "away_team", mlb),
+        ("batter_stats", batting, "team", mlb), ("pitcher_stats", pitching, "team", mlb),
+        ("nfl_games", nfl, "home_team", football_known), ("nfl_games", nfl, "away_team", football_known),
+    ])
 
 
 def orphan_batter_lines(spark: SparkSession, tables: str) -> DataFrame:
