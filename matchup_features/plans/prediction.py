@@ -23,15 +23,18 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchup_features.operators import cleaning
 from matchup_features.plans import football
 
 FEATURES = ["home_scored_form", "home_allowed_form", "away_scored_form", "away_allowed_form"]
 HOLDOUT = 0.8
 
 
-def game_examples(nfl_games: DataFrame) -> DataFrame:
-    """One row per completed game between two different resolved teams: form features and outcome."""
-    rolling = football.stages(nfl_games, checkpoint=True).form
+def game_examples(rolling: DataFrame) -> DataFrame:
+    """One row per completed game between two different resolved teams: form features and outcome.
+
+    `rolling` is the football rolling form (one row per team-game).
+    """
     home = rolling.filter(F.col("home_side") & F.col("is_home_game")).select(
         "game_id", "commence_time", F.col("team").alias("home_team"),
         F.col("rolling_avg_adj_pts_scored").alias("home_scored_form"),
@@ -72,7 +75,10 @@ def win_probabilities(nfl_games: DataFrame, holdout: float = HOLDOUT) -> DataFra
     `split` is 'holdout' for completed games after the time cutoff (with their actual outcome in
     `home_win`) and 'upcoming' for unplayed games.
     """
-    examples = game_examples(nfl_games).filter(
+    cleaning.ensure_unique(nfl_games, "game_id", "nfl_games")
+    cleaning.ensure_valid_times(cleaning.completed_games(nfl_games))
+    rolling = football.stages(nfl_games, checkpoint=True).form
+    examples = game_examples(rolling).filter(
         F.col("home_win").isNotNull() & F.col("commence_time").isNotNull()).checkpoint()
     seconds = F.unix_seconds("commence_time").cast("double")
     cutoff = examples.select(seconds.alias("t")).approxQuantile("t", [holdout], 0.001)
@@ -81,7 +87,8 @@ def win_probabilities(nfl_games: DataFrame, holdout: float = HOLDOUT) -> DataFra
     train = examples.filter(seconds < cutoff[0])
     test = examples.filter(seconds >= cutoff[0])
     model = fit(train)
-    upcoming = football.matchup_preview(nfl_games).withColumn("home_win", F.lit(None).cast("double"))
+    upcoming = (football.matchup_preview(nfl_games, football.features_from_form(rolling))
+                .withColumn("home_win", F.lit(None).cast("double")))
     return _scored(model, test, "holdout").unionByName(_scored(model, upcoming, "upcoming"))
 
 
