@@ -9,7 +9,8 @@ A write first stores the complete snapshot in a fresh data folder, then records
 Readers open the data folder of the highest committed version, so they see either the complete previous
 snapshot or the complete new one. A write that stops midway leaves an uncommitted folder that no reader
 opens, and the previous snapshot stays readable. Nothing is ever deleted here: retiring old versions is
-left to the table's owner.
+left to the table's owner. One job writes a destination at a time; two concurrent writers could pick
+the same version number.
 
 The same layout also serves append-only tables fed by a stream: each micro-batch is one data folder,
 committed under its batch id, and readers take every committed folder. A compaction rewrites the
