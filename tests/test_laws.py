@@ -91,3 +91,14 @@ def test_strip_matches_the_unicode_whitespace_rule(spark, values):
     for r in df.select("raw", strip_name("raw").alias("s")).collect():
         assert r["s"] == r["raw"].strip()
 
+
+
+def test_snapshots_equal_with_small_chunks_on_real_tables(spark, data_root):
+    tables = os.path.join(data_root, "sf0.01")
+    from matchup_features.plans import baseball, football
+    mlb_in = [read_table(spark, tables, t) for t in ("games", "batter_stats", "pitcher_stats")]
+    nfl_in = read_table(spark, tables, "nfl_games")
+    for build, args in ((baseball.mlb_features, mlb_in), (football.nfl_features, [nfl_in])):
+        whole = sorted(map(tuple, queries.report(build(*args)).collect()), key=str)
+        chunked = sorted(map(tuple, queries.report(build(*args, rows_per_chunk=7)).collect()), key=str)
+        assert chunked == whole
