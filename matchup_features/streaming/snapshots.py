@@ -74,9 +74,14 @@ class WorkFolder:
         return f"{self.root}/snapshot"
 
 
+# Files are never skipped for their age: by default the file source ignores files modified more than a
+# week before the newest file it has seen, which would drop late deliveries that keep old timestamps.
+MAX_FILE_AGE = "100000d"
+
+
 def _read_stream(spark: SparkSession, source: StreamSource, schema: T.StructType,
                  max_files: int | None) -> DataFrame:
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if source.glob:
         reader = reader.option("pathGlobFilter", source.glob)
     if max_files:

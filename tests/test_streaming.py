@@ -120,3 +120,21 @@ def test_stream_compacts_its_store(spark, tmp_path):
     assert os.path.isdir(os.path.join(work.store("nfl_games"), "_compactions"))
     expected = football.nfl_features(nfl_table(spark))
     assert _sorted(snapshots.read_snapshot(spark, work.snapshot)) == _sorted(expected)
+
+
+def test_late_file_with_an_old_timestamp_is_read(spark, tmp_path):
+    src = str(tmp_path / "nfl")
+    work = live.WorkFolder(str(tmp_path / "work"))
+    _drop(src, "n1.parquet", NFL[:3], NFL_ARROW)
+
+    def run():
+        q = live.start_football_stream(spark, live.StreamSource(src), work, available_now=True)
+        q.awaitTermination()
+
+    run()
+    _drop(src, "n2.parquet", NFL[3:], NFL_ARROW)
+    old = time.time() - 400 * 86400
+    os.utime(os.path.join(src, "n2.parquet"), (old, old))  # delivered late, stamped a year ago
+    run()
+    expected = football.nfl_features(nfl_table(spark))
+    assert _sorted(snapshots.read_snapshot(spark, work.snapshot)) == _sorted(expected)
