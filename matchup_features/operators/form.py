@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from matchup_features.functions.measures import MLB_MIDPOINT, adjustment_factor
 from matchup_features.operators.matchups import venue_label
 
-# Default chunk width: four weeks of games per (team, venue) history and task.
+# Default width of fixed time chunks (`time_chunk`): four weeks.
 CHUNK_DAYS = 28
 # Default chunk size for row-counted chunks: rows of one (team, venue) history per window task.
 CHUNK_ROWS = 1_000_000
@@ -146,8 +146,10 @@ def history_position(df: DataFrame, keys: list[str], order: list[Column], chunk:
 
 def rolling_mean_single_window(df: DataFrame, keys: list[str], order: list[Column],
                                values: dict[str, str], n: int) -> DataFrame:
-    """The same means from one window per key group: one group is one task, so use it only for groups
-    known to be small."""
+    """The same means from one window per key group.
+
+    One group is one task, so this suits only groups known to be small.
+    """
     w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(-n, -1)
     return df.select("*", *[F.avg(src).over(w).alias(name) for name, src in values.items()])
 
