@@ -43,3 +43,13 @@ def test_only_team_level_tables_use_a_single_partition(spark, data_root):
             assert "Exchange SinglePartition" in line
     # Every single-partition exchange reads a per-team aggregate of at most a few dozen rows.
     assert plan.count("Exchange SinglePartition") <= 2
+
+
+def test_snapshot_pipeline_skips_unused_columns(spark, data_root):
+    from matchup_features.plans import baseball
+    from matchup_features.sources.tables import read_table
+    tables = os.path.join(data_root, "sf0.001")
+    st = baseball.stages(*(read_table(spark, tables, t) for t in ("games", "batter_stats", "pitcher_stats")))
+    plan = _plan(st.totals)
+    assert "ReadSchema: struct<game_id:bigint,team:string,hits:bigint,home_runs:bigint,walks:bigint," \
+           "strikeouts:bigint>" in plan
