@@ -34,15 +34,19 @@ def test_completed_games_filter_reaches_the_scan(spark, data_root):
 
 def test_only_team_level_tables_use_a_single_partition(spark, data_root):
     """A global ranking sorts in one partition; it must sit on a per-team aggregate, never on lines."""
+    from matchup_features.plans import baseball, football
+    from matchup_features.sources.tables import read_table
     tables = os.path.join(data_root, "sf0.001")
-    df = queries.mlb_features(spark, tables)
-    df.collect()
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    for line in plan.splitlines():
-        if "SinglePartition" in line:
-            assert "Exchange SinglePartition" in line
-    # Every single-partition exchange reads a per-team aggregate of at most a few dozen rows.
-    assert plan.count("Exchange SinglePartition") <= 2
+    mlb = baseball.stages(*(read_table(spark, tables, t) for t in ("games", "batter_stats", "pitcher_stats")))
+    nfl = football.stages(read_table(spark, tables, "nfl_games"))
+    for df, rankings in ((mlb.totals, 1), (nfl.adjusted, 2)):
+        lines = _plan(df).splitlines()
+        singles = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
+        assert 1 <= len(singles) <= rankings
+        for i in singles:
+            # The exchange reads a grouped aggregate (one row per team), possibly through a projection.
+            below = " ".join(lines[i + 1:i + 4])
+            assert "HashAggregate" in below or "Window" in below, lines[i:i + 4]
 
 
 def test_snapshot_pipeline_skips_unused_columns(spark, data_root):
