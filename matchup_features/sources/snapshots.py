@@ -158,12 +158,15 @@ def read_appended(spark: SparkSession, destination: str, schema: T.StructType) -
     return spark.read.schema(schema).parquet(*[f"{destination}/{d}" for d in folders])
 
 
-def compact(spark: SparkSession, destination: str, schema: T.StructType) -> dict | None:
+def compact(spark: SparkSession, destination: str, schema: T.StructType,
+            reduce=None) -> dict | None:
     """Rewrite every committed batch of an append-only table into one folder.
 
     The new folder is recorded as covering batches up to the highest committed batch id; readers then
-    open it instead of the many batch folders, and later batches are read alongside it. Batch folders
-    are left in place. Returns the compaction record, or None when there is nothing to compact.
+    open it instead of the many batch folders, and later batches are read alongside it. `reduce`, when
+    given, maps the table to an equivalent smaller one (for example re-summing partial sums) before it
+    is written. Batch folders are left in place. Returns the compaction record, or None when there is
+    nothing to compact.
     """
     commits = _commits(spark, destination)
     if commits is None:
@@ -172,6 +175,8 @@ def compact(spark: SparkSession, destination: str, schema: T.StructType) -> dict
     if through is None:
         return None
     current = read_appended(spark, destination, schema)
+    if reduce is not None:
+        current = reduce(current).select(*schema.fieldNames())
     data = f"compacted-{uuid.uuid4().hex}"
     current.write.mode("errorifexists").parquet(f"{destination}/{data}")
     rows = spark.read.parquet(f"{destination}/{data}").count()

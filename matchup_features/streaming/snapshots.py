@@ -119,11 +119,22 @@ def baseball_snapshot_from_store(spark: SparkSession, work: WorkFolder) -> DataF
 COMPACT_EVERY = 100
 
 
+def _resum_batting(df: DataFrame) -> DataFrame:
+    return df.groupBy("game_id", "team").agg(*[F.sum(c).alias(c) for c in cleaning.BATTING_COUNTS])
+
+
+def _resum_pitching(df: DataFrame) -> DataFrame:
+    return df.groupBy("team").agg(F.sum("earned_runs").alias("earned_runs"),
+                                  F.sum("innings_pitched").alias("innings_pitched"))
+
+
 def _compact_stores(spark: SparkSession, work: WorkFolder, schemas: dict[str, T.StructType],
                     batch_id: int, every: int) -> None:
+    """Compact each store; partial sums are summed again so each (game, club) or club keeps one row."""
+    reducers = {"batting": _resum_batting, "pitching": _resum_pitching}
     if every and batch_id > 0 and batch_id % every == 0:
         for table, schema in schemas.items():
-            snapshots.compact(spark, work.store(table), schema)
+            snapshots.compact(spark, work.store(table), schema, reducers.get(table))
 
 
 def baseball_batch(work: WorkFolder, compact_every: int = COMPACT_EVERY):

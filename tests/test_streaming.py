@@ -138,3 +138,23 @@ def test_late_file_with_an_old_timestamp_is_read(spark, tmp_path):
     run()
     expected = football.nfl_features(nfl_table(spark))
     assert _sorted(snapshots.read_snapshot(spark, work.snapshot)) == _sorted(expected)
+
+
+def test_baseball_stream_with_compaction_matches_the_batch_snapshot(spark, tmp_path):
+    src = {k: str(tmp_path / k) for k in ("games", "batting", "pitching")}
+    work = live.WorkFolder(str(tmp_path / "work"))
+    for i in range(0, len(MLB_BATTING), 2):
+        _drop(src["batting"], f"b{i}.parquet", MLB_BATTING[i:i + 2], BATTING_ARROW)
+    for i, p in enumerate(MLB_PITCHING):
+        _drop(src["pitching"], f"p{i}.parquet", [p], PITCHING_ARROW)
+    _drop(src["games"], "g.parquet", _games(MLB_GAMES), GAMES_ARROW)
+    q = live.start_baseball_stream(
+        spark, live.StreamSource(src["games"]), live.StreamSource(src["batting"]),
+        live.StreamSource(src["pitching"]), work, available_now=True, max_files_per_trigger=1,
+        compact_every=2)
+    q.awaitTermination()
+    assert os.path.isdir(os.path.join(work.store("batting"), "_compactions"))
+    pitching = snapshots.read_appended(spark, work.store("pitching"), live.PITCHING_SUMS)
+    assert pitching.count() <= 3 + 2  # compacted to one row per club, plus batches after it
+    expected = baseball.mlb_features(*mlb_tables(spark))
+    assert _sorted(snapshots.read_snapshot(spark, work.snapshot)) == _sorted(expected)
