@@ -1,10 +1,11 @@
 """Command line: rebuild the feature snapshots from a folder of source tables.
 
-    spark-submit --py-files matchup_features.zip -m matchup_features refresh \
+    python -m matchup_features refresh \
         --tables /data/sports --mlb /warehouse/features/mlb --nfl /warehouse/features/nfl
 
-or, with PySpark installed locally, `python -m matchup_features refresh ...`. The command exits with a
-non-zero status when either league fails; the other league's snapshot is still written.
+On a cluster, submit this file with the package shipped alongside it, for example
+`spark-submit --py-files matchup_features.zip matchup_features/__main__.py refresh ...`. The command exits
+with a non-zero status when either league fails; the other league's snapshot is still written.
 """
 
 from __future__ import annotations
