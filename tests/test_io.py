@@ -88,3 +88,24 @@ def test_quarantine_with_no_held_lines_writes_an_empty_table(spark, tmp_path):
     clean, held = refresh.write_quarantine(quality.quarantine_reasons(clean_lines, games),
                                            str(tmp_path / "clean"), str(tmp_path / "held"))
     assert held.count() == 0 and held.columns == clean.columns
+
+
+def test_refresh_command_writes_both_snapshots(spark, data_root, tmp_path, capsys):
+    from matchup_features.__main__ import main
+    tables = os.path.join(data_root, "sf0.001")
+    code = main(["refresh", "--tables", tables, "--mlb", str(tmp_path / "mlb"), "--nfl", str(tmp_path / "nfl")])
+    assert code == 0
+    out = capsys.readouterr().out
+    assert "mlb:" in out and "nfl:" in out
+    assert snapshots.read_snapshot(spark, str(tmp_path / "nfl")).count() > 0
+
+
+def test_refresh_command_fails_when_a_league_fails(spark, tmp_path, capsys):
+    from matchup_features.__main__ import main
+    # A folder holding only the football table: the baseball rebuild fails, football is still written.
+    tables = tmp_path / "tables"
+    nfl_table(spark).write.parquet(str(tables / "nfl_games.parquet"))
+    code = main(["refresh", "--tables", str(tables), "--mlb", str(tmp_path / "mlb"), "--nfl", str(tmp_path / "nfl")])
+    assert code == 1
+    assert "mlb" in capsys.readouterr().err
+    assert snapshots.read_snapshot(spark, str(tmp_path / "nfl")).count() == 4
