@@ -1,7 +1,8 @@
 -- Shared baseball steps at batting-line grain: resolved games and lines, pitching ranks, adjusted
 -- lines, team-game totals, venue form and the snapshot.
 mlb_games AS (
-    SELECT x.game_id, x.commence_time, h.team AS home_team, a.team AS away_team
+    SELECT x.game_id, timezone('UTC', x.commence_time) AS commence_time, h.team AS home_team,
+           a.team AS away_team
     FROM games x
     LEFT JOIN __MLB_ALIASES__ h ON h.raw = trim(x.home_team, __WS__)
     LEFT JOIN __MLB_ALIASES__ a ON a.raw = trim(x.away_team, __WS__)

@@ -2,7 +2,7 @@
 nfl_g AS (
     SELECT n.game_id,
            CASE WHEN n.commence_time IS NULL OR n.commence_time = '' THEN NULL
-                ELSE CAST(n.commence_time AS TIMESTAMPTZ) END AS commence_time,
+                ELSE timezone('UTC', CAST(n.commence_time AS TIMESTAMPTZ)) END AS commence_time,
            coalesce(h.team, n.home_team) AS home_team,
            coalesce(a.team, n.away_team) AS away_team,
            n.home_score, n.away_score

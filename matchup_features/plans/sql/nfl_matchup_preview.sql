@@ -1,7 +1,7 @@
 -- Unplayed football games with the home team's home form and the away team's away form.
 WITH __NFL_CTES__,
 upcoming AS (
-    SELECT n.game_id, CAST(n.commence_time AS TIMESTAMPTZ) AS commence_time,
+    SELECT n.game_id, timezone('UTC', CAST(n.commence_time AS TIMESTAMPTZ)) AS commence_time,
            coalesce(h.team, n.home_team) AS home_team, coalesce(a.team, n.away_team) AS away_team
     FROM nfl_games n
     LEFT JOIN __NFL_CODES__ h ON h.raw = trim(n.home_team, __WS__)
