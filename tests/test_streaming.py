@@ -158,3 +158,18 @@ def test_baseball_stream_with_compaction_matches_the_batch_snapshot(spark, tmp_p
     assert pitching.count() <= 3 + 2  # compacted to one row per club, plus batches after it
     expected = baseball.mlb_features(*mlb_tables(spark))
     assert _sorted(snapshots.read_snapshot(spark, work.snapshot)) == _sorted(expected)
+
+
+def test_stream_fails_on_a_repeated_game_id(spark, tmp_path):
+    import pytest
+    from pyspark.errors import StreamingQueryException
+    src = str(tmp_path / "nfl")
+    work = live.WorkFolder(str(tmp_path / "work"))
+    _drop(src, "n1.parquet", NFL[:3], NFL_ARROW)
+    _drop(src, "n2.parquet", [NFL[0]], NFL_ARROW)
+    q = live.start_football_stream(spark, live.StreamSource(src), work, available_now=True,
+                                   max_files_per_trigger=1)
+    with pytest.raises(StreamingQueryException, match="occurs 2 times"):
+        q.awaitTermination()
+    # The snapshot published before the repeat arrived is still the latest one.
+    assert snapshots.read_snapshot(spark, work.snapshot).count() > 0
