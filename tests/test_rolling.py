@@ -142,3 +142,22 @@ def test_row_chunks_stay_bounded_for_a_hot_group(spark):
     assert largest <= target + per_day
     hot_chunks = sizes.filter(F.col("team") == "HOT").count()
     assert hot_chunks >= 1000 // (target + per_day)
+
+
+def test_day_unit_never_decreases_along_history_order(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    times = st.one_of(st.none(), st.datetimes(min_value=dt.datetime(1990, 1, 1), max_value=dt.datetime(2040, 1, 1)))
+    ids = st.integers(min_value=-(2**63), max_value=2**63 - 1)
+
+    @settings(max_examples=15, deadline=None)
+    @given(st.lists(st.tuples(times, ids), min_size=1, max_size=40))
+    def check(rows):
+        df = spark.createDataFrame(rows, "commence_time timestamp, game_id long")
+        got = df.select("commence_time", "game_id", form.day_unit("commence_time", "game_id").alias("u")) \
+            .orderBy(F.col("commence_time").isNull(), "commence_time", "game_id").collect()
+        units = [r["u"] for r in got]
+        assert units == sorted(units)
+
+    check()
