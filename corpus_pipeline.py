@@ -4,11 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchup_features.llm import exact_dedup, mixing, simhash
-from matchup_features.llm.tables import read_documents
+from matchup_features.llm import exact_dedup, mixing, packing, simhash, toxicity
+from matchup_features.llm.tables import read_documents, read_labels
 from matchup_features.sources.workspace import scratch_folder, stored
 
 
+def civil(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """Drop toxic documents, by a network trained on the labelled ones."""
+    return toxicity.drop_toxic(docs, toxicity.train(docs, read_labels(spark, tables)))
+
+
 def unique(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep one document of each distinct text."""
     return exact_dedup.drop_duplicates(docs)
@@ -24,10 +29,17 @@ def mixed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     return mixing.mix(docs)
 
 
+def packed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """Place all tokens in training sequences of at most 2,048 tokens."""
+    return packing.pack_documents(docs)
+
+
 STAGES = [
+    ("toxicity", civil),
     ("exact dedup", unique),
     ("near-duplicate removal", distinct),
     ("source mixing", mixed),
+    ("packing", packed),
 ]
 
 
