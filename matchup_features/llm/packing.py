@@ -209,7 +209,7 @@ def pack(lengths: Sequence[int], capacity: int) -> list[list[int]]:
                 pass
             count -= not packed[at]
             failed = failed + 1 if packed[at] else 0
-            # What could not be given away stays as it is and takes no further part.
+            others.add(at)  # what could not be given away leaves room for the next one's pieces
     return [p for p in packed if p]
 
 
