@@ -24,6 +24,8 @@ UNKNOWN = "und"
 LETTERS = regex.compile(r"\p{L}+")
 # Added to every count, so that a word or n-gram unseen in one language still has a frequency there.
 SMOOTHING = 0.1
+# Texts read at once.
+TEXTS = 400
 
 
 def _grams(word: str, n: int) -> list[str]:
@@ -101,7 +103,7 @@ def predict(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id",
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         words = WordRows(known.words)
-        for batch in batches:
+        for batch in (b.slice(at, TEXTS) for b in batches for at in range(0, b.num_rows, TEXTS)):
             words.refresh()
             texts = [words.rows(LETTERS.findall((t or "").lower())) for t in batch.column(1).to_pylist()]
             table = words.table()
