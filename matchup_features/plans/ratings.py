@@ -5,35 +5,32 @@ solution is unique up to one constant per group of teams connected by games, so
 to sum to zero.
 
 The game rows are reduced once to a team table (games, mean margin) and an edge table (team, opponent,
-games between them); both have at most one row per team or team pair, however many games there are.
-The solve then iterates on those small tables only: a damped fixed-point step
-
-    rating <- rating / 3 + 2 * (mean_margin + mean(rating_opponent)) / 3
-
-which converges for every schedule (the plain step can oscillate between two groups of teams), while the
-smallest team name is spread along the edges to label each connected group. Each step is stored in the
-session's checkpoint directory, so the plan stays short and a lost executor recomputes one step.
-The damped step keeps each group's games-weighted rating sum at zero, and the final shift to a plain sum
-of zero does not change any team's equation.
+games between them); both have at most one row per team or team pair, however many games there are. With
+every equation multiplied by its team's games, the system is symmetric, and conjugate gradients scaled by
+the number of games solve it in far fewer steps than repeated averaging. Each step is one join of the two
+small tables, stored in the session's checkpoint directory, so the plan stays short and a lost executor
+recomputes one step.
+
+The solver stops on a bound of the error, not on small steps: in a connected group, the error is at most
+the scaled residual times the group's diameter times its number of team-games.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchup_features.operators import cleaning, matchups
 from matchup_features.sources.workspace import scratch_folder, stored
 
-# Stop when no rating moves by more than this in one step; the remaining error is of the same order.
-TOLERANCE = 1e-9
-MAX_STEPS = 5000
-STEPS_PER_STORE = 5
-# Weight of the new target in each step; below 1 so that schedules split into two alternating groups
-# of teams still converge.
-DAMPING = 2.0 / 3.0
-# Largest team table whose per-team state is broadcast to each step.
-BROADCAST_ROWS = 1_000_000
+# Largest error of a rating.
+TOLERANCE = 1e-7
+
+
+class NotConverged(ArithmeticError):
+    """The ratings could not be brought within their error bound."""
 
 
 def rating_inputs(nfl_games: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -51,58 +48,67 @@ def rating_inputs(nfl_games: DataFrame) -> tuple[DataFrame, DataFrame]:
     return teams, edges
 
 
-def _step(laid_out: DataFrame, state: DataFrame, small: bool) -> DataFrame:
-    """One damped step: every team pulls its opponents' ratings and its own through one join."""
-    theirs = state.select(F.col("team").alias("opponent"), F.col("rating").alias("_r"),
-                          F.col("group_id").alias("_g"))
-    joined = laid_out.join(F.broadcast(theirs) if small else theirs, on="opponent")
-    agg = joined.groupBy("team", "games", "mean_margin").agg(
-        F.sum(F.when(~F.col("is_self"), F.col("weight") * F.col("_r"))).alias("_pull"),
-        F.max(F.when(F.col("is_self"), F.col("_r"))).alias("_own"),
-        F.min("_g").alias("group_id"))
-    target = F.col("mean_margin") + F.col("_pull") / F.col("games")
-    rating = (1.0 - DAMPING) * F.col("_own") + DAMPING * target
-    return agg.select("team", "games", "mean_margin", rating.alias("rating"), "group_id",
-                      F.abs(rating - F.col("_own")).alias("_step"))
-
+def _with_groups(teams: DataFrame, edges: DataFrame, folder: str) -> tuple[DataFrame, int]:
+    """Label each team with the smallest name in its connected group; also a bound on the groups' diameter.
 
-def solve_ratings(teams: DataFrame, edges: DataFrame, tolerance: float = TOLERANCE,
-                  max_steps: int = MAX_STEPS, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+    Labels spread along the edges until none changes. A label needs as many rounds as its farthest team is
+    games away, so no two teams of a group are further apart than twice the rounds.
+    """
+    now, rounds, changed = teams.withColumn("group_id", F.col("team")), 0, 1
+    while changed:
+        known = now.select(F.col("team").alias("opponent"), F.col("group_id").alias("_near"))
+        near = edges.join(known, "opponent").groupBy("team").agg(F.min("_near").alias("_near"))
+        spread = now.withColumnRenamed("group_id", "_old").join(near, "team").withColumn(
+            "group_id", F.least("_old", "_near"))
+        rounds += 1
+        now = stored(spread.drop("_near"), f"{folder}/groups-{rounds}")
+        changed = now.where(F.col("group_id") != F.col("_old")).count()
+        now = now.drop("_old")
+    return now, 2 * rounds
+
+
+def solve_ratings(teams: DataFrame, edges: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Ratings for a team table and edge table as built by `rating_inputs`.
 
-    The edges are stored once, carrying the team's own games and mean margin, plus one marker row per
-    team that brings back its own rating. The per-team state is broadcast to every step when the team
-    table has at most `broadcast_rows` rows (counted once up front), and joined by shuffle otherwise.
-    Every `STEPS_PER_STORE` steps the state is stored as a table in the shared checkpoint folder, which
-    cuts the lineage and keeps size estimates grounded in the stored files, and convergence is checked.
+    Every rating lies within `tolerance` of the solution, or `NotConverged` is raised. In exact arithmetic
+    the solver needs at most one step per team; it is given twice that to make up for rounding.
     """
-    spark = teams.sparkSession
-    folder = scratch_folder(spark, "ratings")
-    small = teams.count() <= broadcast_rows
-    games_between = edges.join(teams, on="team").withColumn("is_self", F.lit(False))
-    own = teams.select("team", F.col("team").alias("opponent"), F.lit(0.0).alias("weight"),
-                       "games", "mean_margin", F.lit(True).alias("is_self"))
-    laid_out = stored(games_between.unionByName(own), f"{folder}/edges")
-    # Starting from the mean margins keeps each group's games-weighted sum at zero, as every step does.
-    state = stored(teams.select("team", "games", "mean_margin", F.col("mean_margin").alias("rating"),
-                                F.col("team").alias("group_id")), f"{folder}/step-0")
-    step = 0
-    while step < max_steps:
-        for _ in range(STEPS_PER_STORE):
-            state = _step(laid_out, state.select("team", "games", "mean_margin", "rating", "group_id"),
-                          small)
-            step += 1
-        state = stored(state, f"{folder}/step-{step}")
-        largest = state.agg(F.max("_step")).first()[0]
-        if largest is None or largest < tolerance:
+    folder = scratch_folder(teams.sparkSession, "ratings")
+    edges = stored(edges, f"{folder}/edges")
+    grouped, diameter = _with_groups(stored(teams, f"{folder}/teams"), edges, folder)
+    # left: what is missing from each team's equation, times its games; towards: the direction of the next step.
+    state = grouped.select("team", "games", "mean_margin", "group_id", F.lit(0.0).alias("rating"),
+                           (F.col("games") * F.col("mean_margin")).alias("left"),
+                           F.col("mean_margin").alias("towards"))
+    count, rows, error = state.agg(F.count("*"), F.sum("games"),
+                                   F.sum(F.col("left") * F.col("left") / F.col("games"))).first()
+    steps = 0
+    while count and math.sqrt(error) * diameter * rows > tolerance:
+        if steps >= 2 * count + 10:
+            raise NotConverged(f"ratings are not within {tolerance} after {steps} steps")
+        theirs = state.select(F.col("team").alias("opponent"), F.col("towards").alias("_theirs"))
+        pulled = edges.join(theirs, "opponent").groupBy("team").agg(
+            F.sum(F.col("weight") * F.col("_theirs")).alias("_pulled"))
+        steps += 1
+        moved = stored(state.join(pulled, "team").withColumn(
+            "change", F.col("games") * F.col("towards") - F.col("_pulled")).drop("_pulled"), f"{folder}/step-{steps}")
+        along, across, square = moved.agg(
+            F.sum(F.col("towards") * F.col("change")), F.sum(F.col("left") * F.col("change") / F.col("games")),
+            F.sum(F.col("change") * F.col("change") / F.col("games"))).first()
+        if not along > 0:
             break
+        length = error / along
+        remaining = max(error - 2 * length * across + length * length * square, 0.0)
+        left = F.col("left") - length * F.col("change")
+        state = moved.select("team", "games", "mean_margin", "group_id",
+                             (F.col("rating") + length * F.col("towards")).alias("rating"), left.alias("left"),
+                             (left / F.col("games") + remaining / error * F.col("towards")).alias("towards"))
+        error = remaining
     centred = state.withColumn(
         "rating", F.col("rating") - F.avg("rating").over(Window.partitionBy("group_id")))
     return centred.select("team", "games", "mean_margin", "rating")
 
 
-def iterated_ratings(nfl_games: DataFrame, tolerance: float = TOLERANCE,
-                     max_steps: int = MAX_STEPS) -> DataFrame:
+def iterated_ratings(nfl_games: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """One row per team: games, mean scoring margin and opponent-adjusted rating."""
-    teams, edges = rating_inputs(nfl_games)
-    return solve_ratings(teams, edges, tolerance, max_steps)
+    return solve_ratings(*rating_inputs(nfl_games), tolerance)

@@ -62,3 +62,16 @@ def test_each_group_sums_to_zero(spark):
     assert abs(got["AFC All-Stars"] + got["NFC All-Stars"]) < 1e-9
     main = [v for t, v in got.items() if "All-Stars" not in t]
     assert abs(sum(main)) < 1e-6
+
+
+def _chain(teams, margins):
+    """Made-up schedule in which each team only plays the next one, `margins` repeating."""
+    return [(i, "2024-09-08T00:00:00Z", f"T{i:02d}", f"T{i + 1:02d}", 20 + margins[i % len(margins)], 20)
+            for i in range(teams - 1)]
+
+
+def test_long_chains_are_solved_and_centred(spark):
+    for rows in (_chain(13, [1, 1, -1, -1]), _chain(60, [3, -1, 7])):
+        got = {r["team"]: r["rating"] for r in ratings.iterated_ratings(nfl_table(spark, rows)).collect()}
+        for team, (_, _, rating) in direct_solution(rows).items():
+            assert abs(got[team] - rating) < 1e-6, team
