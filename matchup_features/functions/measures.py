@@ -15,6 +15,11 @@ MLB_MIDPOINT = 15.5
 NFL_MIDPOINT = 16.5
 
 
+def total_innings(innings: Column | str) -> Column:
+    """Sum of innings, added as decimals so that the total doesn't depend on the order of the lines."""
+    return F.sum(as_column(innings).cast("decimal(18,6)")).cast("double")
+
+
 def earned_run_average(earned_runs: Column | str, innings: Column | str, scale: float = 9.0,
                        eps: float = EPSILON) -> Column:
     """Earned runs per `scale` innings. Innings are taken as plain numbers (5.2 counts as 5.2)."""

@@ -8,15 +8,32 @@ from pyspark.sql import functions as F
 from matchup_features.functions._columns import as_column
 
 
+# Date and time of day with an optional zone, in ISO-8601's extended and basic notation.
+EXTENDED = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}(:\d{2}([.,]\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?)?$"
+BASIC = r"^(\d{4})(\d{2})(\d{2})T(\d{2})(\d{2})(\d{2})?([.,]\d+)?(Z|[+-]\d{2}(:?\d{2})?)?$"
+
+
+def _extended(raw: Column) -> Column:
+    """ISO-8601 text in the notation that Spark reads: separators, seconds, a decimal point and hh:mm offsets."""
+    seconds = F.coalesce(F.nullif(F.regexp_extract(raw, BASIC, 6), F.lit("")), F.lit("00"))
+    basic = F.concat(F.regexp_replace(raw, BASIC, "$1-$2-$3T$4:$5:"), seconds,
+                     F.regexp_extract(raw, BASIC, 7), F.regexp_extract(raw, BASIC, 8))
+    text = F.translate(F.when(raw.rlike(BASIC), basic).otherwise(raw), ",", ".")
+    text = F.regexp_replace(text, r"(T\d{2}:\d{2})(Z|[+-].*)?$", "$1:00$2")
+    text = F.regexp_replace(text, r"(T.*[+-]\d{2})$", "$1:00")
+    return F.regexp_replace(text, r"(T.*[+-]\d{2})(\d{2})$", "$1:$2")
+
+
 def parse_event_time(text: Column | str) -> Column:
     """Parse ISO-8601 text ('Z' or a numeric offset gives the zone) into a timestamp.
 
-    NULL and empty text give NULL. Any other text that does not parse fails the query instead of
+    NULL and empty text give NULL. Any other text that is not an ISO-8601 date or date and time fails the query instead of
     silently turning into NULL, whatever the session's ANSI setting, because a game with an unknown
     time would otherwise be treated as the most recent one.
     """
     raw = as_column(text)
-    parsed = F.try_to_timestamp(raw)
+    iso = raw.rlike(EXTENDED) | raw.rlike(BASIC)
+    parsed = F.when(iso, F.try_to_timestamp(_extended(raw)))
     return (
         F.when(raw.isNull() | (raw == F.lit("")), F.lit(None).cast("timestamp"))
         .when(parsed.isNull(), F.raise_error(F.concat(F.lit("malformed event time: "), raw)))

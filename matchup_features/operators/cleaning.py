@@ -32,11 +32,11 @@ def clean_batting_lines(batter_stats: DataFrame) -> DataFrame:
 
 
 def clean_pitching_lines(pitcher_stats: DataFrame) -> DataFrame:
-    """Pitching lines with club codes ('0' when unresolved) and NULL runs or innings as 0."""
+    """Pitching lines with club codes ('0' when unresolved) and missing (NULL or NaN) runs or innings as 0."""
     return pitcher_stats.select(
         mlb_team_or_unknown("team").alias("team"),
         F.coalesce(F.col("earned_runs"), F.lit(0).cast("bigint")).alias("earned_runs"),
-        F.coalesce(F.col("innings_pitched"), F.lit(0.0)).alias("innings_pitched"),
+        F.coalesce(F.nanvl("innings_pitched", F.lit(0.0)), F.lit(0.0)).alias("innings_pitched"),
     )
 
 

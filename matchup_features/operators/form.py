@@ -243,17 +243,9 @@ def mlb_order(ts: str = "commence_time") -> list[Column]:
 
 def rolling_by_history(df: DataFrame, keys: list[str], order: list[Column], values: dict[str, str], n: int,
                        rows_per_chunk: int = CHUNK_ROWS) -> DataFrame:
-    """Rolling means over each history, cut into row-counted chunks of its games' days.
-
-    The chunk table (one row per history and day) is computed first. When no history needs a second
-    chunk, every history is already small enough for one window task and a single window gives the
-    answer directly; otherwise the chunked operator with its carry from earlier chunks runs.
-    """
+    """Rolling means over each history, cut into row-counted chunks of its games' days."""
     unit = day_unit("commence_time", "game_id")
     table = row_chunk_table(df, keys, unit, rows_per_chunk, "_history_chunk")
-    largest = table.agg(F.max("_history_chunk")).first()[0]
-    if not largest:
-        return rolling_mean_single_window(df, keys, order, values, n)
     chunked = with_row_chunks(df, keys, unit, rows_per_chunk, "_history_chunk", table)
     return rolling_mean_before(chunked, keys, order, values, n, F.col("_history_chunk")).drop("_history_chunk")
 

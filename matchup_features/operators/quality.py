@@ -145,7 +145,10 @@ def quarantine_reasons(batter_stats: DataFrame, games: DataFrame) -> DataFrame:
     """
     g = games.select("game_id", mlb_team("home_team").alias("_home"), mlb_team("away_team").alias("_away"),
                      F.lit(True).alias("_game"))
-    joined = batter_stats.join(g, on="game_id", how="left")
+    # Lines without a game id match nothing; keeping them out of the join spreads them over all tasks.
+    keyed = batter_stats.filter(F.col("game_id").isNotNull()).join(g, on="game_id", how="left")
+    keyless = batter_stats.filter(F.col("game_id").isNull())
+    joined = keyed.unionByName(keyless, allowMissingColumns=True)
     team = mlb_team("team")
     on_side = F.coalesce(team == F.col("_home"), F.lit(False)) | F.coalesce(team == F.col("_away"), F.lit(False))
     missing_stat = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in BATTING_COUNTS])

@@ -19,6 +19,7 @@ from matchup_features.functions.measures import (
     adjustment_factor,
     earned_run_average,
     production_score,
+    total_innings,
 )
 
 
@@ -36,7 +37,7 @@ def pitching_totals(clean_pitching: DataFrame) -> DataFrame:
     """Per club: total earned runs and total innings (innings added as plain numbers)."""
     return clean_pitching.groupBy("team").agg(
         F.sum("earned_runs").alias("total_er"),
-        F.sum("innings_pitched").alias("total_ip"),
+        total_innings("innings_pitched").alias("total_ip"),
     )
 
 

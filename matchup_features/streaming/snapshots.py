@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from matchup_features.functions.measures import total_innings
 from matchup_features.operators import cleaning
 from matchup_features.plans import baseball, football
 from matchup_features.sources import snapshots
@@ -125,7 +126,7 @@ def _resum_batting(df: DataFrame) -> DataFrame:
 
 def _resum_pitching(df: DataFrame) -> DataFrame:
     return df.groupBy("team").agg(F.sum("earned_runs").alias("earned_runs"),
-                                  F.sum("innings_pitched").alias("innings_pitched"))
+                                  total_innings("innings_pitched").alias("innings_pitched"))
 
 
 def _compact_stores(spark: SparkSession, work: WorkFolder, schemas: dict[str, T.StructType],
@@ -154,7 +155,7 @@ def baseball_batch(work: WorkFolder, compact_every: int = COMPACT_EVERY):
             pitching = cleaning.clean_pitching_lines(part["pitcher_stats"].select(*PITCHER_STATS.fieldNames()))
             snapshots.append_batch(
                 pitching.groupBy("team").agg(F.sum("earned_runs").alias("earned_runs"),
-                                             F.sum("innings_pitched").alias("innings_pitched")),
+                                             total_innings("innings_pitched").alias("innings_pitched")),
                 work.store("pitching"), batch_id)
         finally:
             rows.unpersist()
