@@ -4,8 +4,8 @@ Each function takes a Spark session and a folder holding the source tables as Pa
 (`games.parquet`, `batter_stats.parquet`, `pitcher_stats.parquet`, `nfl_games.parquet`) and returns a
 lazy DataFrame. Reports present DOUBLE columns rounded to six decimal places, so results do not depend
 on the order in which Spark adds floating-point values; the underlying operators keep full precision.
-Queries that write tables put them under the session's `spark.checkpoint.dir`, which on a cluster must be
-a folder every executor can reach.
+Queries that write tables keep them under the session's warehouse folder, where each run replaces the last;
+intermediate tables go to `spark.checkpoint.dir`. On a cluster every executor must reach both.
 """
 
 from __future__ import annotations
@@ -226,8 +226,13 @@ def mlb_latest_per_team(spark: SparkSession, tables: str) -> DataFrame:
         "rolling_avg_adj_strikeouts"))
 
 
+def published(spark: SparkSession, name: str) -> str:
+    """Where the named table is kept: a fixed folder in the session's warehouse, so each run replaces the last."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/matchup-features/{name}"
+
+
 def _written(spark: SparkSession, snapshot: DataFrame, purpose: str) -> DataFrame:
-    destination = shared_folder(spark, purpose)
+    destination = published(spark, purpose)
     snapshots.write_snapshot(snapshot, destination)
     return report(snapshots.read_snapshot(spark, destination))
 
@@ -254,7 +259,8 @@ def nfl_points_quantiles(spark: SparkSession, tables: str) -> DataFrame:
 
 def nfl_iterated_ratings(spark: SparkSession, tables: str) -> DataFrame:
     """Football ratings from scoring margins adjusted for every opponent's rating."""
-    return report(ratings.iterated_ratings(_nfl(spark, tables)))
+    solved = ratings.iterated_ratings(_nfl(spark, tables))
+    return solved.withColumn("rating", F.round("rating", DECIMALS + 2))
 
 
 def win_probability_model(spark: SparkSession, tables: str) -> DataFrame:
@@ -273,7 +279,7 @@ def write_features(spark: SparkSession, tables: str) -> DataFrame:
 def refresh_features(spark: SparkSession, tables: str) -> DataFrame:
     """Rebuild and write both league snapshots; one row per league with the rows written."""
     from matchup_features.plans.refresh import refresh_from_tables
-    root = shared_folder(spark, "snapshots")
+    root = published(spark, "snapshots")
     written = refresh_from_tables(spark, tables, {"mlb": f"{root}/mlb", "nfl": f"{root}/nfl"})
     return spark.createDataFrame([(league, rows) for league, rows in written.items()],
                                  "league string, feature_rows bigint")
@@ -282,7 +288,7 @@ def refresh_features(spark: SparkSession, tables: str) -> DataFrame:
 def batter_stats_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     """Every batting line with its quarantine reason (NULL when clean), written as two tables."""
     from matchup_features.plans.refresh import write_quarantine
-    root = shared_folder(spark, "batting-quarantine")
+    root = published(spark, "batting-quarantine")
     games, batting, _ = _mlb(spark, tables)
     clean, held = write_quarantine(quality.quarantine_reasons(batting, games), f"{root}/clean", f"{root}/held")
     return clean.unionByName(held)
@@ -398,10 +404,14 @@ def _stream_source(tables: str, name: str):
     return StreamSource(path) if os.path.isdir(path) else StreamSource(tables, f"{name}.parquet")
 
 
-def mlb_features_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """Run the baseball snapshot stream over the tables until it has caught up; the published snapshot."""
+def mlb_features_stream(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """Run the baseball snapshot stream over the tables until it has caught up; the published snapshot.
+
+    `folder` keeps the stream's progress: a later call with the same folder and tables goes on from there. By
+    default the stream starts afresh.
+    """
     from matchup_features.streaming import snapshots as live
-    work = live.WorkFolder(shared_folder(spark, "mlb-stream"))
+    work = live.WorkFolder(folder or shared_folder(spark, "mlb-stream"))
     query = live.start_baseball_stream(
         spark, _stream_source(tables, "games"), _stream_source(tables, "batter_stats"),
         _stream_source(tables, "pitcher_stats"), work, available_now=True)
@@ -409,10 +419,13 @@ def mlb_features_stream(spark: SparkSession, tables: str) -> DataFrame:
     return report(snapshots.read_snapshot(spark, work.snapshot))
 
 
-def nfl_features_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """Run the football snapshot stream over the table until it has caught up; the published snapshot."""
+def nfl_features_stream(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """Run the football snapshot stream over the table until it has caught up; the published snapshot.
+
+    `folder` keeps the stream's progress, as in `mlb_features_stream`.
+    """
     from matchup_features.streaming import snapshots as live
-    work = live.WorkFolder(shared_folder(spark, "nfl-stream"))
+    work = live.WorkFolder(folder or shared_folder(spark, "nfl-stream"))
     query = live.start_football_stream(spark, _stream_source(tables, "nfl_games"), work, available_now=True)
     query.awaitTermination()
     return report(snapshots.read_snapshot(spark, work.snapshot))

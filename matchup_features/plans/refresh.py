@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from matchup_features.plans import baseball, football
 from matchup_features.sources import snapshots
 from matchup_features.sources.tables import read_table
+from matchup_features.sources.workspace import scratch_folder, stored
 
 log = logging.getLogger(__name__)
 
@@ -59,12 +60,13 @@ def write_quarantine(lines: DataFrame, clean_destination: str,
                      quarantine_destination: str) -> tuple[DataFrame, DataFrame]:
     """Write clean lines and quarantined lines (with their reason) as two snapshot tables.
 
-    The tagged lines are computed and written in one pass, split by whether they carry a reason;
-    together the two tables hold exactly the input lines. Returns both tables as read back.
+    The tagged lines are computed once and stored; each table then gets its own copy of its rows, so either
+    can be moved or retired without the other. Together they hold exactly the input lines. Returns both
+    tables as read back.
     """
     spark = lines.sparkSession
-    held = lines.withColumn("quarantined", F.col("reason").isNotNull())
-    snapshots.write_split_snapshots(held, "quarantined",
-                                    {False: clean_destination, True: quarantine_destination})
+    tagged = stored(lines, scratch_folder(spark, "tagged-lines"))
+    snapshots.write_snapshot(tagged.filter(F.col("reason").isNull()), clean_destination)
+    snapshots.write_snapshot(tagged.filter(F.col("reason").isNotNull()), quarantine_destination)
     return (snapshots.read_snapshot(spark, clean_destination),
             snapshots.read_snapshot(spark, quarantine_destination))

@@ -73,30 +73,6 @@ def _commit(spark: SparkSession, destination: str, data: str, rows: int) -> dict
     return record
 
 
-def write_split_snapshots(df: DataFrame, split: str, destinations: dict[object, str]) -> dict[object, dict]:
-    """Write the rows of `df` to one snapshot per value of the `split` column, in a single pass.
-
-    The rows are written once, partitioned by `split`, under the first destination; each destination
-    then commits the folder holding its value's rows (an empty table when there are none). The `split`
-    column itself is not stored. Returns the commit record per value.
-    """
-    spark = df.sparkSession
-    root = f"{next(iter(destinations.values()))}/data-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").partitionBy(split).parquet(root)
-    schema = df.drop(split).schema
-    records = {}
-    for value, destination in destinations.items():
-        folder = f"{root}/{split}={str(value).lower() if isinstance(value, bool) else value}"
-        try:
-            rows = spark.read.schema(schema).parquet(folder).count()
-        except AnalysisException:
-            folder = f"{destination}/data-{uuid.uuid4().hex}"
-            spark.createDataFrame([], schema).write.mode("errorifexists").parquet(folder)
-            rows = 0
-        records[value] = _commit(spark, destination, folder, rows)
-    return records
-
-
 def _data_path(destination: str, data: str) -> str:
     return data if "/" in data else f"{destination}/{data}"
 
