@@ -109,3 +109,38 @@ def mlb_features(games: DataFrame, batter_stats: DataFrame, pitcher_stats: DataF
     if validate:
         cleaning.ensure_unique(games, "game_id", "games")
     return features_from_form(stages(games, batter_stats, pitcher_stats, n, rows_per_chunk, checkpoint=True).form)
+
+
+def pitching_from_results(games: DataFrame, game_results: DataFrame) -> DataFrame:
+    """Two pitching lines per recorded result, one for each side of its game."""
+    played = games.select("game_id", "home_team", "away_team").join(game_results, "game_id")
+    return played.select(F.inline(F.array(*[
+        F.struct(F.col(f"{side}_team").alias("team"), F.col(f"{side}_earned_runs").alias("earned_runs"),
+                 F.col(f"{side}_innings_pitched").alias("innings_pitched")) for side in ("home", "away")])))
+
+
+def snapshot_as_of(games: DataFrame, batter_stats: DataFrame, game_results: DataFrame, as_of: str) -> DataFrame:
+    """The baseball snapshot as it stood at `as_of` (UTC): only games that started before it count.
+
+    Pitching lines carry no date, so pitching strength comes from the results of those games. A game without
+    a start time counts as later than all others.
+    """
+    cleaning.ensure_unique(games, "game_id", "games")
+    before = games.filter(F.col("commence_time") < F.to_timestamp(F.lit(as_of)))
+    return mlb_features(before, batter_stats, pitching_from_results(before, game_results), validate=False)
+
+
+def matchup_preview(games: DataFrame, game_results: DataFrame, features: DataFrame) -> DataFrame:
+    """Every dated game without a result, with the home club's home form and the away club's away form.
+
+    Forms come from the snapshot `features`. A club that is unknown or not in the snapshot has NULL form; its
+    games stay.
+    """
+    waiting = cleaning.resolve_mlb_games(games.filter(F.col("commence_time").isNotNull())
+                                         .join(game_results, "game_id", "left_anti"))
+    for side in ("home", "away"):
+        form_of = features.select(F.col("team").alias(f"{side}_team"), *[
+            F.col(f"rolling_avg_adj_{s}_{side}_perf").alias(f"{side}_{s}_form") for s in _FORM])
+        waiting = waiting.join(form_of, f"{side}_team", "left")
+    return waiting.select("game_id", "commence_time", "home_team", "away_team",
+                          *[f"{side}_{s}_form" for side in ("home", "away") for s in _FORM])

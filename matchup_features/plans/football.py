@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchup_features.functions.time import parse_event_time
 from matchup_features.operators import cleaning, form, matchups, snapshot, strength
 
 ROLLING_GAMES = 4
@@ -130,3 +131,15 @@ def points_quantiles(nfl_games: DataFrame, accuracy: int = 10000) -> DataFrame:
         "team", "games",
         F.col("_s")[0].alias("p50_points_scored"), F.col("_s")[1].alias("p90_points_scored"),
         F.col("_a")[0].alias("p50_points_allowed"), F.col("_a")[1].alias("p90_points_allowed"))
+
+
+def snapshot_as_of(nfl_games: DataFrame, as_of: str) -> DataFrame:
+    """The football snapshot as it stood at `as_of` (UTC): only games that started before it count.
+
+    A game without a start time counts as later than all others. A repeated game id or malformed kickoff text
+    anywhere in `nfl_games` fails the job, as for the current snapshot.
+    """
+    cleaning.ensure_unique(nfl_games, "game_id", "nfl_games")
+    cleaning.ensure_valid_times(nfl_games)
+    started = parse_event_time("commence_time") < F.to_timestamp(F.lit(as_of))
+    return nfl_features(nfl_games.filter(started), validate=False)

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from matchup_features.operators import cleaning, form, matchups, quality, strength
 from matchup_features.plans import baseball, football, ratings
 from matchup_features.sources import snapshots
-from matchup_features.sources.tables import read_table
+from matchup_features.sources.tables import GAME_RESULTS, read_parquet_table, read_table, table_path
 from matchup_features.sources.workspace import scratch_folder as shared_folder
 
 DECIMALS = 6
@@ -252,6 +252,28 @@ def nfl_matchup_preview(spark: SparkSession, tables: str) -> DataFrame:
     return report(football.matchup_preview(_nfl(spark, tables)))
 
 
+def _results(spark: SparkSession, tables: str) -> DataFrame:
+    return read_parquet_table(spark, table_path(tables, "game_results"), GAME_RESULTS)
+
+
+def mlb_matchup_preview(spark: SparkSession, tables: str) -> DataFrame:
+    """Every baseball game still to be played with the home club's home form and the away club's away form."""
+    games, batting, pitching = _mlb(spark, tables)
+    return report(baseball.matchup_preview(games, _results(spark, tables),
+                                           baseball.mlb_features(games, batting, pitching)))
+
+
+def snapshot_as_of(spark: SparkSession, tables: str, as_of: str = "2023-11-15T00:00:00Z") -> DataFrame:
+    """The football snapshot as it stood at a given time, for back-testing; nothing is written."""
+    return report(football.snapshot_as_of(_nfl(spark, tables), as_of))
+
+
+def mlb_snapshot_as_of(spark: SparkSession, tables: str, as_of: str = "2023-07-15T00:00:00Z") -> DataFrame:
+    """The baseball snapshot as it stood at a given time, for back-testing; nothing is written."""
+    games, batting, _ = _mlb(spark, tables)
+    return report(baseball.snapshot_as_of(games, batting, _results(spark, tables), as_of))
+
+
 def nfl_points_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     """Approximate median and 90th percentile of each football team's points scored and allowed."""
     return football.points_quantiles(_nfl(spark, tables))

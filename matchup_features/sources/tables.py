@@ -46,6 +46,17 @@ NFL_GAMES = T.StructType([
     T.StructField("away_score", T.LongType()),
 ])
 
+# Final scores and pitching totals of played baseball games.
+GAME_RESULTS = T.StructType([
+    T.StructField("game_id", T.LongType()),
+    T.StructField("home_score", T.LongType()),
+    T.StructField("away_score", T.LongType()),
+    T.StructField("home_earned_runs", T.LongType()),
+    T.StructField("home_innings_pitched", T.DoubleType()),
+    T.StructField("away_earned_runs", T.LongType()),
+    T.StructField("away_innings_pitched", T.DoubleType()),
+])
+
 SCHEMAS = {
     "games": GAMES,
     "batter_stats": BATTER_STATS,
