@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,9 +33,13 @@ def clean_batting_lines(batter_stats: DataFrame) -> DataFrame:
     )
 
 
-def clean_pitching_lines(pitcher_stats: DataFrame) -> DataFrame:
-    """Pitching lines with club codes ('0' when unresolved) and missing (NULL or NaN) runs or innings as 0."""
+def clean_pitching_lines(pitcher_stats: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Pitching lines with club codes ('0' when unresolved) and missing (NULL or NaN) runs or innings as 0.
+
+    The columns in `keep` pass unchanged.
+    """
     return pitcher_stats.select(
+        *keep,
         mlb_team_or_unknown("team").alias("team"),
         F.coalesce(F.col("earned_runs"), F.lit(0).cast("bigint")).alias("earned_runs"),
         F.coalesce(F.nanvl("innings_pitched", F.lit(0.0)), F.lit(0.0)).alias("innings_pitched"),

@@ -169,36 +169,44 @@ def opponent_of(team: Column, home: Column, away: Column) -> Column:
     return F.when(team == home, away).when(team == away, home)
 
 
-def team_game_totals(clean_batting: DataFrame, mlb_games: DataFrame, pitching_ranks: DataFrame,
-                     midpoint: float = MLB_MIDPOINT) -> DataFrame:
-    """Opponent-adjusted batting totals per (game_id, team), labelled 'Home' or 'Away'.
+def team_game_sums(clean_batting: DataFrame, mlb_games: DataFrame) -> DataFrame:
+    """Batting sums per (game_id, team) with the game's sides and the `opponent` faced.
 
-    Lines whose game is missing or has an unresolved side are dropped. A line's adjustment factor
-    depends only on its game and team, so lines are summed per (game_id, team) first, as exact
-    integers, and the game join and the factor then apply to one row per team-game instead of to every
-    line. A team named on both sides of a game meets itself twice, so its sums count twice. An unknown
-    or unranked opponent gives totals of 0.0.
+    Lines whose game is missing or has an unresolved side are dropped. Lines are summed first, as exact
+    integers, so the game join reads one row per team-game instead of every line.
+    """
+    sums = clean_batting.groupBy("game_id", "team").agg(*[F.sum(src).alias(src) for src in BATTING_TOTALS.values()])
+    games = mlb_games.select("game_id", "commence_time", "home_team", "away_team").filter(
+        F.col("home_team").isNotNull() & F.col("away_team").isNotNull())
+    return sums.join(games, on="game_id", how="inner").withColumn(
+        "opponent", opponent_of(F.col("team"), F.col("home_team"), F.col("away_team")))
 
-    The pitching-rank table has at most one row per club code plus the unknown club, so it is broadcast.
+
+def adjusted_totals(sums: DataFrame, midpoint: float = MLB_MIDPOINT) -> DataFrame:
+    """Team-game sums scaled by the opponent's `pitching_rank` and labelled 'Home' or 'Away'.
+
+    A team named on both sides of a game meets itself twice, so its sums count twice. An unknown or
+    unranked opponent gives totals of 0.0.
     """
-    sums = clean_batting.groupBy("game_id", "team").agg(
-        *[F.sum(src).alias(f"_sum_{src}") for src in BATTING_TOTALS.values()])
-    games = mlb_games.filter(F.col("home_team").isNotNull() & F.col("away_team").isNotNull())
-    joined = sums.join(games, on="game_id", how="inner")
     team, home, away = F.col("team"), F.col("home_team"), F.col("away_team")
-    ranks = F.broadcast(pitching_ranks.select(F.col("team").alias("_opponent"), "pitching_rank"))
-    with_rank = (joined.withColumn("_opponent", opponent_of(team, home, away))
-                 .join(ranks, on="_opponent", how="left"))
     copies = F.when((team == home) & (team == away), F.lit(2)).otherwise(F.lit(1))
     factor = adjustment_factor("pitching_rank", midpoint)
-    return with_rank.select(
+    return sums.select(
         "game_id", "team", "home_team", "away_team", "commence_time",
-        *[F.coalesce(F.col(f"_sum_{src}") * copies * factor, F.lit(0.0)).alias(out)
-          for out, src in BATTING_TOTALS.items()],
+        *[F.coalesce(F.col(src) * copies * factor, F.lit(0.0)).alias(out) for out, src in BATTING_TOTALS.items()],
         venue_label(team, home).alias("location"),
     )
 
 
+def team_game_totals(clean_batting: DataFrame, mlb_games: DataFrame, pitching_ranks: DataFrame,
+                     midpoint: float = MLB_MIDPOINT) -> DataFrame:
+    """Opponent-adjusted batting totals per (game_id, team), labelled 'Home' or 'Away'.
+
+    A line's adjustment factor depends only on its game and team, so it applies to the team-game's sums.
+    """
+    return adjusted_totals(attach_pitching_rank(team_game_sums(clean_batting, mlb_games), pitching_ranks), midpoint)
+
+
 def attach_opponent(clean_batting: DataFrame, mlb_games: DataFrame) -> DataFrame:
     """Batting lines with their game's sides and the opponent faced (NULL when the club is neither side).
 

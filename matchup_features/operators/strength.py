@@ -11,6 +11,8 @@ team; that is the only place a single-partition sort is allowed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,44 +25,45 @@ from matchup_features.functions.measures import (
 )
 
 
-def ordinal_rank(metric: Column | str, ascending: bool = True, tie_key: str = "team") -> Column:
-    """Rank 1..n with no ties: by `metric`, then by `tie_key` ascending. Returned as a double.
+def ordinal_rank(metric: Column | str, ascending: bool = True, tie_key: str = "team",
+                 by: Sequence[str] = ()) -> Column:
+    """Rank 1..n with no ties, apart for each value of `by`: by `metric`, then by `tie_key` ascending, as a double.
 
-    Apply only to a table with one row per team: the ranking needs every row in one sorted partition.
+    Apply only to a table with one row per team (and `by`): each ranking needs its rows in one sorted partition.
     """
     m = F.col(metric) if isinstance(metric, str) else metric
     order = m.asc() if ascending else m.desc()
-    return F.row_number().over(Window.orderBy(order, F.col(tie_key).asc())).cast("double")
+    return F.row_number().over(Window.partitionBy(*by).orderBy(order, F.col(tie_key).asc())).cast("double")
 
 
-def pitching_totals(clean_pitching: DataFrame) -> DataFrame:
-    """Per club: total earned runs and total innings (innings added as plain numbers)."""
-    return clean_pitching.groupBy("team").agg(
+def pitching_totals(clean_pitching: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per club (and `by`): total earned runs and total innings (innings added as plain numbers)."""
+    return clean_pitching.groupBy(*by, "team").agg(
         F.sum("earned_runs").alias("total_er"),
         total_innings("innings_pitched").alias("total_ip"),
     )
 
 
-def pitching_rank(totals: DataFrame) -> DataFrame:
+def pitching_rank(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Clubs ranked by earned run average, lowest first; 0 runs in 0 innings is the best ERA."""
     with_era = totals.withColumn("season_era", earned_run_average("total_er", "total_ip"))
-    return with_era.withColumn("pitching_rank", ordinal_rank("season_era", ascending=True))
+    return with_era.withColumn("pitching_rank", ordinal_rank("season_era", ascending=True, by=by))
 
 
-def hitting_totals(clean_batting: DataFrame) -> DataFrame:
-    """Per club: total hits, home runs and at-bats over all lines, whether or not the game exists."""
-    return clean_batting.groupBy("team").agg(
+def hitting_totals(clean_batting: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per club (and `by`): total hits, home runs and at-bats over all lines, whether or not the game exists."""
+    return clean_batting.groupBy(*by, "team").agg(
         F.sum("hits").alias("total_hits"),
         F.sum("home_runs").alias("total_homers"),
         F.sum("at_bats").alias("total_at_bats"),
     )
 
 
-def hitting_rank(totals: DataFrame) -> DataFrame:
+def hitting_rank(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Clubs ranked by production score, highest first."""
     scored = totals.withColumn(
         "production_score", production_score("total_hits", "total_homers", "total_at_bats"))
-    return scored.withColumn("hitting_rank", ordinal_rank("production_score", ascending=False))
+    return scored.withColumn("hitting_rank", ordinal_rank("production_score", ascending=False, by=by))
 
 
 def scoring_means(team_games: DataFrame) -> DataFrame:
@@ -73,33 +76,34 @@ def scoring_means(team_games: DataFrame) -> DataFrame:
             ))
 
 
-def combine_ranks(means: DataFrame) -> DataFrame:
+def combine_ranks(means: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Offensive rank (most points scored first) and defensive rank (fewest allowed first) per team.
 
     Both ranks come from one per-team table, so no join between them is needed.
     """
     return means.select(
-        "team",
-        ordinal_rank("mean_points_scored", ascending=False).alias("offensive_rank"),
-        ordinal_rank("mean_points_allowed", ascending=True).alias("defensive_rank"),
+        *by, "team",
+        ordinal_rank("mean_points_scored", ascending=False, by=by).alias("offensive_rank"),
+        ordinal_rank("mean_points_allowed", ascending=True, by=by).alias("defensive_rank"),
     )
 
 
-def attach_opponent_ranks(team_games: DataFrame, ranks: DataFrame) -> DataFrame:
+def attach_opponent_ranks(team_games: DataFrame, ranks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Team-game rows with the opponent's offensive and defensive ranks (NULL when unranked)."""
     opponent_ranks = ranks.select(
-        F.col("team").alias("opponent"), "offensive_rank", "defensive_rank")
-    return team_games.join(opponent_ranks, on="opponent", how="left")
+        *by, F.col("team").alias("opponent"), "offensive_rank", "defensive_rank")
+    return team_games.join(opponent_ranks, on=[*by, "opponent"], how="left")
 
 
-def adjust_points(team_games: DataFrame, ranks: DataFrame, midpoint: float = NFL_MIDPOINT) -> DataFrame:
+def adjust_points(team_games: DataFrame, ranks: DataFrame, midpoint: float = NFL_MIDPOINT,
+                  by: Sequence[str] = ()) -> DataFrame:
     """Attach the opponent's ranks and scale each side's points by the opponent's strength.
 
     Points scored are scaled by the opponent's defensive rank and points allowed by its offensive rank.
     A NULL or unranked opponent leaves the ranks and adjusted points NULL. The rank table has one row per
     team; Spark's adaptive execution broadcasts it once its measured size is small.
     """
-    joined = attach_opponent_ranks(team_games, ranks)
+    joined = attach_opponent_ranks(team_games, ranks, by)
     return (joined
             .withColumn("adj_points_scored",
                         F.col("points_scored") * adjustment_factor("defensive_rank", midpoint))

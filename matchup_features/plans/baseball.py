@@ -7,6 +7,7 @@ latest values at home and away side by side.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -111,10 +112,10 @@ def mlb_features(games: DataFrame, batter_stats: DataFrame, pitcher_stats: DataF
     return features_from_form(stages(games, batter_stats, pitcher_stats, n, rows_per_chunk, checkpoint=True).form)
 
 
-def pitching_from_results(games: DataFrame, game_results: DataFrame) -> DataFrame:
-    """Two pitching lines per recorded result, one for each side of its game."""
-    played = games.select("game_id", "home_team", "away_team").join(game_results, "game_id")
-    return played.select(F.inline(F.array(*[
+def pitching_from_results(games: DataFrame, game_results: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Two pitching lines per recorded result, one for each side of its game, with the columns `keep` of the game."""
+    played = games.select(*keep, "game_id", "home_team", "away_team").join(game_results, "game_id")
+    return played.select(*keep, F.inline(F.array(*[
         F.struct(F.col(f"{side}_team").alias("team"), F.col(f"{side}_earned_runs").alias("earned_runs"),
                  F.col(f"{side}_innings_pitched").alias("innings_pitched")) for side in ("home", "away")])))
 

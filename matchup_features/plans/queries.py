@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchup_features.operators import cleaning, form, matchups, quality, strength
-from matchup_features.plans import baseball, football, ratings
+from matchup_features.plans import baseball, football, history, ratings
 from matchup_features.sources import snapshots
 from matchup_features.sources.tables import GAME_RESULTS, read_parquet_table, read_table, table_path
 from matchup_features.sources.workspace import scratch_folder as shared_folder
@@ -274,6 +274,36 @@ def mlb_snapshot_as_of(spark: SparkSession, tables: str, as_of: str = "2023-07-1
     return report(baseball.snapshot_as_of(games, batting, _results(spark, tables), as_of))
 
 
+def point_in_time_ranks(spark: SparkSession, tables: str) -> DataFrame:
+    """Both leagues' teams ranked as of every game date, from games of earlier dates only."""
+    games, batting, _ = _mlb(spark, tables)
+    mlb = history.mlb_ranks(games, batting, _results(spark, tables))
+    nfl = history.nfl_ranks(_nfl(spark, tables))
+    columns = ["league", "game_date", "team", "offensive_rank", "defensive_rank"]
+    return (mlb.withColumn("league", F.lit("mlb")).select(*columns)
+            .unionByName(nfl.withColumn("league", F.lit("nfl")).select(*columns)))
+
+
+def mlb_labelled_games(spark: SparkSession, tables: str) -> DataFrame:
+    """Every finished baseball game with its winner and both clubs' ranks and form before that day."""
+    games, batting, _ = _mlb(spark, tables)
+    return report(history.mlb_labelled_games(games, batting, _results(spark, tables)))
+
+
+def nfl_labelled_games(spark: SparkSession, tables: str) -> DataFrame:
+    """Every completed football game with its winner and both teams' ranks and form before that day."""
+    return report(history.nfl_labelled_games(_nfl(spark, tables)))
+
+
+def game_win_probabilities(spark: SparkSession, tables: str) -> DataFrame:
+    """The home side's chance in every dated game of both leagues, learnt from earlier days only."""
+    mlb = (cleaning.resolve_mlb_games(read_table(spark, tables, "games"))
+           .join(_results(spark, tables).select("game_id", "home_score", "away_score"), "game_id", "left"))
+    nfl = cleaning.resolve_nfl_games(_nfl(spark, tables))
+    return (history.win_probabilities(mlb).select(F.lit("mlb").alias("league"), "*")
+            .unionByName(history.win_probabilities(nfl).select(F.lit("nfl").alias("league"), "*")))
+
+
 def nfl_points_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     """Approximate median and 90th percentile of each football team's points scored and allowed."""
     return football.points_quantiles(_nfl(spark, tables))
