@@ -21,6 +21,9 @@ ROLLING_GAMES = 10
 _SIDE_COLUMNS = ["game_id", "home_team", "away_team", "total_adj_hits", "total_adj_homers",
                  "total_adj_walks", "total_adj_strikeouts", "commence_time", "location"]
 _FORM = ["hits", "homers", "walks", "strikeouts"]
+# Columns that are NULL in the same rows: never; when a club has no earlier game at the venue.
+_TOGETHER = [["game_id", "home_team", "away_team", *form.BATTING_TOTALS, "location"],
+             [f"rolling_avg_adj_{s}" for s in _FORM]]
 
 
 @dataclass(frozen=True)
@@ -73,7 +76,7 @@ def latest_per_club(rolling: DataFrame) -> DataFrame:
     """Each (team, location): every column's latest non-null value in history order."""
     columns = ["game_id", "home_team", "away_team", "commence_time",
                *form.BATTING_TOTALS, *[f"rolling_avg_adj_{s}" for s in _FORM]]
-    return snapshot.latest_values(rolling, ["team", "location"], form.mlb_order(), columns)
+    return snapshot.latest_values(rolling, ["team", "location"], form.mlb_order(), columns, _TOGETHER)
 
 
 def _snapshot_columns() -> tuple[dict[str, str], dict[str, str]]:
@@ -88,7 +91,7 @@ def features_from_form(rolling: DataFrame) -> DataFrame:
     """The 27-column snapshot: home values suffixed _x, away values suffixed _y."""
     home, away = _snapshot_columns()
     return snapshot.side_by_side(rolling, "team", F.col("location") == F.lit("Home"),
-                                 form.mlb_order(), home, away)
+                                 form.mlb_order(), home, away, _TOGETHER)
 
 
 def features_from_latest(latest: DataFrame) -> DataFrame:

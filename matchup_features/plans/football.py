@@ -61,6 +61,11 @@ def stages(nfl_games: DataFrame, n: int = ROLLING_GAMES, rows_per_chunk: int = f
     return FootballStages(resolved, sides, means, ranks, adjusted, n, rows_per_chunk)
 
 
+# Columns that are NULL in the same rows: never; when the opponent has no rank; when no earlier game counts.
+_TOGETHER = [["game_id", "points_scored", "points_allowed", "is_home_game"],
+             ["offensive_rank", "defensive_rank", "adj_points_scored", "adj_points_allowed"],
+             ["rolling_avg_adj_pts_scored", "rolling_avg_adj_pts_allowed"]]
+
 LATEST_COLUMNS = ["game_id", "commence_time", "opponent", "points_scored", "points_allowed",
                   "offensive_rank", "defensive_rank", "adj_points_scored", "adj_points_allowed",
                   "rolling_avg_adj_pts_scored", "rolling_avg_adj_pts_allowed"]
@@ -68,7 +73,8 @@ LATEST_COLUMNS = ["game_id", "commence_time", "opponent", "points_scored", "poin
 
 def latest_per_team(rolling: DataFrame) -> DataFrame:
     """Each (team, is_home_game): every column's latest non-null value in history order."""
-    return snapshot.latest_values(rolling, ["team", "is_home_game"], form.nfl_order(), LATEST_COLUMNS)
+    return snapshot.latest_values(rolling, ["team", "is_home_game"], form.nfl_order(), LATEST_COLUMNS,
+                                  _TOGETHER)
 
 
 def features_from_form(rolling: DataFrame) -> DataFrame:
@@ -79,7 +85,8 @@ def features_from_form(rolling: DataFrame) -> DataFrame:
     away = {f"{c}_y": c for c in _SIDE_COLUMNS}
     away.update({"rolling_avg_adj_pts_scored_away": "rolling_avg_adj_pts_scored",
                  "rolling_avg_adj_pts_allowed_away": "rolling_avg_adj_pts_allowed"})
-    return snapshot.side_by_side(rolling, "team", F.col("is_home_game"), form.nfl_order(), home, away)
+    return snapshot.side_by_side(rolling, "team", F.col("is_home_game"), form.nfl_order(), home, away,
+                                 _TOGETHER)
 
 
 def nfl_features(nfl_games: DataFrame, validate: bool = True, n: int = ROLLING_GAMES,

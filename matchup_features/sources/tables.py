@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,13 +69,27 @@ class MissingColumnError(ValueError):
     """A source table lacks a column its declared schema requires."""
 
 
+def _typed(df: DataFrame, field: T.StructField, source: str) -> Column:
+    """The column cast to its declared type; NaN counts as missing where whole numbers are declared."""
+    value, found = F.col(field.name), df.schema[field.name].dataType
+    if not isinstance(field.dataType, T.LongType) or not isinstance(found, T.FractionalType):
+        return value.cast(field.dataType)
+    if not isinstance(found, T.DecimalType):
+        value = F.when(~F.isnan(value), value)
+    return F.when(value.isNull() | (value == F.floor(value)), value.cast("bigint")).otherwise(
+        F.raise_error(F.concat(F.lit(f"{source}: {field.name} is not a whole number: "), value.cast("string"))))
+
+
 def conform(df: DataFrame, schema: T.StructType, source: str = "source") -> DataFrame:
-    """Select the declared columns in declared order and cast them to the declared types."""
+    """Select the declared columns in declared order and cast them to the declared types.
+
+    A fraction in a column declared as whole numbers fails the query instead of being cut off.
+    """
     present = set(df.columns)
     missing = [f.name for f in schema.fields if f.name not in present]
     if missing:
         raise MissingColumnError(f"{source} lacks declared column(s): {', '.join(missing)}")
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df.select(*[_typed(df, f, source).alias(f.name) for f in schema.fields])
 
 
 def table_path(tables_dir: str, name: str) -> str:

@@ -6,10 +6,11 @@ import os
 
 import pytest
 from fixtures import mlb_tables, nfl_table
+from pyspark.sql import types as T
 
 from matchup_features.plans import football, refresh
 from matchup_features.sources import snapshots
-from matchup_features.sources.tables import GAMES, MissingColumnError, read_parquet_table, read_table
+from matchup_features.sources.tables import GAMES, MissingColumnError, conform, read_parquet_table, read_table
 
 
 def test_reader_fails_on_a_missing_column(spark, tmp_path):
@@ -109,3 +110,11 @@ def test_refresh_command_fails_when_a_league_fails(spark, tmp_path, capsys):
     assert code == 1
     assert "mlb" in capsys.readouterr().err
     assert snapshots.read_snapshot(spark, str(tmp_path / "nfl")).count() == 4
+
+
+def test_fractions_in_whole_number_columns_fail(spark):
+    schema = T.StructType([T.StructField("hits", T.LongType())])
+    whole = spark.createDataFrame([(3.0,), (None,), (float("nan"),)], "hits double")
+    assert [r.hits for r in conform(whole, schema).collect()] == [3, None, None]
+    with pytest.raises(Exception, match="not a whole number: 2.5"):
+        conform(spark.createDataFrame([(2.5,)], "hits double"), schema).collect()
