@@ -154,6 +154,25 @@ def rolling_mean_single_window(df: DataFrame, keys: list[str], order: list[Colum
     return df.select("*", *[F.avg(src).over(w).alias(name) for name, src in values.items()])
 
 
+def recent_rows(df: DataFrame, keys: list[str], order: list[Column], n: int, known: Column, spread: int) -> DataFrame:
+    """The rows of each history that its latest values and latest mean over `n` rows can depend on.
+
+    These are the last n + 1 rows, every row from the last but one `known` row on, and the latest dated row. A row
+    left out stays unneeded however many rows are added later, so the result can be kept instead of the
+    history. Each history is first thinned out in `spread` parts, so that none is sorted whole in one task.
+    """
+    def thinned(rows: DataFrame, *part: str | Column) -> DataFrame:
+        newest_first = Window.partitionBy(*part).orderBy(*[c.desc() for c in order])
+        later = newest_first.rowsBetween(Window.unboundedPreceding, -1)
+        numbered = rows.select("*", F.row_number().over(newest_first).alias("_place"),
+                               F.count(F.when(known, 1)).over(later).alias("_known"),
+                               F.count("commence_time").over(later).alias("_dated"))
+        return numbered.filter((F.col("_place") <= n + 1) | (F.col("_known") < 2)
+                               | (F.col("commence_time").isNotNull() & (F.col("_dated") == 0))).select(*rows.columns)
+
+    return thinned(thinned(df, *keys, F.pmod(F.hash("game_id"), F.lit(spread))), *keys)
+
+
 # --- Baseball -------------------------------------------------------------------------------------
 
 BATTING_TOTALS = {
@@ -162,6 +181,7 @@ BATTING_TOTALS = {
     "total_adj_walks": "walks",
     "total_adj_strikeouts": "strikeouts",
 }
+BATTING_FORM = {f"rolling_avg_{total[len('total_'):]}": total for total in BATTING_TOTALS}
 
 
 def opponent_of(team: Column, home: Column, away: Column) -> Column:
@@ -260,13 +280,14 @@ def rolling_by_history(df: DataFrame, keys: list[str], order: list[Column], valu
 
 def rolling_batting_form(totals: DataFrame, n: int = 10, rows_per_chunk: int = CHUNK_ROWS) -> DataFrame:
     """Team-game totals with the mean of each total over the `n` previous games at the same venue."""
-    return rolling_by_history(
-        totals, ["team", "location"], mlb_order(),
-        {f"rolling_avg_{out[len('total_'):]}": out for out in BATTING_TOTALS}, n, rows_per_chunk)
+    return rolling_by_history(totals, ["team", "location"], mlb_order(), BATTING_FORM, n, rows_per_chunk)
 
 
 # --- Football -------------------------------------------------------------------------------------
 
+SCORING_FORM = {"rolling_avg_adj_pts_scored": "adj_points_scored", "rolling_avg_adj_pts_allowed": "adj_points_allowed"}
+
+
 def nfl_order(ts: str = "commence_time") -> list[Column]:
     """Football history order: time with undated games last, then game id, then the home side's row."""
     return [F.col(ts).isNull(), F.col(ts), F.col("game_id"), ~F.col("home_side")]
@@ -274,10 +295,7 @@ def nfl_order(ts: str = "commence_time") -> list[Column]:
 
 def rolling_scoring_form(team_games: DataFrame, n: int = 4, rows_per_chunk: int = CHUNK_ROWS) -> DataFrame:
     """Adjusted team-game rows with the mean adjusted points of the `n` previous games at the venue."""
-    return rolling_by_history(
-        team_games, ["team", "is_home_game"], nfl_order(),
-        {"rolling_avg_adj_pts_scored": "adj_points_scored",
-         "rolling_avg_adj_pts_allowed": "adj_points_allowed"}, n, rows_per_chunk)
+    return rolling_by_history(team_games, ["team", "is_home_game"], nfl_order(), SCORING_FORM, n, rows_per_chunk)
 
 
 def previous_game(team_games: DataFrame, rows_per_chunk: int = CHUNK_ROWS) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchup_features.operators import cleaning, form, snapshot, strength
+from matchup_features.operators.matchups import venue_label
 
 ROLLING_GAMES = 10
 
@@ -100,10 +101,18 @@ def features_from_latest(latest: DataFrame) -> DataFrame:
     return snapshot.merge_sides(latest, "team", "location", "Home", home, away)
 
 
-def features_from_clean(games: DataFrame, batting: DataFrame, pitching: DataFrame,
-                        n: int = ROLLING_GAMES, rows_per_chunk: int = form.CHUNK_ROWS) -> DataFrame:
-    """The snapshot from raw games and cleaned (possibly pre-summed) batting and pitching lines."""
-    return features_from_form(stages_from_clean(games, batting, pitching, n, rows_per_chunk, checkpoint=True).form)
+def recent_team_games(sums: DataFrame, spread: int, n: int = ROLLING_GAMES) -> DataFrame:
+    """The team-game sums (see `form.team_game_sums`) that the snapshot depends on: a few per club and venue."""
+    placed = sums.withColumn("location", venue_label("team", "home_team"))
+    return form.recent_rows(placed, ["team", "location"], form.mlb_order(), n, F.lit(True), spread).drop("location")
+
+
+def features_from_recent(recent: DataFrame, pitching: DataFrame, n: int = ROLLING_GAMES) -> DataFrame:
+    """The snapshot from `recent_team_games` and cleaned pitching lines, which may be summed per club."""
+    ranks = strength.pitching_rank(strength.pitching_totals(pitching))
+    totals = form.adjusted_totals(form.attach_pitching_rank(recent, ranks))
+    return features_from_form(form.rolling_mean_single_window(
+        totals, ["team", "location"], form.mlb_order(), form.BATTING_FORM, n))
 
 
 def mlb_features(games: DataFrame, batter_stats: DataFrame, pitcher_stats: DataFrame,

@@ -89,6 +89,22 @@ def features_from_form(rolling: DataFrame) -> DataFrame:
                                  _TOGETHER)
 
 
+def recent_team_games(sides: DataFrame, spread: int, n: int = ROLLING_GAMES) -> DataFrame:
+    """The rows of `team_games` that the snapshot depends on: a few per team and venue."""
+    placed = (sides.filter(F.col("team").isNotNull())
+              .withColumn("is_home_game", matchups.is_home("team", "game_home_team")))
+    return form.recent_rows(placed, ["team", "is_home_game"], form.nfl_order(), n, F.col("opponent").isNotNull(),
+                            spread).drop("is_home_game")
+
+
+def features_from_recent(recent: DataFrame, means: DataFrame, n: int = ROLLING_GAMES) -> DataFrame:
+    """The snapshot from `recent_team_games` and every team's scoring means."""
+    adjusted = (strength.adjust_points(recent, strength.combine_ranks(means))
+                .withColumn("is_home_game", matchups.is_home("team", "game_home_team")))
+    return features_from_form(form.rolling_mean_single_window(
+        adjusted, ["team", "is_home_game"], form.nfl_order(), form.SCORING_FORM, n))
+
+
 def nfl_features(nfl_games: DataFrame, validate: bool = True, n: int = ROLLING_GAMES,
                  rows_per_chunk: int = form.CHUNK_ROWS) -> DataFrame:
     """Build the football snapshot.

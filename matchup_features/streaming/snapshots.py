@@ -5,15 +5,15 @@ Every micro-batch is handled by `foreachBatch`:
 
 1. the batch's rows are appended to the league's input store, each table committed under the batch id,
    so a batch replayed after a restart is recognised and never counted twice;
-2. every `COMPACT_EVERY` batches the stores are compacted into one folder each, so rebuilding never
+2. every `COMPACT_EVERY` batches the stores are compacted into one folder each, so reading them never
    has to open thousands of small batch folders;
-3. the snapshot is rebuilt from the whole store and published as a new snapshot version.
+3. the batch's team-games join the recent ones, of which a few per team and venue are kept;
+4. the snapshot is computed from the recent team-games and published as a new snapshot version.
 
-Nothing is dropped for lateness: a game loaded weeks after later games, or a box score that arrives before
-its game, simply takes its place when the snapshot is rebuilt. Rebuilding covers the whole history
-because a single new pitching line can change every club's rank and so every adjusted value. To keep
-that affordable, baseball batting lines are stored as exact integer sums per (game, club) and pitching
-lines as sums per club, which is all the snapshot reads from them.
+A batch reads the history only to look up its own game ids. Team strength, which covers the whole history,
+comes from sums per team and is applied last, because a single new line can change every rank and so every
+adjusted value. Nothing is dropped for lateness: a game loaded weeks after later games, or a box score
+that arrives before its game, takes its place among the recent team-games if it belongs there.
 
 The streaming checkpoint, the stores and the published snapshots live under one work folder, which on a
 cluster must be shared by every executor, such as a folder inside `spark.checkpoint.dir`.
@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from matchup_features.functions.measures import total_innings
-from matchup_features.operators import cleaning
+from matchup_features.operators import cleaning, form
 from matchup_features.plans import baseball, football
 from matchup_features.sources import snapshots
 from matchup_features.sources.tables import BATTER_STATS, GAMES, NFL_GAMES, PITCHER_STATS
@@ -49,6 +49,13 @@ PITCHING_SUMS = T.StructType([
 ])
 
 
+GAME_IDS = T.StructType([T.StructField("game_id", T.LongType())])
+SCORING_SUMS = T.StructType([
+    T.StructField("team", T.StringType()),
+    *[T.StructField(c, T.LongType()) for c in ("games", "points_scored", "points_allowed")],
+])
+
+
 @dataclass(frozen=True)
 class StreamSource:
     """A folder of Parquet files fed over time; `glob` picks the table's files inside it."""
@@ -70,6 +77,10 @@ class WorkFolder:
     def store(self, table: str) -> str:
         return f"{self.root}/store/{table}"
 
+    @property
+    def recent(self) -> str:
+        return f"{self.root}/recent"
+
     @property
     def snapshot(self) -> str:
         return f"{self.root}/snapshot"
@@ -105,39 +116,59 @@ def _union_fields(*schemas: T.StructType) -> list[T.StructField]:
     return list(fields.values())
 
 
-# --- Baseball -------------------------------------------------------------------------------------
+def _spread(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-def baseball_snapshot_from_store(spark: SparkSession, work: WorkFolder) -> DataFrame:
-    """The baseball snapshot over everything the store holds."""
-    games = snapshots.read_appended(spark, work.store("games"), GAMES)
-    batting = snapshots.read_appended(spark, work.store("batting"), BATTING_SUMS)
-    pitching = snapshots.read_appended(spark, work.store("pitching"), PITCHING_SUMS)
-    cleaning.ensure_unique(games, "game_id", "games")
-    return baseball.features_from_clean(games, batting, pitching)
+
+def _replace_recent(recent: DataFrame, work: WorkFolder) -> DataFrame:
+    """Store the recent team-games, which are few, and return them as stored."""
+    snapshots.write_snapshot(recent.coalesce(1), work.recent)
+    return snapshots.read_snapshot(recent.sparkSession, work.recent)
+
+
+def _earlier_recent(spark: SparkSession, work: WorkFolder) -> DataFrame | None:
+    try:
+        return snapshots.read_snapshot(spark, work.recent)
+    except snapshots.SnapshotNotFound:
+        return None
 
 
 # Compact the input stores after every this many micro-batches.
 COMPACT_EVERY = 100
 
 
-def _resum_batting(df: DataFrame) -> DataFrame:
+def _sum_batting(df: DataFrame) -> DataFrame:
     return df.groupBy("game_id", "team").agg(*[F.sum(c).alias(c) for c in cleaning.BATTING_COUNTS])
 
 
-def _resum_pitching(df: DataFrame) -> DataFrame:
+def _sum_pitching(df: DataFrame) -> DataFrame:
     return df.groupBy("team").agg(F.sum("earned_runs").alias("earned_runs"),
                                   total_innings("innings_pitched").alias("innings_pitched"))
 
 
+def _sum_scoring(df: DataFrame) -> DataFrame:
+    return df.groupBy("team").agg(*[F.sum(c).alias(c) for c in ("games", "points_scored", "points_allowed")])
+
+
 def _compact_stores(spark: SparkSession, work: WorkFolder, schemas: dict[str, T.StructType],
                     batch_id: int, every: int) -> None:
-    """Compact each store; partial sums are summed again so each (game, club) or club keeps one row."""
-    reducers = {"batting": _resum_batting, "pitching": _resum_pitching}
+    """Compact each store; partial sums are summed again so each (game, club) or team keeps one row."""
+    reducers = {"batting": _sum_batting, "pitching": _sum_pitching, "scoring": _sum_scoring}
     if every and batch_id > 0 and batch_id % every == 0:
         for table, schema in schemas.items():
             snapshots.compact(spark, work.store(table), schema, reducers.get(table))
 
 
+# --- Baseball -------------------------------------------------------------------------------------
+
+def _touched_team_games(spark: SparkSession, work: WorkFolder, ids: DataFrame) -> DataFrame:
+    """Sums of the team-games of the given games over everything the store holds."""
+    games = snapshots.read_appended(spark, work.store("games"), GAMES).join(ids, "game_id", "left_semi")
+    batting = snapshots.read_appended(spark, work.store("batting"), BATTING_SUMS).join(ids, "game_id", "left_semi")
+    cleaning.ensure_unique(games, "game_id", "games")
+    return form.team_game_sums(batting, cleaning.resolve_mlb_games(games))
+
+
 def baseball_batch(work: WorkFolder, compact_every: int = COMPACT_EVERY):
     """The `foreachBatch` function of the baseball stream."""
 
@@ -147,21 +178,23 @@ def baseball_batch(work: WorkFolder, compact_every: int = COMPACT_EVERY):
         try:
             part = {name: rows.filter(F.col(SOURCE) == name)
                     for name in ("games", "batter_stats", "pitcher_stats")}
-            snapshots.append_batch(part["games"].select(*GAMES.fieldNames()), work.store("games"), batch_id)
+            games = part["games"].select(*GAMES.fieldNames())
             lines = cleaning.clean_batting_lines(part["batter_stats"].select(*BATTER_STATS.fieldNames()))
-            snapshots.append_batch(
-                lines.groupBy("game_id", "team").agg(*[F.sum(c).alias(c) for c in cleaning.BATTING_COUNTS]),
-                work.store("batting"), batch_id)
             pitching = cleaning.clean_pitching_lines(part["pitcher_stats"].select(*PITCHER_STATS.fieldNames()))
-            snapshots.append_batch(
-                pitching.groupBy("team").agg(F.sum("earned_runs").alias("earned_runs"),
-                                             total_innings("innings_pitched").alias("innings_pitched")),
-                work.store("pitching"), batch_id)
+            snapshots.append_batch(games, work.store("games"), batch_id)
+            snapshots.append_batch(_sum_batting(lines), work.store("batting"), batch_id)
+            snapshots.append_batch(_sum_pitching(pitching), work.store("pitching"), batch_id)
+            _compact_stores(spark, work, {"games": GAMES, "batting": BATTING_SUMS, "pitching": PITCHING_SUMS},
+                            batch_id, compact_every)
+            ids = games.select("game_id").union(lines.select("game_id")).distinct()
+            recent, earlier = _touched_team_games(spark, work, ids), _earlier_recent(spark, work)
+            if earlier is not None:
+                recent = recent.unionByName(earlier.join(ids, "game_id", "left_anti"))
+            recent = _replace_recent(baseball.recent_team_games(recent, _spread(spark)), work)
         finally:
             rows.unpersist()
-        _compact_stores(spark, work, {"games": GAMES, "batting": BATTING_SUMS, "pitching": PITCHING_SUMS},
-                        batch_id, compact_every)
-        snapshots.write_snapshot(baseball_snapshot_from_store(spark, work), work.snapshot)
+        totals = snapshots.read_appended(spark, work.store("pitching"), PITCHING_SUMS)
+        snapshots.write_snapshot(baseball.features_from_recent(recent, totals), work.snapshot)
 
     return handle
 
@@ -184,18 +217,33 @@ def start_baseball_stream(spark: SparkSession, games: StreamSource, batter_stats
 
 # --- Football -------------------------------------------------------------------------------------
 
-def football_snapshot_from_store(spark: SparkSession, work: WorkFolder) -> DataFrame:
-    """The football snapshot over everything the store holds."""
-    return football.nfl_features(snapshots.read_appended(spark, work.store("nfl_games"), NFL_GAMES))
-
-
 def football_batch(work: WorkFolder, compact_every: int = COMPACT_EVERY):
     """The `foreachBatch` function of the football stream."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        snapshots.append_batch(batch.select(*NFL_GAMES.fieldNames()), work.store("nfl_games"), batch_id)
-        _compact_stores(batch.sparkSession, work, {"nfl_games": NFL_GAMES}, batch_id, compact_every)
-        snapshots.write_snapshot(football_snapshot_from_store(batch.sparkSession, work), work.snapshot)
+        spark = batch.sparkSession
+        rows = batch.select(*NFL_GAMES.fieldNames()).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            cleaning.ensure_valid_times(cleaning.completed_games(rows))
+            sides = football.team_games(rows)
+            scored = sides.filter(F.col("team").isNotNull()).withColumn("games", F.lit(1))
+            snapshots.append_batch(rows.select("game_id"), work.store("nfl_games"), batch_id)
+            snapshots.append_batch(_sum_scoring(scored), work.store("scoring"), batch_id)
+            _compact_stores(spark, work, {"nfl_games": GAME_IDS, "scoring": SCORING_SUMS}, batch_id, compact_every)
+            known = snapshots.read_appended(spark, work.store("nfl_games"), GAME_IDS)
+            cleaning.ensure_unique(known.join(rows.select("game_id").distinct(), "game_id", "left_semi"),
+                                   "game_id", "nfl_games")
+            recent, earlier = sides.withColumn("batch", F.lit(batch_id)), _earlier_recent(spark, work)
+            if earlier is not None:
+                # A replayed batch takes the place of its own rows.
+                recent = recent.unionByName(earlier.filter(F.col("batch") != batch_id))
+            recent = _replace_recent(football.recent_team_games(recent, _spread(spark)), work).drop("batch")
+        finally:
+            rows.unpersist()
+        sums = snapshots.read_appended(spark, work.store("scoring"), SCORING_SUMS)
+        means = _sum_scoring(sums).select("team", *[
+            (F.col(c) / F.col("games")).alias(f"mean_{c}") for c in ("points_scored", "points_allowed")])
+        snapshots.write_snapshot(football.features_from_recent(recent, means), work.snapshot)
 
     return handle
 
