@@ -1,27 +1,32 @@
 """Score text with a class-based bigram model (Brown clustering).
 
 The most frequent words are sorted into classes by exchange clustering: each word in turn moves to the class in
-which the corpus becomes most likely, until no word moves. All rarer words form one class of their own. A
-word's probability is
+which the corpus becomes most likely, until no word moves. Every other word then joins the class that makes the
+corpus most likely, given how often each class stands before and after it. A word's probability is
 
     (1 - SMOOTHING) * P(class | class of the word before) * P(word | class) + SMOOTHING * P(word)
 
-Word and class-pair counts cover the whole training corpus. The vocabulary stays distributed: each block of
-texts receives the counts of the words it contains (see `blocks`). Only the pair counts of the clustered words,
-a table of fixed size, reach the Spark driver.
+Words that the training corpus lacks have no class: they count by P(word), and the class after them is drawn
+regardless of what stands before.
+
+Word and class-pair counts cover the whole training corpus. The vocabulary stays distributed: texts are stored in
+blocks, each with a list of its own words, and what is known about those words comes back per block. Only the pair
+counts of the clustered words and of the classes, tables of fixed size, reach the Spark driver.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchup_features.llm.blocks import WordHashes, group_starts, in_blocks
+from matchup_features.llm.blocks import BLOCKS_PER_PARTITION, WordHashes, packed, partitions
 from matchup_features.sources.workspace import scratch_folder, stored
 
 CLASSES = 20
@@ -29,8 +34,12 @@ CLUSTERED_WORDS = 800
 PASSES = 10
 SMOOTHING = 0.1
 ADDED = 0.1
+# A block is closed once it holds so many tokens; texts are split into words so many at a time.
+BLOCK_TOKENS = 1 << 20
+TEXTS = 200
 # Closes every text; no word contains white space, so none is equal to it.
 END = xxhash.xxh64_intdigest(b"\n")
+BLOCK = "block bigint, doc_id array<bigint>, sizes binary, learned binary, tokens binary, words binary"
 
 
 def _tokens(contents: list[bytes], hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
@@ -41,6 +50,10 @@ def _tokens(contents: list[bytes], hashes: WordHashes) -> tuple[np.ndarray, np.n
             np.array([len(x) + 1 for x in lists], np.int64))
 
 
+def _term(x: np.ndarray) -> np.ndarray:
+    return np.where(x > 0, x * np.log(np.maximum(x, 1e-300)), 0.0)
+
+
 def exchange_clustering(pairs: np.ndarray, classes: int = CLASSES, passes: int = PASSES) -> np.ndarray:
     """Class of each word from the counts of word pairs (row: first word, column: second).
 
@@ -54,9 +67,6 @@ def exchange_clustering(pairs: np.ndarray, classes: int = CLASSES, passes: int =
     counts = member.T @ pairs @ member
     after, before = pairs @ member, pairs.T @ member
 
-    def term(x: np.ndarray) -> np.ndarray:
-        return np.where(x > 0, x * np.log(np.maximum(x, 1e-300)), 0.0)
-
     for _ in range(passes):
         moved = False
         for w in range(words):
@@ -71,11 +81,11 @@ def exchange_clustering(pairs: np.ndarray, classes: int = CLASSES, passes: int =
             rows, columns = counts.sum(axis=1) + left, counts.sum(axis=0) + right
             # Gain of adding w to each class: its row, its column, the cell where they meet, and both totals.
             corner = counts.diagonal()
-            gain = (term(counts + right).sum(axis=1) - term(counts).sum(axis=1)
-                    + term(counts + left[:, None]).sum(axis=0) - term(counts).sum(axis=0)
-                    - term(corner + right) - term(corner + left) + term(corner)
-                    + term(corner + right + left + own)
-                    - term(rows + right.sum() + own) + term(rows) - term(columns + left.sum() + own) + term(columns))
+            gain = (_term(counts + right).sum(axis=1) - _term(counts).sum(axis=1)
+                    + _term(counts + left[:, None]).sum(axis=0) - _term(counts).sum(axis=0)
+                    - _term(corner + right) - _term(corner + left) + _term(corner)
+                    + _term(corner + right + left + own)
+                    - _term(rows + right.sum() + own) + _term(rows) - _term(columns + left.sum() + own) + _term(columns))
             new = int(gain.argmax()) if gain.max() > gain[old] + 1e-9 else old
             counts[new] += right
             counts[:, new] += left
@@ -91,31 +101,156 @@ def exchange_clustering(pairs: np.ndarray, classes: int = CLASSES, passes: int =
     return place
 
 
-def _pair_counts(texts: DataFrame, clustered: np.ndarray) -> np.ndarray:
-    """How often each clustered word follows each other; the last row and column stand for all other words."""
-    size = len(clustered) + 1
-    order = np.argsort(clustered)
-    ordered = clustered[order]
+def join_classes(pairs: np.ndarray, word: np.ndarray, context: np.ndarray, n: np.ndarray, words: int) -> np.ndarray:
+    """The class in which each of `words` further words makes the corpus most likely.
+
+    `pairs` counts class pairs; its last row and column stand for all words without a class. `word`, `context` and
+    `n` tell how often a class stands before a word (context: the class) or after it (context: the class plus the
+    length of `pairs`).
+    """
+    classes = len(pairs) - 1
+    cells = np.concatenate([pairs[:, :classes], pairs[:classes].T])
+    gain = np.zeros((words, classes))
+    for kind, counts in enumerate(cells.T):
+        gain[:, kind] = np.bincount(word, _term(counts[context] + n) - _term(counts)[context], words)
+    for side, totals in ((context <= classes, pairs.sum(axis=0)), (context > classes, pairs.sum(axis=1))):
+        added = np.bincount(word[side], n[side], words)[:, None]
+        gain -= _term(totals[:classes] + added) - _term(totals[:classes])
+    return gain.argmax(axis=1)
+
+
+def _squeezed(numbers: np.ndarray) -> bytes:
+    """32-bit or 64-bit integers, compressed with bytes of equal rank side by side."""
+    return pa.compress(packed(numbers.view(np.uint8).reshape(len(numbers), -1).T), codec="zstd", asbytes=True)
+
+
+def _restored(data: bytes, count: int, kind: type = np.int32) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    flat = pa.decompress(data, decompressed_size=size * count, codec="zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(flat, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
+def _block(number: int, parts: list[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """One row: the texts' ids, sizes and tokens, as places in the list of the block's words (frequent ones first)."""
+    ids = pa.concat_arrays([p[0] for p in parts])
+    learned, sizes, tokens = (np.concatenate([p[i] for p in parts]) for i in (1, 2, 3))
+    words, place, n = np.unique(tokens, return_inverse=True, return_counts=True)
+    order = np.argsort(-n, kind="stable")
+    rank = np.empty(len(words), np.int32)
+    rank[order] = np.arange(len(words))
+    return pa.RecordBatch.from_arrays(
+        [pa.array([number]), pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
+         *(pa.array([x], pa.binary()) for x in (packed(sizes), packed(learned), _squeezed(rank[place]), packed(words[order])))],
+        names=["block", "doc_id", "sizes", "learned", "tokens", "words"])
+
+
+def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    hashes, parts, held, number = WordHashes(), [], 0, TaskContext.get().partitionId() << 32
+    for part in (b.slice(at, TEXTS) for b in batches for at in range(0, b.num_rows, TEXTS)):
+        tokens, sizes = _tokens(part.column(1).to_pylist(), hashes)
+        parts.append((part.column(0), part.column(2).to_numpy(zero_copy_only=False).astype(bool), sizes, tokens))
+        held += len(tokens)
+        if held >= BLOCK_TOKENS:
+            yield _block(number, parts)
+            parts, held, number = [], 0, number + 1
+    if parts:
+        yield _block(number, parts)
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for at in range(batch.num_rows):
+            yield batch.slice(at, 1).to_pylist()[0]
+
 
+def _learned_tokens(row: dict) -> np.ndarray:
+    sizes = np.frombuffer(row["sizes"], np.int64)
+    return _restored(row["tokens"], int(sizes.sum()))[np.repeat(np.frombuffer(row["learned"], bool), sizes)]
+
+
+def _pair_counts(blocks: DataFrame, kinds: Callable[[dict], np.ndarray], size: int, end: int) -> np.ndarray:
+    """How often each kind of word follows each other. `kinds` gives the kind of each word of a block."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, total = WordHashes(), np.zeros(size * size, np.int64)
-        for batch in batches:
-            tokens, _ = _tokens(batch.column(0).to_pylist(), hashes)
-            at = np.minimum(np.searchsorted(ordered, tokens), len(ordered) - 1)
-            word = np.where(ordered[at] == tokens, order[at], size - 1)
+        total = np.zeros(size * size, np.int64)
+        for row in _rows(batches):
+            kind = kinds(row)[_learned_tokens(row)].astype(np.int64)
             # The end of the text before stands before a text's first word.
-            total += np.bincount(np.r_[order[np.searchsorted(ordered, END)], word[:-1]] * size + word,
-                                 minlength=size * size) if len(word) else 0
+            total += np.bincount(np.r_[end, kind[:-1]] * size + kind, minlength=size * size) if len(kind) else 0
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], names=["pair", "n"])
 
-    rows = (texts.where("learned").select("content").mapInArrow(count, "pair bigint, n bigint")
+    rows = (blocks.drop("doc_id").mapInArrow(count, "pair bigint, n bigint")
             .groupBy("pair").agg(F.sum("n").alias("n")).toPandas())
     pairs = np.zeros(size * size)
     pairs[rows["pair"].to_numpy(np.int64)] = rows["n"].to_numpy(np.float64)
     return pairs.reshape(size, size)
 
 
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row in _rows(batches):
+        words = np.frombuffer(row["words"], np.int64)
+        n = np.bincount(_learned_tokens(row), minlength=len(words))
+        yield pa.RecordBatch.from_arrays([pa.array(words[n > 0]), pa.array(n[n > 0])], names=["word", "n"])
+
+
+def _with_classes(blocks: DataFrame, clustered: np.ndarray, place: np.ndarray, pairs: np.ndarray) -> DataFrame:
+    """`blocks` with the corpus-wide count (`totals`) and the class (`classes`) of each of their `n_words` words.
+
+    `clustered` (ascending) are the words whose class `place` is known, and `pairs` the class-pair counts, with a
+    last row and column for all other words. Words that were not learned get the number of classes as their class.
+    """
+    classes = len(pairs) - 1
+    contexts = 2 * len(pairs)
+    code = np.min_scalar_type(contexts)
+    end = place[np.searchsorted(clustered, np.uint64(END))]
+
+    def known(words: np.ndarray) -> np.ndarray:
+        at = np.minimum(np.searchsorted(clustered, words), len(clustered) - 1)
+        return np.where(clustered[at] == words, place[at], classes)
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            words, tokens = np.frombuffer(row["words"], np.uint64), _learned_tokens(row).astype(np.int64)
+            kind = known(words)[tokens]
+            other = np.flatnonzero(kind == classes)  # never a text's end, so a token follows
+            near = np.r_[np.r_[end, kind[:-1]][other], len(pairs) + kind[other + 1]].astype(code)
+            near = near[np.argsort(np.tile(tokens[other], 2), kind="stable")]
+            offsets = np.r_[0, 2 * code.itemsize * np.cumsum(np.bincount(tokens[other], minlength=len(words)))]
+            listed = pa.Array.from_buffers(pa.binary(), len(words), [
+                None, pa.py_buffer(packed(offsets.astype(np.int32))), pa.py_buffer(packed(near))])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(words), row["block"])), pa.array(np.arange(len(words), dtype=np.int32)),
+                 pa.array(words.view(np.int64)), pa.array(np.bincount(tokens, minlength=len(words))), listed],
+                names=["block", "at", "word", "n", "near"])
+
+    def sort(rows: pa.Table) -> pa.Table:
+        words, place_of = np.unique(rows["word"].to_numpy().view(np.uint64), return_inverse=True)
+        total = np.bincount(place_of, rows["n"].to_numpy()).astype(np.int64)
+        near = np.frombuffer(b"".join(rows["near"].to_pylist()), code)
+        owner = np.repeat(place_of, pc.binary_length(rows["near"]).to_numpy() // code.itemsize)
+        cells, n = np.unique(owner * contexts + near, return_counts=True)
+        joined = join_classes(pairs, cells // contexts, cells % contexts, n, len(words))
+        kind = known(words)
+        kind = np.where(total == 0, classes, np.where(kind == classes, joined, kind))
+        return pa.table({"block": rows["block"], "at": rows["at"], "total": pa.array(total[place_of]),
+                         "class": pa.array(kind[place_of].astype(np.int32))})
+
+    def attach(block: pa.Table, facts: pa.Table) -> pa.Table:
+        order = np.argsort(facts["at"].to_numpy())
+        block = block.append_column("n_words", pa.array([len(order)]))
+        for name, column in (("totals", "total"), ("classes", "class")):
+            block = block.append_column(name, pa.array([_squeezed(facts[column].to_numpy()[order])], pa.binary()))
+        return block
+
+    buckets = partitions(blocks) * BLOCKS_PER_PARTITION
+    facts = (blocks.drop("doc_id")
+             .mapInArrow(neighbours, "block bigint, at int, word bigint, n bigint, near binary")
+             .groupBy(F.pmod("word", F.lit(buckets)).alias("bucket"))
+             .applyInArrow(sort, "block bigint, at int, total bigint, class int"))
+    return (blocks.drop("words").groupBy("block").cogroup(facts.groupBy("block"))
+            .applyInArrow(attach, BLOCK.replace(", words binary", ", n_words bigint, totals binary, classes binary")))
+
+
 def score_texts(docs: DataFrame, learned_from: Column, id_column: str = "doc_id", text_column: str = "text",
                 classes: int = CLASSES, clustered_words: int = CLUSTERED_WORDS) -> DataFrame:
     """One row per input row: doc_id, n_tokens, n_known, train_tokens, base_score, score.
@@ -126,56 +261,57 @@ def score_texts(docs: DataFrame, learned_from: Column, id_column: str = "doc_id"
     every token is unknown.
     """
     spark = docs.sparkSession
-    texts = in_blocks(docs, id_column, text_column, F.coalesce(learned_from, F.lit(False)).alias("learned"))
-
-    def count(block: pa.Table) -> pa.Table:
-        tokens, sizes = _tokens(block.column("content").to_pylist(), WordHashes())
-        learned = np.repeat(block.column("learned").to_numpy().astype(np.int64), sizes)
-        order = np.argsort(tokens, kind="stable")
-        starts = group_starts(tokens[order])
-        return pa.table({"block": pa.array(np.full(len(starts), block.column("block")[0].as_py(), np.int32)),
-                         "word": pa.array(tokens[order][starts].view(np.int64)),
-                         "n": pa.array(np.add.reduceat(learned[order], starts))})
-
-    seen = stored(texts.groupBy("block").applyInArrow(count, "block int, word bigint, n bigint"),
-                  scratch_folder(spark, "word-counts"))
-    words = seen.groupBy("word").agg(F.sum("n").alias("total")).where("total > 0")
+    texts = docs.select(F.col(id_column).cast("bigint").alias("doc_id"),
+                        F.coalesce(F.col(text_column), F.lit("")).cast("binary").alias("content"),
+                        F.coalesce(learned_from, F.lit(False)).alias("learned"))
+    blocks = stored(texts.mapInArrow(_in_blocks, BLOCK), scratch_folder(spark, "word-blocks"))
+    words = stored(blocks.drop("doc_id").mapInArrow(_word_counts, "word bigint, n bigint")
+                   .groupBy("word").agg(F.sum("n").alias("total")), scratch_folder(spark, "word-counts"))
     train_tokens, distinct = (x or 0 for x in words.agg(F.sum("total"), F.count("*")).first())
     end = int(np.array([END], np.uint64).view(np.int64)[0])
     top = [end] + [r.word for r in words.where(F.col("word") != end).orderBy(F.desc("total"), "word")
                    .limit(clustered_words).collect()]
-    clustered = np.array(top, np.int64).view(np.uint64)
-    pairs = _pair_counts(texts, clustered)
-    place = np.r_[exchange_clustering(pairs[:-1, :-1], classes), 0]
-    place[-1] = place[:-1].max() + 1
-    member = np.eye(place[-1] + 1)[place]
-    moves = member.T @ pairs @ member + 0.5
-    moves /= moves.sum(axis=1, keepdims=True)
-    sizes = member.T @ pairs.sum(axis=0)
-    rare = max(0, distinct - len(top)) + 1
-    order = np.argsort(clustered)
-    ordered, class_of = clustered[order], place[order]
-
-    def score(block: pa.Table, known: pa.Table) -> pa.Table:
-        tokens, counts = _tokens(block.column("content").to_pylist(), WordHashes())
-        listed = known.column("word").to_numpy().view(np.uint64)
-        by_word = np.argsort(listed)
-        n = known.column("total").to_numpy()[by_word][np.searchsorted(listed[by_word], tokens)].astype(np.float64)
-        single = (n + ADDED) / (train_tokens + ADDED * (distinct + 1))
-        at = np.minimum(np.searchsorted(ordered, tokens), len(ordered) - 1)
-        kind = np.where(ordered[at] == tokens, class_of[at], place[-1])
-        within = np.where(kind == place[-1], (n + ADDED) / (sizes[-1] + ADDED * rare), n / np.maximum(sizes[kind], 1))
-        before = np.r_[place[0], kind[:-1]]
-        both = (1 - SMOOTHING) * moves[before, kind] * within + SMOOTHING * single
-        starts = np.cumsum(counts) - counts
-        return pa.table({
-            "doc_id": block.column("doc_id"), "n_tokens": pa.array(counts),
-            "n_known": pa.array(np.add.reduceat((n > 0).astype(np.int64), starts)),
-            "base_score": pa.array(np.add.reduceat(np.log10(single), starts)),
-            "score": pa.array(np.add.reduceat(np.log10(both), starts))})
-
-    counts = (seen.select("block", "word").join(words.withColumnRenamed("word", "of"), F.col("word") == F.col("of"), "left")
-              .select("block", "word", F.coalesce("total", F.lit(0)).alias("total")))
-    return (texts.groupBy("block").cogroup(counts.groupBy("block"))
-            .applyInArrow(score, "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double")
+    order = np.argsort(np.array(top, np.int64).view(np.uint64))
+    clustered = np.array(top, np.int64).view(np.uint64)[order]
+
+    def slots(row: dict) -> np.ndarray:
+        found = np.frombuffer(row["words"], np.uint64)
+        at = np.minimum(np.searchsorted(clustered, found), len(clustered) - 1)
+        return np.where(clustered[at] == found, order[at], len(top))
+
+    pairs = _pair_counts(blocks, slots, len(top) + 1, 0)
+    place = exchange_clustering(pairs[:-1, :-1], classes)
+    classes = int(place.max()) + 1
+    member = np.eye(classes + 1)[np.r_[place, classes]]
+    sorted_blocks = stored(_with_classes(blocks, clustered, place[order], member.T @ pairs @ member),
+                           scratch_folder(spark, "word-classes"))
+    first = int(place[0])
+    moves = _pair_counts(sorted_blocks, lambda row: _restored(row["classes"], row["n_words"]),
+                         classes + 1, first)[:-1, :-1]
+    sizes = np.r_[np.maximum(moves.sum(axis=0), 1), 1]
+    # The last row serves words after an unknown one.
+    moves = np.concatenate([moves, moves.sum(axis=0, keepdims=True)]) + 0.5
+    moves = np.c_[moves / moves.sum(axis=1, keepdims=True), np.zeros(classes + 1)]
+    unknown = ADDED / (train_tokens + ADDED * (distinct + 1))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            counts = np.frombuffer(row["sizes"], np.int64)
+            tokens = _restored(row["tokens"], int(counts.sum()))
+            total, kind = _restored(row["totals"], row["n_words"], np.int64), _restored(row["classes"], row["n_words"])
+            single = (total + ADDED) / (train_tokens + ADDED * (distinct + 1))
+            within = (1 - SMOOTHING) * (1 - unknown) * total / sizes[kind]
+            rest = np.where(total > 0, SMOOTHING, 1) * single
+            after = kind[tokens]
+            both = moves[np.r_[first, after[:-1]], after] * within[tokens] + rest[tokens]
+            starts = np.cumsum(counts) - counts
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(row["doc_id"], pa.int64()), pa.array(counts),
+                 pa.array(np.add.reduceat((total > 0).astype(np.int64)[tokens], starts)),
+                 pa.array(np.add.reduceat(np.log10(single)[tokens], starts)),
+                 pa.array(np.add.reduceat(np.log10(both), starts))],
+                names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+    return (sorted_blocks
+            .mapInArrow(score, "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double")
             .withColumn("train_tokens", F.lit(train_tokens).cast("bigint")))

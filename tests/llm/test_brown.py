@@ -46,6 +46,30 @@ def test_classes_predict_held_out_text_better_than_single_words(spark):
     assert found[0] > 0.8 * found[1]
 
 
+def test_words_outside_the_clustering_join_the_classes_of_their_neighbours(spark):
+    docs = spark.createDataFrame(sentences(600), SCHEMA)
+    found = brown.score_texts(docs, F.col("doc_id") % 5 != 0, classes=6, clustered_words=30).where("doc_id % 5 = 0").agg(
+        F.sum("score"), F.sum("base_score")).first()
+    assert found[0] > 0.85 * found[1]
+
+
+def test_a_further_word_joins_the_class_that_gains_most():
+    rng = np.random.default_rng(2)
+    pairs = rng.poisson(30, (5, 5)).astype(float)
+    before, after = np.array([9, 0, 2, 0, 1.0]), np.array([0, 7, 0, 4, 1.0])
+    gains = []
+    for kind in range(4):
+        moved = pairs.copy()
+        moved[:, kind] += before
+        moved[kind] += after
+        moved[:, 4] -= before
+        moved[4] -= after
+        gains.append(likelihood(np.maximum(moved, 0), np.arange(5)))
+    near = np.r_[before, after]
+    at = np.flatnonzero(near)
+    assert brown.join_classes(pairs, np.zeros(len(at), int), at, near[at], 1).tolist() == [np.argmax(gains)]
+
+
 def test_single_word_scores_match_a_direct_computation(spark):
     rows = sentences(80, 3) + [(100, None, None), (101, "", None), (102, "NEW Word é É", None), (None, "adj1", None),
                                (103, "adj1 " * 30000, None), (0, "adj2", None)]
