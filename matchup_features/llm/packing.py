@@ -4,7 +4,8 @@ Documents are tokenized, closed with an end id and cut into pieces only where th
 length. Pieces are dealt evenly to groups. Each group is packed by best fit, longest piece first, and then
 improved by local search: the emptiest sequence moves its pieces into others, or exchanges one or two of them
 for one piece of another sequence, whenever that makes the fuller sequence fuller. Every such step raises the
-sum of squared fills, so the search ends, and sequences that lose their last piece disappear.
+sum of squared fills, so the search ends, and sequences that lose their last piece disappear. Every sequence with
+room left has its turn, again and again until a whole pass empties none.
 """
 
 from __future__ import annotations
@@ -29,8 +30,6 @@ SEQUENCE_TOKENS = 2048
 END_ID = 0
 PIECES_PER_GROUP = 20_000
 REMEMBERED_WORDS = 400_000
-# The search ends after so many sequences in a row that could not be emptied.
-GIVE_UP = 50
 
 
 def tokenizer_file(folder: str | None = None) -> str:
@@ -196,11 +195,12 @@ def pack(lengths: Sequence[int], capacity: int) -> list[list[int]]:
     packed = best_fit(lengths, capacity)
     # No packing needs fewer: neither for the total nor for the pieces that cannot share a sequence.
     fewest = max(-(-sum(lengths) // capacity), sum(2 * size > capacity for size in lengths))
-    count, failed = len(packed), 0
-    if count > fewest:
-        others = _Underfull(lengths, packed, capacity)
+    count, before = len(packed), len(packed) + 1
+    others = _Underfull(lengths, packed, capacity) if count > fewest else None
+    while fewest < count < before:
+        before = count
         for at in sorted(others.room, key=others.room.__getitem__, reverse=True):
-            if count == fewest or failed == GIVE_UP:
+            if count == fewest:
                 break
             if at not in others.room:  # filled up by an earlier exchange
                 continue
@@ -208,7 +208,6 @@ def pack(lengths: Sequence[int], capacity: int) -> list[list[int]]:
             while packed[at] and others.step(packed[at]):
                 pass
             count -= not packed[at]
-            failed = failed + 1 if packed[at] else 0
             others.add(at)  # what could not be given away leaves room for the next one's pieces
     return [p for p in packed if p]
 

@@ -57,5 +57,15 @@ def test_local_search_saves_sequences_that_best_fit_leaves():
     assert saved > 0
 
 
+def test_every_sequence_with_room_has_its_turn():
+    # Here more than 50 sequences in a row cannot be emptied before one that can.
+    rng = random.Random(0)
+    lengths = [rng.randint(15, 60) for _ in range(2000)]
+    packed = packing.pack(lengths, 100)
+    assert sorted(i for p in packed for i in p) == list(range(2000))
+    assert max(sum(lengths[i] for i in p) for p in packed) <= 100
+    assert len(packed) <= 749
+
+
 def test_an_empty_table(spark):
     assert packing.pack_documents(spark.createDataFrame([], SCHEMA)).count() == 0
