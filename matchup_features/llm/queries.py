@@ -11,6 +11,7 @@ from matchup_features.llm import (
     language,
     mixing,
     packing,
+    personal,
     secrets,
     simhash,
     substrings,
@@ -75,3 +76,12 @@ def text_likelihoods(spark: SparkSession, tables: str) -> DataFrame:
     docs, held_out = read_documents(spark, tables), fold("doc_id", 10) == 0
     return brown.score_texts(docs, ~held_out).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the plain kinds, and the places of all."""
+    found = personal.find_personal_data(read_documents(spark, tables))
+    counts = [secrets.count_of(F.col("spans"), kind).alias(f"n_{kind}") for kind in personal.BASE]
+    plain = F.filter("spans", lambda s: s["kind"].isin(personal.BASE))
+    return found.select("doc_id", *counts, F.sha2(secrets.written(plain).cast("binary"), 256).alias("base_sha256"),
+                        secrets.written(F.col("spans")).alias("spans"))
