@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchup_features.llm import (
     brown,
+    divergence,
     exact_dedup,
     language,
     mixing,
@@ -19,6 +22,9 @@ from matchup_features.llm import (
 )
 from matchup_features.llm.tables import fold, read_documents, read_labels
 
+# What `source_vocabularies` returns, for DuckDB over the same tables.
+SOURCE_VOCABULARIES_SQL = files("matchup_features.llm").joinpath("sql/source_vocabularies.sql").read_text()
+
 
 def mixed_sources(spark: SparkSession, tables: str) -> DataFrame:
     """How many words of each document a mix of all sources by weights 5, 2, 1 takes, repeats counted."""
@@ -85,3 +91,8 @@ def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
     plain = F.filter("spans", lambda s: s["kind"].isin(personal.BASE))
     return found.select("doc_id", *counts, F.sha2(secrets.written(plain).cast("binary"), 256).alias("base_sha256"),
                         secrets.written(F.col("spans")).alias("spans"))
+
+
+def source_vocabularies(spark: SparkSession, tables: str) -> DataFrame:
+    """How the vocabulary of each source differs from the other sources of its language, and by which terms."""
+    return divergence.audit_sources(read_documents(spark, tables))
