@@ -28,9 +28,8 @@ from matchup_features.sources.workspace import scratch_folder, stored
 
 LEAST_DOCUMENTS = 3
 TERMS_LISTED = 200
-# Runs of letters: A-Z, a-z and everything outside ASCII.
-TERM = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
-LOWER = {c: c + 32 for c in range(65, 91)}
+# Runs of letters in UTF-8: A-Z, a-z and everything outside ASCII.
+TERM = re.compile(rb"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
 # SCALE = 1000 ** 3: a share is found by dividing in three steps of 1000, so that no product overflows.
 STEPS, STEP = 3, 1000
 # Counted terms that a task holds before it passes them on, and counts that one comparison task reads.
@@ -41,23 +40,23 @@ ORDERED_BY = 16
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """lang, source, term, n (occurrences), docs (documents): sums over the texts that a task reads."""
-    held: dict[tuple[str, str], tuple[Counter, Counter]] = {}
+    held: dict[tuple[str, str], dict[bytes, int]] = {}
+    document = 1 << 32  # both counts of a term are one number: documents above, occurrences below
 
     def passed_on() -> Iterator[pa.RecordBatch]:
-        for (lang, source), (n, docs) in held.items():
+        for (lang, source), counts in held.items():
+            both = np.fromiter(counts.values(), np.int64, len(counts))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(n), pa.string()), pa.array([source] * len(n), pa.string()), pa.array(n, pa.string()),
-                 pa.array(n.values(), pa.int64()), pa.array([docs[t] for t in n], pa.int64())],
-                names=["lang", "source", "term", "n", "docs"])
+                [pa.repeat(lang, len(both)), pa.repeat(source, len(both)), pa.array(counts, pa.binary()).cast(pa.string()),
+                 pa.array(both % document), pa.array(both // document)], names=["lang", "source", "term", "n", "docs"])
         held.clear()
 
     for batch in batches:
         for lang, source, text in zip(*(c.to_pylist() for c in batch.columns)):
-            n, docs = held.setdefault((lang, source), (Counter(), Counter()))
-            found = Counter(TERM.findall(text.translate(LOWER)))
-            n.update(found)
-            docs.update(found.keys())
-        if sum(len(n) for n, _ in held.values()) >= HELD:
+            counts = held.setdefault((lang, source), {})
+            for term, n in Counter(TERM.findall(text.lower())).items():
+                counts[term] = counts.get(term, 0) + document + n
+        if sum(map(len, held.values())) >= HELD:
             yield from passed_on()
     yield from passed_on()
 
@@ -68,8 +67,9 @@ def term_counts(docs: DataFrame, text_column: str = "text", lang_column: str = "
 
     A term needs `least_documents` documents of its language. NULL texts, languages and sources are empty strings.
     """
-    rows = docs.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in (lang_column, source_column, text_column)])
-    return (rows.mapInArrow(_counted, "lang string, source string, term string, n bigint, docs bigint")
+    lang, source, text = (F.coalesce(F.col(c), F.lit("")) for c in (lang_column, source_column, text_column))
+    texts = docs.select(lang.alias("lang"), source.alias("source"), text.cast("binary").alias("text"))
+    return (texts.mapInArrow(_counted, "lang string, source string, term string, n bigint, docs bigint")
             .groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
             .groupBy("lang", "term").agg(F.sum("docs").alias("docs"),
                                         F.sort_array(F.collect_list(F.struct("source", "n"))).alias("counts"))
