@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchup_features.functions.names import mlb_team, mlb_team_or_unknown, nfl_team
-from matchup_features.functions.time import parse_event_time
+from matchup_features.functions.time import is_malformed, parse_event_time
 
 BATTING_COUNTS = ["at_bats", "hits", "home_runs", "walks", "strikeouts"]
 
@@ -98,9 +98,7 @@ def ensure_unique(df: DataFrame, key: str = "game_id", what: str = "table") -> N
 
 
 def ensure_valid_times(nfl_games: DataFrame, column: str = "commence_time") -> None:
-    """Fail when a time text is neither NULL, empty nor parseable. Runs one filtered scan."""
-    text = F.col(column)
-    bad = (nfl_games.filter(text.isNotNull() & (text != F.lit("")) & F.try_to_timestamp(text).isNull())
-           .select("game_id", column).limit(1).collect())
+    """Fail when a time text is one that `parse_event_time` fails on. Runs one filtered scan."""
+    bad = nfl_games.filter(is_malformed(column)).select("game_id", column).limit(1).collect()
     if bad:
         raise MalformedTimeError(f"game {bad[0]['game_id']}: malformed event time {bad[0][column]!r}")

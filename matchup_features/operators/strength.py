@@ -100,8 +100,8 @@ def adjust_points(team_games: DataFrame, ranks: DataFrame, midpoint: float = NFL
     """Attach the opponent's ranks and scale each side's points by the opponent's strength.
 
     Points scored are scaled by the opponent's defensive rank and points allowed by its offensive rank.
-    A NULL or unranked opponent leaves the ranks and adjusted points NULL. The rank table has one row per
-    team; Spark's adaptive execution broadcasts it once its measured size is small.
+    A NULL or unranked opponent leaves the ranks and adjusted points NULL. Give `ranks` as a stored table: Spark then
+    knows its size before the join, and a small one is broadcast instead of shuffling all team-games.
     """
     joined = attach_opponent_ranks(team_games, ranks, by)
     return (joined

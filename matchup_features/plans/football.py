@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from matchup_features.functions.time import parse_event_time
 from matchup_features.operators import cleaning, form, matchups, snapshot, strength
+from matchup_features.sources.workspace import scratch_folder, stored
 
 ROLLING_GAMES = 4
 
@@ -25,15 +26,26 @@ _SIDE_COLUMNS = ["game_id", "commence_time", "opponent", "points_scored", "point
 
 @dataclass(frozen=True)
 class FootballStages:
-    """The intermediate tables of the football pipeline. The rolling form is built on first use."""
+    """The intermediate tables of the football pipeline. Those that need stored tables are built on first use."""
 
     games: DataFrame
     team_games: DataFrame
     means: DataFrame
     ranks: DataFrame
-    adjusted: DataFrame
     n: int
     rows_per_chunk: int
+    checkpoint: bool
+
+    @cached_property
+    def stored_ranks(self) -> DataFrame:
+        """`ranks` as a stored table of known size: if small, it is broadcast and team-games are not shuffled to meet it."""
+        return stored(self.ranks, scratch_folder(self.ranks.sparkSession, "football-ranks"))
+
+    @cached_property
+    def adjusted(self) -> DataFrame:
+        adjusted = (strength.adjust_points(self.team_games, self.stored_ranks)
+                    .withColumn("is_home_game", matchups.is_home("team", "game_home_team")))
+        return adjusted.checkpoint() if self.checkpoint else adjusted
 
     @cached_property
     def form(self) -> DataFrame:
@@ -53,12 +65,7 @@ def stages(nfl_games: DataFrame, n: int = ROLLING_GAMES, rows_per_chunk: int = f
     resolved = cleaning.resolve_nfl_games(cleaning.completed_games(nfl_games))
     sides = matchups.team_game_scores(resolved)
     means = strength.scoring_means(sides)
-    ranks = strength.combine_ranks(means)
-    adjusted = (strength.adjust_points(sides, ranks)
-                .withColumn("is_home_game", matchups.is_home("team", "game_home_team")))
-    if checkpoint:
-        adjusted = adjusted.checkpoint()
-    return FootballStages(resolved, sides, means, ranks, adjusted, n, rows_per_chunk)
+    return FootballStages(resolved, sides, means, strength.combine_ranks(means), n, rows_per_chunk, checkpoint)
 
 
 # Columns that are NULL in the same rows: never; when the opponent has no rank; when no earlier game counts.

@@ -415,7 +415,7 @@ def attach_game(spark: SparkSession, tables: str) -> DataFrame:
 def attach_opponent_ranks(spark: SparkSession, tables: str) -> DataFrame:
     """Each football team-game with its opponent's offensive and defensive ranks."""
     st = football.stages(_nfl(spark, tables))
-    return strength.attach_opponent_ranks(st.team_games, st.ranks).select(
+    return strength.attach_opponent_ranks(st.team_games, st.stored_ranks).select(
         "game_id", "team", "opponent", "offensive_rank", "defensive_rank")
 
 

@@ -38,13 +38,20 @@ class SnapshotNotFound(FileNotFoundError):
     """The destination holds no committed snapshot."""
 
 
-def _commits(spark: SparkSession, destination: str) -> DataFrame | None:
+def _log(spark: SparkSession, destination: str, name: str) -> DataFrame | None:
+    """The records of one log, or None when there is none yet. A log that can't be read fails the job."""
     try:
-        return spark.read.schema(COMMIT_SCHEMA).json(f"{destination}/_commits/*")
-    except AnalysisException:
+        return spark.read.schema(COMMIT_SCHEMA).json(f"{destination}/{name}/*")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
+def _commits(spark: SparkSession, destination: str) -> DataFrame | None:
+    return _log(spark, destination, "_commits")
+
+
 def latest_commit(spark: SparkSession, destination: str) -> dict | None:
     """The commit record of the newest snapshot, or None when nothing was committed yet."""
     commits = _commits(spark, destination)
@@ -77,21 +84,23 @@ def _data_path(destination: str, data: str) -> str:
     return data if "/" in data else f"{destination}/{data}"
 
 
-def _compactions(spark: SparkSession, destination: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(COMMIT_SCHEMA).json(f"{destination}/_compactions/*")
-    except AnalysisException:
-        return None
-
-
 def _latest_compaction(spark: SparkSession, destination: str) -> dict | None:
-    found = _compactions(spark, destination)
+    found = _log(spark, destination, "_compactions")
     if found is None:
         return None
     row = found.orderBy(F.col("version").desc()).limit(1).collect()
     return row[0].asDict() if row else None
 
 
+def has_batch(spark: SparkSession, destination: str, batch_id: int) -> bool:
+    """Whether an append-only table holds batch `batch_id`."""
+    compacted = _latest_compaction(spark, destination)
+    if compacted is not None and batch_id <= compacted["version"]:
+        return True
+    commits = _commits(spark, destination)
+    return commits is not None and commits.filter(F.col("version") == batch_id).limit(1).count() > 0
+
+
 def append_batch(df: DataFrame, destination: str, batch_id: int) -> bool:
     """Append `df` to an append-only table as batch `batch_id`, at most once.
 
@@ -102,11 +111,7 @@ def append_batch(df: DataFrame, destination: str, batch_id: int) -> bool:
     """
     spark = df.sparkSession
     marker = f"{destination}/_commits/{batch_id:020d}-{uuid.uuid4().hex}"
-    compacted = _latest_compaction(spark, destination)
-    if compacted is not None and batch_id <= compacted["version"]:
-        return False
-    commits = _commits(spark, destination)
-    if commits is not None and commits.filter(F.col("version") == batch_id).limit(1).count() > 0:
+    if has_batch(spark, destination, batch_id):
         return False
     data = f"data-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(f"{destination}/{data}")

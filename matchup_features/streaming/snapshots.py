@@ -3,8 +3,9 @@
 Each league runs one streaming query over its source tables, read as file streams in arrival order.
 Every micro-batch is handled by `foreachBatch`:
 
-1. the batch's rows are appended to the league's input store, each table committed under the batch id,
-   so a batch replayed after a restart is recognised and never counted twice;
+1. a batch that repeats a game id is rejected before anything is stored, so that corrected rows can take its place;
+   the others are appended to the league's input store, each table committed under the batch id, so a batch replayed
+   after a restart is recognised and never counted twice;
 2. every `COMPACT_EVERY` batches the stores are compacted into one folder each, so reading them never
    has to open thousands of small batch folders;
 3. the batch's team-games join the recent ones, of which a few per team and venue are kept;
@@ -133,6 +134,15 @@ def _earlier_recent(spark: SparkSession, work: WorkFolder) -> DataFrame | None:
         return None
 
 
+def _reject_repeats(games: DataFrame, work: WorkFolder, table: str, schema: T.StructType, batch_id: int) -> None:
+    """Fail if the batch repeats a game id, its own or a stored one. A batch that is stored already has passed."""
+    spark = games.sparkSession
+    if not snapshots.has_batch(spark, work.store(table), batch_id):
+        ids = games.select("game_id")
+        known = snapshots.read_appended(spark, work.store(table), schema).select("game_id")
+        cleaning.ensure_unique(ids.union(known.join(ids.distinct(), "game_id", "left_semi")), "game_id", table)
+
+
 # Compact the input stores after every this many micro-batches.
 COMPACT_EVERY = 100
 
@@ -165,7 +175,6 @@ def _touched_team_games(spark: SparkSession, work: WorkFolder, ids: DataFrame) -
     """Sums of the team-games of the given games over everything the store holds."""
     games = snapshots.read_appended(spark, work.store("games"), GAMES).join(ids, "game_id", "left_semi")
     batting = snapshots.read_appended(spark, work.store("batting"), BATTING_SUMS).join(ids, "game_id", "left_semi")
-    cleaning.ensure_unique(games, "game_id", "games")
     return form.team_game_sums(batting, cleaning.resolve_mlb_games(games))
 
 
@@ -181,6 +190,7 @@ def baseball_batch(work: WorkFolder, compact_every: int = COMPACT_EVERY):
             games = part["games"].select(*GAMES.fieldNames())
             lines = cleaning.clean_batting_lines(part["batter_stats"].select(*BATTER_STATS.fieldNames()))
             pitching = cleaning.clean_pitching_lines(part["pitcher_stats"].select(*PITCHER_STATS.fieldNames()))
+            _reject_repeats(games, work, "games", GAMES, batch_id)
             snapshots.append_batch(games, work.store("games"), batch_id)
             snapshots.append_batch(_sum_batting(lines), work.store("batting"), batch_id)
             snapshots.append_batch(_sum_pitching(pitching), work.store("pitching"), batch_id)
@@ -227,12 +237,10 @@ def football_batch(work: WorkFolder, compact_every: int = COMPACT_EVERY):
             cleaning.ensure_valid_times(cleaning.completed_games(rows))
             sides = football.team_games(rows)
             scored = sides.filter(F.col("team").isNotNull()).withColumn("games", F.lit(1))
+            _reject_repeats(rows, work, "nfl_games", GAME_IDS, batch_id)
             snapshots.append_batch(rows.select("game_id"), work.store("nfl_games"), batch_id)
             snapshots.append_batch(_sum_scoring(scored), work.store("scoring"), batch_id)
             _compact_stores(spark, work, {"nfl_games": GAME_IDS, "scoring": SCORING_SUMS}, batch_id, compact_every)
-            known = snapshots.read_appended(spark, work.store("nfl_games"), GAME_IDS)
-            cleaning.ensure_unique(known.join(rows.select("game_id").distinct(), "game_id", "left_semi"),
-                                   "game_id", "nfl_games")
             recent, earlier = sides.withColumn("batch", F.lit(batch_id)), _earlier_recent(spark, work)
             if earlier is not None:
                 # A replayed batch takes the place of its own rows.

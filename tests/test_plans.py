@@ -39,7 +39,7 @@ def test_only_team_level_tables_use_a_single_partition(spark, data_root):
     tables = os.path.join(data_root, "sf0.001")
     mlb = baseball.stages(*(read_table(spark, tables, t) for t in ("games", "batter_stats", "pitcher_stats")))
     nfl = football.stages(read_table(spark, tables, "nfl_games"))
-    for df, rankings in ((mlb.totals, 1), (nfl.adjusted, 2)):
+    for df, rankings in ((mlb.totals, 1), (nfl.ranks, 2)):
         lines = _plan(df).splitlines()
         singles = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
         assert 1 <= len(singles) <= rankings
@@ -49,6 +49,12 @@ def test_only_team_level_tables_use_a_single_partition(spark, data_root):
             assert "HashAggregate" in below or "Window" in below, lines[i:i + 4]
 
 
+def test_team_games_are_not_shuffled_to_meet_the_ranks(spark, data_root):
+    for name in ("attach_opponent_ranks", "adjust_points"):
+        plan = _plan(getattr(queries, name)(spark, os.path.join(data_root, "sf0.001")))
+        assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan, name
+
+
 def test_snapshot_pipeline_skips_unused_columns(spark, data_root):
     from matchup_features.plans import baseball
     from matchup_features.sources.tables import read_table

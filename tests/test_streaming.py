@@ -173,3 +173,31 @@ def test_stream_fails_on_a_repeated_game_id(spark, tmp_path):
         q.awaitTermination()
     # The snapshot published before the repeat arrived is still the latest one.
     assert snapshots.read_snapshot(spark, work.snapshot).count() > 0
+
+
+def test_corrected_rows_take_the_place_of_a_rejected_batch(spark, tmp_path):
+    import pytest
+
+    from matchup_features.operators.cleaning import DuplicateKeyError
+    work = live.WorkFolder(str(tmp_path / "nfl"))
+    handle = live.football_batch(work)
+    handle(nfl_table(spark, NFL[:2]), 0)
+    with pytest.raises(DuplicateKeyError):
+        handle(nfl_table(spark, [NFL[0], NFL[3]]), 1)
+    handle(nfl_table(spark, NFL[2:]), 1)
+    assert _sorted(snapshots.read_snapshot(spark, work.snapshot)) == _sorted(football.nfl_features(nfl_table(spark)))
+
+    work = live.WorkFolder(str(tmp_path / "mlb"))
+    handle = live.baseball_batch(work)
+
+    def batch(games=(), batting=(), pitching=()):
+        parts = dict(zip(("games", "batter_stats", "pitcher_stats"), mlb_tables(spark, games, batting, pitching)))
+        fields = live._union_fields(*[t.schema for t in parts.values()])
+        tagged = [live._tagged(t, name, fields) for name, t in parts.items()]
+        return tagged[0].unionByName(tagged[1]).unionByName(tagged[2])
+
+    handle(batch(MLB_GAMES[:3], MLB_BATTING[:5], MLB_PITCHING), 0)
+    with pytest.raises(DuplicateKeyError):
+        handle(batch([MLB_GAMES[1], MLB_GAMES[4]], MLB_BATTING[5:]), 1)
+    handle(batch(MLB_GAMES[3:], MLB_BATTING[5:]), 1)
+    assert _sorted(snapshots.read_snapshot(spark, work.snapshot)) == _sorted(baseball.mlb_features(*mlb_tables(spark)))
