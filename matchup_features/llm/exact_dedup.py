@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchup_features.sources.workspace import scratch_folder, stored
+
 SALTS = 32
 
 
@@ -43,11 +45,13 @@ def mark_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                     salts: int = SALTS) -> DataFrame:
     """One row per input row: doc_id, keep_id, group_size, kept, text_sha256.
 
-    A row repeated with the same id and text is marked `kept` each time; `drop_duplicates` keeps one of them.
+    A row repeated with the same id and text is marked `kept` each time; `drop_duplicates` keeps one of them. The
+    groups are stored before documents look up theirs: Spark then splits the join where one text has very many copies.
     """
+    groups = stored(duplicate_groups(docs, id_column, text_column, salts), scratch_folder(docs.sparkSession, "text-groups"))
     members = _hashed(docs, F.col(text_column), F.col(id_column).alias("doc_id")).select(
         "doc_id", F.col("digest").alias("text_sha256"))
-    return (members.join(duplicate_groups(docs, id_column, text_column, salts), "text_sha256")
+    return (members.join(groups, "text_sha256")
             .select("doc_id", "keep_id", "group_size",
                     F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"))
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchup_features.llm.vocabulary import WordRows
@@ -79,16 +79,17 @@ def train(docs: DataFrame, learned_from: Column, id_column: str = "doc_id", text
           language_column: str = "lang", docs_per_language: int = DOCS_PER_LANGUAGE) -> LanguageModel:
     """Learn from rows where `learned_from` holds and the language is known.
 
-    At most `docs_per_language` documents of each language are used, chosen by a hash of their id. The
-    limit is applied in every scan task first, so a frequent language is never gathered in one task.
+    About `docs_per_language` documents of each language are used, those whose id has a small hash. How small
+    follows from the number of documents, so the choice is made where a document is read and only its words leave.
     """
-    rows = docs.where(learned_from & F.col(language_column).isNotNull() & F.col(text_column).isNotNull()).select(
+    rows = docs.where(learned_from & F.col(language_column).isNotNull()).select(
         F.col(language_column).alias("language"), F.col(text_column).alias("text"),
-        F.xxhash64(id_column).alias("draw"))
-    order = Window.partitionBy("language").orderBy("draw")
+        (F.pmod(F.xxhash64(id_column), F.lit(1 << 30)) / (1 << 30)).alias("place"))
+    chosen = F.lit(False)
+    for language, n in rows.groupBy("language").count().collect():
+        chosen = chosen | ((F.col("language") == language) & (F.col("place") < docs_per_language / n))
     words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
-    counts = (rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= docs_per_language)
-              .select("language", words.alias("word")).groupBy("language", "word").count())
+    counts = rows.where(chosen).select("language", words.alias("word")).groupBy("language", "word").count()
     return LanguageModel.from_counts([tuple(r) for r in counts.collect()])
 
 

@@ -3,9 +3,9 @@
 Documents are tokenized, closed with an end id and cut into pieces only where they exceed the sequence
 length. Pieces are dealt evenly to groups. Each group is packed by best fit, longest piece first, and then
 improved by local search: the emptiest sequence moves its pieces into others, or exchanges one or two of them
-for one piece of another sequence, whenever that makes the fuller sequence fuller. Every such step raises the
-sum of squared fills, so the search ends, and sequences that lose their last piece disappear. Every sequence with
-room left has its turn, again and again until a whole pass empties none.
+for one piece of another sequence, so that others become as full as possible. Sequences that lose their last piece
+disappear. The steps of one sequence are undone unless together they raise the sum of squared fills. Every sequence
+with room left has its turn, again and again until a whole pass empties none.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import regex
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -74,30 +75,41 @@ class WordTokenizer(dict):
 
 
 def token_pieces(docs: DataFrame, tokenizer: str | None = None, id_column: str = "doc_id",
-                 text_column: str = "text", capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """One row per piece: doc_id, piece, start, length, ids_crc32. A NULL text is empty: its end id alone."""
+                 text_column: str = "text", capacity: int = SEQUENCE_TOKENS, keep_ids: bool = False) -> DataFrame:
+    """One row per piece: doc_id, piece, start, length, ids_crc32. A NULL text is empty: its end id alone.
+
+    With `keep_ids`, also `row`, a number for each input row, and `ids`, the piece's token ids.
+    """
     with open(tokenizer or tokenizer_file(), encoding="utf-8") as source:
         definition = docs.sparkSession.sparkContext.broadcast(source.read())
     end = np.array([END_ID], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokenizer(definition.value)
+        words, first = WordTokenizer(definition.value), TaskContext.get().partitionId() << 32
         for batch in batches:
-            rows, pieces = [], []
+            rows, pieces, parts = [], [], []
             for row, text in enumerate(batch.column(1).to_pylist()):
                 ids = words.ids(text or "") + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
                     rows.append(row)
                     pieces.append((piece, at // 4, len(part) // 4, zlib.crc32(part)))
+                    if keep_ids:
+                        parts.append(part)
             columns = np.array(pieces, dtype=np.int64).reshape(-1, 4).T
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(columns[0].astype(np.int32)),
-                 *[pa.array(c) for c in columns[1:]]], names=["doc_id", "piece", "start", "length", "ids_crc32"])
+            found = {"doc_id": batch.column(0).take(pa.array(rows, pa.int64())), "piece": pa.array(columns[0].astype(np.int32)),
+                     **{name: pa.array(c) for name, c in zip(("start", "length", "ids_crc32"), columns[1:])}}
+            if keep_ids:
+                ends = np.r_[0, np.cumsum(columns[2])].astype(np.int32)
+                found["row"] = pa.array(first + np.array(rows, np.int64))
+                found["ids"] = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(parts), np.int32))
+            first += batch.num_rows
+            yield pa.RecordBatch.from_pydict(found)
 
     rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     kind = rows.schema[0].dataType.simpleString()
-    return rows.mapInArrow(cut, f"doc_id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint")
+    return rows.mapInArrow(cut, f"doc_id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint"
+                                + ", row bigint, ids array<int>" * keep_ids)
 
 
 def best_fit(lengths: Sequence[int], capacity: int) -> list[list[int]]:
@@ -130,6 +142,7 @@ class _Underfull:
         self.room: dict[int, int] = {}
         self.with_room: dict[int, set[int]] = defaultdict(set)
         self.holding: dict[tuple[int, int], set[int]] = defaultdict(set)
+        self.before: dict[int, list[int]] = {}  # what sequences held before the steps being taken
         self.sizes: dict[int, int] = defaultdict(int)  # by room: bit s is set if a piece of size s is held
         for at in range(len(packed)):
             self.add(at)
@@ -178,6 +191,7 @@ class _Underfull:
             return False
         _, given, room, wanted = best
         at = min(self.holding[room, wanted] if wanted else self.with_room[room])
+        self.before.setdefault(at, list(self.packed[at]))
         self.take(at)
         for i in given:
             donor.remove(i)
@@ -189,6 +203,23 @@ class _Underfull:
         self.add(at)
         return True
 
+    def give_away(self, at: int) -> bool:
+        """Take steps until sequence `at` is empty or none is left; undo them unless squared fill rose altogether."""
+        self.before = {at: list(self.packed[at])}
+        self.take(at)
+        while self.packed[at] and self.step(self.packed[at]):
+            pass
+        squared = lambda pieces: sum(self.lengths[i] for i in pieces) ** 2
+        if sum(squared(self.packed[i]) - squared(pieces) for i, pieces in self.before.items()) <= 0:
+            for i, pieces in self.before.items():
+                if i in self.room:
+                    self.take(i)
+                self.packed[i] = pieces
+                if i != at:
+                    self.add(i)
+        self.add(at)  # what could not be given away leaves room for the next one's pieces
+        return not self.packed[at]
+
 
 def pack(lengths: Sequence[int], capacity: int) -> list[list[int]]:
     """Pieces per sequence after best fit and local search."""
@@ -204,23 +235,20 @@ def pack(lengths: Sequence[int], capacity: int) -> list[list[int]]:
                 break
             if at not in others.room:  # filled up by an earlier exchange
                 continue
-            others.take(at)
-            while packed[at] and others.step(packed[at]):
-                pass
-            count -= not packed[at]
-            others.add(at)  # what could not be given away leaves room for the next one's pieces
+            count -= others.give_away(at)
     return [p for p in packed if p]
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, id_column: str = "doc_id",
                    text_column: str = "text", capacity: int = SEQUENCE_TOKENS,
-                   pieces_per_group: int = PIECES_PER_GROUP) -> DataFrame:
+                   pieces_per_group: int = PIECES_PER_GROUP, keep_ids: bool = False) -> DataFrame:
     """One row per piece: doc_id, piece, start, length, ids_crc32, sequence_id, offset.
 
     Rows of `docs` are packed one by one, also if ids repeat or are NULL. Every sequence holds at most
-    `capacity` tokens without gaps.
+    `capacity` tokens without gaps. With `keep_ids`, `ids` holds the tokens, so that the pieces of a sequence in order
+    of `offset` are its training text, and `row` tells repeated documents apart.
     """
-    pieces = stored(token_pieces(docs, tokenizer, id_column, text_column, capacity),
+    pieces = stored(token_pieces(docs, tokenizer, id_column, text_column, capacity, keep_ids),
                     scratch_folder(docs.sparkSession, "token-pieces"))
     groups = max(1, -(-pieces.count() // pieces_per_group))
 
@@ -235,7 +263,6 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, id_column: str
         first = int(group["pack"].iloc[0]) << 32
         return group.drop(columns="pack").assign(sequence_id=first + sequence, offset=offset)
 
-    kind = pieces.schema[0].dataType.simpleString()
-    return (pieces.withColumn("pack", F.monotonically_increasing_id() % groups).groupBy("pack")
-            .applyInPandas(place, f"doc_id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint, "
-                                  "sequence_id bigint, offset bigint"))
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema)
+    return (pieces.withColumn("pack", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups))).groupBy("pack")
+            .applyInPandas(place, f"{columns}, sequence_id bigint, offset bigint"))

@@ -57,8 +57,16 @@ def _parts(texts: DataFrame) -> DataFrame:
 
 
 def _linked(parts: DataFrame, scope: int) -> DataFrame:
-    """Drop weak parts without a complement within `scope` characters before or after."""
+    """Drop weak parts without a complement within `scope` characters before or after.
+
+    A weak part that overlaps a certain one is the same text again: it is dropped and completes no other.
+    """
     ordered = Window.partitionBy("digest").orderBy("start", "end", "kind")
+    certain = F.col("kind").isin(BASE)
+    covered = (F.coalesce(F.max(F.when(certain, F.col("end"))).over(ordered) > F.col("start"), F.lit(False))
+               | F.coalesce(F.min(F.when(certain, F.col("start"))).over(ordered.rowsBetween(0, Window.unboundedFollowing))
+                            < F.col("end"), F.lit(False)))
+    parts = parts.withColumn("covered", covered).where(certain | ~F.col("covered")).drop("covered")
     earlier, later = ordered.rowsBetween(Window.unboundedPreceding, -1), ordered.rowsBetween(1, Window.unboundedFollowing)
     near = F.lit(False)
     for weak, others in COMPLEMENTS.items():

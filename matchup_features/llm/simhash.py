@@ -199,4 +199,4 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
     """
     dropped = (near_duplicates(docs, id_column, text_column, shingle_words, max_distance)
                .where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("dropped")).distinct())
-    return docs.join(dropped, docs[id_column] == F.col("dropped"), "left_anti")
+    return docs.join(dropped, docs[id_column] == dropped["dropped"], "left_anti")

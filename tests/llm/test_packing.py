@@ -67,5 +67,33 @@ def test_every_sequence_with_room_has_its_turn():
     assert len(packed) <= 749
 
 
+def test_squared_fill_rises_with_every_change(monkeypatch):
+    give_away, rises = packing._Underfull.give_away, []
+
+    def watched(self, at):
+        total = lambda: sum(sum(self.lengths[i] for i in p) ** 2 for p in self.packed)
+        held, before = [list(p) for p in self.packed], total()
+        emptied = give_away(self, at)
+        rises.append(total() > before or held == self.packed)
+        return emptied
+
+    monkeypatch.setattr(packing._Underfull, "give_away", watched)
+    rng = random.Random(3)
+    for _ in range(30):
+        packing.pack([rng.randint(15, 60) for _ in range(40)], 100)
+    assert len(rises) > 50 and all(rises)
+
+
+def test_kept_ids_rebuild_each_row(spark):
+    rows = [(1, "the quick fox " * 900, None), (1, "the quick fox " * 900, None), (2, None, None), (3, "one", None)]
+    packed = packing.pack_documents(spark.createDataFrame(rows, SCHEMA).repartition(2), keep_ids=True).collect()
+    tokenizer, found = Tokenizer.from_file(packing.tokenizer_file()), defaultdict(list)
+    for r in sorted(packed, key=lambda r: r.start):
+        assert r.length == len(r.ids) and r.ids_crc32 == zlib.crc32(np.array(r.ids, "<u4").tobytes())
+        found[r.row].extend(r.ids)
+    expected = [[*tokenizer.encode(t or "", add_special_tokens=False).ids, 0] for _, t, _ in rows]
+    assert sorted(found.values()) == sorted(expected)
+
+
 def test_an_empty_table(spark):
     assert packing.pack_documents(spark.createDataFrame([], SCHEMA)).count() == 0

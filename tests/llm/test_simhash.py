@@ -92,3 +92,9 @@ def test_odd_tables(spark):
     odd = spark.createDataFrame([(None, "a"), (1, "a"), (1, "a"), (None, "b c")], schema)
     found = sorted((r.doc_id or 0, r.component_id or 0) for r in simhash.near_duplicates(odd).collect())
     assert found == [(0, 0), (0, 1), (1, 1), (1, 1)]
+
+
+def test_dropping_works_with_any_column_names(spark):
+    rows = [(i, "one two three four five six", "x", 1) for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, dropped string, component_id int")
+    assert [tuple(r) for r in simhash.drop_near_duplicates(docs).collect()] == rows[:1]
