@@ -1,4 +1,8 @@
-"""From raw documents to packed training sequences, one stored stage after another."""
+"""From raw documents to packed training sequences, one stored stage after another.
+
+NULL texts count as empty: deduplication leaves one of them at most, and mixing takes no document without words. An
+empty documents table gives an empty result.
+"""
 
 from __future__ import annotations
 
@@ -30,8 +34,8 @@ def mixed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Place all tokens in training sequences of at most 2,048 tokens."""
-    return packing.pack_documents(docs)
+    """Place all tokens in training sequences of at most 2,048 tokens; the result holds the token ids."""
+    return packing.pack_documents(docs, keep_ids=True)
 
 
 STAGES = [
