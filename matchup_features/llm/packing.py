@@ -263,6 +263,9 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, id_column: str
         first = int(group["pack"].iloc[0]) << 32
         return group.drop(columns="pack").assign(sequence_id=first + sequence, offset=offset)
 
-    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema)
-    return (pieces.withColumn("pack", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups))).groupBy("pack")
-            .applyInPandas(place, f"{columns}, sequence_id bigint, offset bigint"))
+    sized = pieces.drop("ids")
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in sized.schema)
+    placed = (sized.withColumn("pack", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups))).groupBy("pack")
+              .applyInPandas(place, f"{columns}, sequence_id bigint, offset bigint"))
+    # Token ids join the places in the end, so that packing a group never holds its tokens.
+    return placed.join(pieces.select("row", "piece", "ids"), ["row", "piece"]) if keep_ids else placed
