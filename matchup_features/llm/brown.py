@@ -1,8 +1,9 @@
 """Score text with a class-based bigram model (Brown clustering).
 
-The most frequent words are sorted into classes by exchange clustering: each word in turn moves to the class in
-which the corpus becomes most likely, until no word moves. Every other word then joins the class that makes the
-corpus most likely, given how often each class stands before and after it. A word's probability is
+Classes are found by exchange clustering: words move to the class in which the corpus becomes most likely. The most
+frequent words start it, one moving at a time. Passes over the whole vocabulary follow: in each, every learned word,
+frequent or rare, picks its best class given the classes of all others, until the corpus gets no likelier. A word's
+probability is
 
     (1 - SMOOTHING) * P(class | class of the word before) * P(word | class) + SMOOTHING * P(word)
 
@@ -10,17 +11,19 @@ Words that the training corpus lacks have no class: they count by P(word), and t
 regardless of what stands before.
 
 Word and class-pair counts cover the whole training corpus. The vocabulary stays distributed: texts are stored in
-blocks, each with a list of its own words, and what is known about those words comes back per block. Only the pair
-counts of the clustered words and of the classes, tables of fixed size, reach the Spark driver.
+blocks, each with a list of its own words. In a pass, every block reports which classes stand next to its words, words
+pick their class in buckets, and the choices return to the blocks. Blocks are stored by bucket of their number, so that
+their texts stay where they are. Only the pair counts of the words that start and of the classes, tables of fixed
+size, reach the Spark driver.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -30,8 +33,11 @@ from matchup_features.llm.blocks import BLOCKS_PER_PARTITION, WordHashes, packed
 from matchup_features.sources.workspace import scratch_folder, stored
 
 CLASSES = 20
-CLUSTERED_WORDS = 800
+# Words that start the clustering, and how often they may take turns.
+FIRST_WORDS = 800
 PASSES = 10
+# Passes over all words end once one raises the log likelihood by less than this much a token.
+LEAST_GAIN = 0.002
 SMOOTHING = 0.1
 ADDED = 0.1
 # A block is closed once it holds so many tokens; texts are split into words so many at a time.
@@ -101,27 +107,40 @@ def exchange_clustering(pairs: np.ndarray, classes: int = CLASSES, passes: int =
     return place
 
 
-def join_classes(pairs: np.ndarray, word: np.ndarray, context: np.ndarray, n: np.ndarray, words: int) -> np.ndarray:
-    """The class in which each of `words` further words makes the corpus most likely.
+def best_classes(pairs: np.ndarray, word: np.ndarray, context: np.ndarray, n: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """The class in which each word makes the corpus most likely while all other words stay where they are.
 
-    `pairs` counts class pairs; its last row and column stand for all words without a class. `word`, `context` and
-    `n` tell how often a class stands before a word (context: the class) or after it (context: the class plus the
-    length of `pairs`).
+    `pairs` counts class pairs; its last row and column stand for all words without a class. `own` is each word's
+    present class. `word`, `context` and `n` tell how often a class stands before a word (context: the class) or after
+    it (context: the class plus the length of `pairs`). Pairs between a word's old and new class change on both sides at once, which is left out here:
+    it hardly matters unless a word makes up most of a class.
     """
     classes = len(pairs) - 1
     cells = np.concatenate([pairs[:, :classes], pairs[:classes].T])
-    gain = np.zeros((words, classes))
+    gain = np.zeros((len(own), classes))
     for kind, counts in enumerate(cells.T):
-        gain[:, kind] = np.bincount(word, _term(counts[context] + n) - _term(counts)[context], words)
+        # The pairs of a word's present class hold its own, which are taken out before it is tried there.
+        others = np.maximum(counts[context] - np.where(own[word] == kind, n, 0), 0)
+        gain[:, kind] = np.bincount(word, _term(others + n) - _term(others), len(own))
+    present = own[:, None] == np.arange(classes)
     for side, totals in ((context <= classes, pairs.sum(axis=0)), (context > classes, pairs.sum(axis=1))):
-        added = np.bincount(word[side], n[side], words)[:, None]
-        gain -= _term(totals[:classes] + added) - _term(totals[:classes])
-    return gain.argmax(axis=1)
+        added = np.bincount(word[side], n[side], len(own))[:, None]
+        others = np.maximum(totals[:classes] - np.where(present, added, 0), 0)
+        gain -= _term(others + added) - _term(others)
+    best = gain.argmax(axis=1)
+    stay = np.minimum(own, classes - 1)
+    rows = np.arange(len(own))
+    return np.where((own < classes) & (gain[rows, best] <= gain[rows, stay] + 1e-9), own, best)
+
+
+def log_likelihood(pairs: np.ndarray) -> float:
+    """Of the corpus under the class model, less a part that no change of classes alters."""
+    return float(_term(pairs).sum() - _term(pairs.sum(axis=0)).sum() - _term(pairs.sum(axis=1)).sum())
 
 
 def _squeezed(numbers: np.ndarray) -> bytes:
     """32-bit or 64-bit integers, compressed with bytes of equal rank side by side."""
-    return pa.compress(packed(numbers.view(np.uint8).reshape(len(numbers), -1).T), codec="zstd", asbytes=True)
+    return pa.compress(packed(numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T), codec="zstd", asbytes=True)
 
 
 def _restored(data: bytes, count: int, kind: type = np.int32) -> np.ndarray:
@@ -193,66 +212,82 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(words[n > 0]), pa.array(n[n > 0])], names=["word", "n"])
 
 
-def _with_classes(blocks: DataFrame, clustered: np.ndarray, place: np.ndarray, pairs: np.ndarray) -> DataFrame:
-    """`blocks` with the corpus-wide count (`totals`) and the class (`classes`) of each of their `n_words` words.
+def _by_bucket(words: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that puts a block's words by bucket, and each word's bucket."""
+    bucket = (words % np.uint64(buckets)).astype(np.int64)
+    return np.argsort(bucket, kind="stable"), bucket
+
+
+def _fact(row: dict, name: str, kind: type, buckets: int) -> np.ndarray:
+    """What the buckets found about each word of a block, in the order of its words."""
+    order, _ = _by_bucket(np.frombuffer(row["words"], np.uint64), buckets)
+    found = np.empty(len(order), kind)
+    found[order] = np.concatenate([_restored(f[name], f["words"], kind) for f in row["facts"]])
+    return found
+
+
+def _choices(blocks: DataFrame, kinds: Callable[[dict], np.ndarray], pairs: np.ndarray, buckets: int) -> DataFrame:
+    """One row per block: the corpus-wide count and the newly chosen class of each of its words, by bucket.
 
-    `clustered` (ascending) are the words whose class `place` is known, and `pairs` the class-pair counts, with a
-    last row and column for all other words. Words that were not learned get the number of classes as their class.
+    `kinds` gives the present class of a block's words and `pairs` the class-pair counts, with a last row and column
+    for words without a class. Words that were not learned get the number of classes as their class.
     """
     classes = len(pairs) - 1
     contexts = 2 * len(pairs)
-    code = np.min_scalar_type(contexts)
-    end = place[np.searchsorted(clustered, np.uint64(END))]
-
-    def known(words: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(clustered, words), len(clustered) - 1)
-        return np.where(clustered[at] == words, place[at], classes)
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            words, tokens = np.frombuffer(row["words"], np.uint64), _learned_tokens(row).astype(np.int64)
-            kind = known(words)[tokens]
-            other = np.flatnonzero(kind == classes)  # never a text's end, so a token follows
-            near = np.r_[np.r_[end, kind[:-1]][other], len(pairs) + kind[other + 1]].astype(code)
-            near = near[np.argsort(np.tile(tokens[other], 2), kind="stable")]
-            offsets = np.r_[0, 2 * code.itemsize * np.cumsum(np.bincount(tokens[other], minlength=len(words)))]
-            listed = pa.Array.from_buffers(pa.binary(), len(words), [
-                None, pa.py_buffer(packed(offsets.astype(np.int32))), pa.py_buffer(packed(near))])
+            words, tokens, own = np.frombuffer(row["words"], np.uint64), _learned_tokens(row), kinds(row)
+            order, bucket = _by_bucket(words, buckets)
+            at = np.empty(len(words), np.int64)
+            at[order] = np.arange(len(words))
+            base, near = at[tokens] * contexts, own[tokens]
+            # Every text ends with the same token, so the block's last one serves as the one before its first.
+            cells, n = np.unique(np.r_[base + np.roll(near, 1), base + len(pairs) + np.roll(near, -1)], return_counts=True)
+            of_word, context = cells // contexts, (cells % contexts).astype(np.int32)
+            per_word = np.bincount(of_word, minlength=len(words)).astype(np.int32)
+            found, starts = np.unique(bucket[order], return_index=True)
+            ends = np.r_[starts[1:], len(words)]
+            edges = np.searchsorted(of_word, np.r_[starts, len(words)])
+            parts = [(packed(words[order[a:b]]), _squeezed(own[order[a:b]].astype(np.int32)), _squeezed(per_word[a:b]),
+                      _squeezed(context[c:d]), _squeezed(n[c:d].astype(np.int32)))
+                     for a, b, c, d in zip(starts, ends, edges[:-1], edges[1:])]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(words), row["block"])), pa.array(np.arange(len(words), dtype=np.int32)),
-                 pa.array(words.view(np.int64)), pa.array(np.bincount(tokens, minlength=len(words))), listed],
-                names=["block", "at", "word", "n", "near"])
-
-    def sort(rows: pa.Table) -> pa.Table:
-        words, place_of = np.unique(rows["word"].to_numpy().view(np.uint64), return_inverse=True)
-        total = np.bincount(place_of, rows["n"].to_numpy()).astype(np.int64)
-        near = np.frombuffer(b"".join(rows["near"].to_pylist()), code)
-        owner = np.repeat(place_of, pc.binary_length(rows["near"]).to_numpy() // code.itemsize)
-        cells, n = np.unique(owner * contexts + near, return_counts=True)
-        joined = join_classes(pairs, cells // contexts, cells % contexts, n, len(words))
-        kind = known(words)
-        kind = np.where(total == 0, classes, np.where(kind == classes, joined, kind))
-        return pa.table({"block": rows["block"], "at": rows["at"], "total": pa.array(total[place_of]),
-                         "class": pa.array(kind[place_of].astype(np.int32))})
-
-    def attach(block: pa.Table, facts: pa.Table) -> pa.Table:
-        order = np.argsort(facts["at"].to_numpy())
-        block = block.append_column("n_words", pa.array([len(order)]))
-        for name, column in (("totals", "total"), ("classes", "class")):
-            block = block.append_column(name, pa.array([_squeezed(facts[column].to_numpy()[order])], pa.binary()))
-        return block
-
-    buckets = partitions(blocks) * BLOCKS_PER_PARTITION
-    facts = (blocks.drop("doc_id")
-             .mapInArrow(neighbours, "block bigint, at int, word bigint, n bigint, near binary")
-             .groupBy(F.pmod("word", F.lit(buckets)).alias("bucket"))
-             .applyInArrow(sort, "block bigint, at int, total bigint, class int"))
-    return (blocks.drop("words").groupBy("block").cogroup(facts.groupBy("block"))
-            .applyInArrow(attach, BLOCK.replace(", words binary", ", n_words bigint, totals binary, classes binary")))
+                [pa.array(found), pa.array(np.full(len(found), row["block"])), pa.array(np.diff(edges)),
+                 *(pa.array(column, pa.binary()) for column in zip(*parts))],
+                names=["bucket", "block", "cells", "words", "own", "per_word", "context", "n"])
+
+    def choose(rows: pa.Table) -> pa.Table:
+        lists = [np.frombuffer(w, np.uint64) for w in rows["words"].to_pylist()]
+        lengths, cells = [len(w) for w in lists], rows["cells"].to_pylist()
+
+        def joined(name: str, sizes: list[int]) -> np.ndarray:
+            return np.concatenate([_restored(x, size) for x, size in zip(rows[name].to_pylist(), sizes)])
+
+        words, place = np.unique(np.concatenate(lists), return_inverse=True)
+        own = np.empty(len(words), np.int64)
+        own[place] = joined("own", lengths)
+        at, which = np.unique(np.repeat(place, joined("per_word", lengths)) * contexts + joined("context", cells),
+                              return_inverse=True)
+        n = np.bincount(which, joined("n", cells), len(at))
+        before = at % contexts <= classes
+        total = np.bincount(at[before] // contexts, n[before], len(words)).astype(np.int64)
+        kind = np.where(words == END, own, best_classes(pairs, at // contexts, at % contexts, n, own))
+        kind = np.where(total == 0, classes, kind).astype(np.int32)
+        places = np.split(place, np.cumsum(lengths)[:-1])
+        return pa.table({"block": rows["block"], "bucket": rows["bucket"], "words": pa.array(lengths, pa.int32()),
+                         "totals": pa.array([_squeezed(total[p]) for p in places], pa.binary()),
+                         "classes": pa.array([_squeezed(kind[p]) for p in places], pa.binary())})
+
+    found = (blocks.mapInArrow(neighbours, "bucket bigint, block bigint, cells bigint, words binary, own binary, "
+                                           "per_word binary, context binary, n binary")
+             .groupBy("bucket").applyInArrow(choose, "block bigint, bucket bigint, words int, totals binary, classes binary")
+             .groupBy("block").agg(F.sort_array(F.collect_list(F.struct("bucket", "words", "totals", "classes"))).alias("facts")))
+    return stored(found, scratch_folder(blocks.sparkSession, "word-classes"))
 
 
 def score_texts(docs: DataFrame, learned_from: Column, id_column: str = "doc_id", text_column: str = "text",
-                classes: int = CLASSES, clustered_words: int = CLUSTERED_WORDS) -> DataFrame:
+                classes: int = CLASSES, first_words: int = FIRST_WORDS) -> DataFrame:
     """One row per input row: doc_id, n_tokens, n_known, train_tokens, base_score, score.
 
     Tokens are the words of a text and its end. The model learns from rows where `learned_from` holds. `score`
@@ -264,13 +299,25 @@ def score_texts(docs: DataFrame, learned_from: Column, id_column: str = "doc_id"
     texts = docs.select(F.col(id_column).cast("bigint").alias("doc_id"),
                         F.coalesce(F.col(text_column), F.lit("")).cast("binary").alias("content"),
                         F.coalesce(learned_from, F.lit(False)).alias("learned"))
-    blocks = stored(texts.mapInArrow(_in_blocks, BLOCK), scratch_folder(spark, "word-blocks"))
+    table = f"word_blocks_{uuid.uuid4().hex}"
+    folder = scratch_folder(spark, "word-blocks")
+    (texts.mapInArrow(_in_blocks, BLOCK).write.bucketBy(partitions(docs), "block").option("path", folder)
+     .format("parquet").saveAsTable(table))
+    try:
+        return _scored(spark.table(table), spark.read.schema(BLOCK).parquet(folder), classes, first_words)
+    finally:
+        spark.sql(f"DROP TABLE {table}")  # the catalogue's entry; its files stay for the result
+
+
+def _scored(blocks: DataFrame, files: DataFrame, classes: int, first_words: int) -> DataFrame:
+    """Find classes over `blocks`, stored by bucket, and score the same blocks read as plain `files`."""
+    spark = blocks.sparkSession
     words = stored(blocks.drop("doc_id").mapInArrow(_word_counts, "word bigint, n bigint")
                    .groupBy("word").agg(F.sum("n").alias("total")), scratch_folder(spark, "word-counts"))
     train_tokens, distinct = (x or 0 for x in words.agg(F.sum("total"), F.count("*")).first())
     end = int(np.array([END], np.uint64).view(np.int64)[0])
     top = [end] + [r.word for r in words.where(F.col("word") != end).orderBy(F.desc("total"), "word")
-                   .limit(clustered_words).collect()]
+                   .limit(first_words).collect()]
     order = np.argsort(np.array(top, np.int64).view(np.uint64))
     clustered = np.array(top, np.int64).view(np.uint64)[order]
 
@@ -281,13 +328,28 @@ def score_texts(docs: DataFrame, learned_from: Column, id_column: str = "doc_id"
 
     pairs = _pair_counts(blocks, slots, len(top) + 1, 0)
     place = exchange_clustering(pairs[:-1, :-1], classes)
-    classes = int(place.max()) + 1
+    classes, first = int(place.max()) + 1, int(place[0])
     member = np.eye(classes + 1)[np.r_[place, classes]]
-    sorted_blocks = stored(_with_classes(blocks, clustered, place[order], member.T @ pairs @ member),
-                           scratch_folder(spark, "word-classes"))
-    first = int(place[0])
-    moves = _pair_counts(sorted_blocks, lambda row: _restored(row["classes"], row["n_words"]),
-                         classes + 1, first)[:-1, :-1]
+    buckets = partitions(blocks) * BLOCKS_PER_PARTITION
+
+    def at_first(row: dict) -> np.ndarray:
+        return np.r_[place, classes][slots(row)]
+
+    def chosen(row: dict) -> np.ndarray:
+        return _fact(row, "classes", np.int32, buckets)
+
+    texts = blocks.drop("doc_id")
+    facts = _choices(texts, at_first, member.T @ pairs @ member, buckets)
+    pairs = _pair_counts(texts.join(facts, "block"), chosen, classes + 1, first)
+    while True:
+        changed = _choices(texts.join(facts, "block"), chosen, pairs, buckets)
+        moved = _pair_counts(texts.join(changed, "block"), chosen, classes + 1, first)
+        gain = log_likelihood(moved) - log_likelihood(pairs)
+        if gain > 0:
+            facts, pairs = changed, moved
+        if gain <= LEAST_GAIN * train_tokens:
+            break
+    moves = pairs[:-1, :-1]
     sizes = np.r_[np.maximum(moves.sum(axis=0), 1), 1]
     # The last row serves words after an unknown one.
     moves = np.concatenate([moves, moves.sum(axis=0, keepdims=True)]) + 0.5
@@ -298,7 +360,7 @@ def score_texts(docs: DataFrame, learned_from: Column, id_column: str = "doc_id"
         for row in _rows(batches):
             counts = np.frombuffer(row["sizes"], np.int64)
             tokens = _restored(row["tokens"], int(counts.sum()))
-            total, kind = _restored(row["totals"], row["n_words"], np.int64), _restored(row["classes"], row["n_words"])
+            total, kind = _fact(row, "totals", np.int64, buckets), chosen(row)
             single = (total + ADDED) / (train_tokens + ADDED * (distinct + 1))
             within = (1 - SMOOTHING) * (1 - unknown) * total / sizes[kind]
             rest = np.where(total > 0, SMOOTHING, 1) * single
@@ -312,6 +374,6 @@ def score_texts(docs: DataFrame, learned_from: Column, id_column: str = "doc_id"
                  pa.array(np.add.reduceat(np.log10(both), starts))],
                 names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
-    return (sorted_blocks
+    return (files.join(facts, "block")
             .mapInArrow(score, "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double")
             .withColumn("train_tokens", F.lit(train_tokens).cast("bigint")))

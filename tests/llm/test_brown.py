@@ -46,28 +46,29 @@ def test_classes_predict_held_out_text_better_than_single_words(spark):
     assert found[0] > 0.8 * found[1]
 
 
-def test_words_outside_the_clustering_join_the_classes_of_their_neighbours(spark):
+def test_words_that_do_not_start_the_clustering_find_their_classes(spark):
     docs = spark.createDataFrame(sentences(600), SCHEMA)
-    found = brown.score_texts(docs, F.col("doc_id") % 5 != 0, classes=6, clustered_words=30).where("doc_id % 5 = 0").agg(
+    found = brown.score_texts(docs, F.col("doc_id") % 5 != 0, classes=6, first_words=30).where("doc_id % 5 = 0").agg(
         F.sum("score"), F.sum("base_score")).first()
     assert found[0] > 0.85 * found[1]
 
 
-def test_a_further_word_joins_the_class_that_gains_most():
+@pytest.mark.parametrize("own", [4, 1])
+def test_a_word_picks_the_class_that_gains_most(own):
     rng = np.random.default_rng(2)
-    pairs = rng.poisson(30, (5, 5)).astype(float)
+    pairs = rng.poisson(30, (5, 5)) * 50.0
     before, after = np.array([9, 0, 2, 0, 1.0]), np.array([0, 7, 0, 4, 1.0])
     gains = []
     for kind in range(4):
         moved = pairs.copy()
+        moved[:, own] -= before
+        moved[own] -= after
         moved[:, kind] += before
         moved[kind] += after
-        moved[:, 4] -= before
-        moved[4] -= after
-        gains.append(likelihood(np.maximum(moved, 0), np.arange(5)))
+        gains.append(likelihood(moved, np.arange(5)))
     near = np.r_[before, after]
     at = np.flatnonzero(near)
-    assert brown.join_classes(pairs, np.zeros(len(at), int), at, near[at], 1).tolist() == [np.argmax(gains)]
+    assert brown.best_classes(pairs, np.zeros(len(at), int), at, near[at], np.array([own])).tolist() == [np.argmax(gains)]
 
 
 def test_single_word_scores_match_a_direct_computation(spark):
@@ -89,7 +90,7 @@ def test_single_word_scores_match_a_direct_computation(spark):
 def test_unseen_words_have_a_finite_and_lower_score(spark):
     rows = sentences(50, 4) + [(998, "adj1 unseen", None), (999, "adj1 noun1", None)]
     scores = {r.doc_id: r.score for r in brown.score_texts(
-        spark.createDataFrame(rows, SCHEMA), F.col("doc_id") < 900, clustered_words=20).collect()}
+        spark.createDataFrame(rows, SCHEMA), F.col("doc_id") < 900, first_words=20).collect()}
     assert all(math.isfinite(s) and s < 0 for s in scores.values())
     assert scores[998] < scores[999]
 
