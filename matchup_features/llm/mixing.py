@@ -1,8 +1,10 @@
 """Mix sources to target weights by Pareto order sampling.
 
-Each source gets a target in words. A document's expected number of copies is its source's target over
-the source's size, times its own preference if a preference column is given. The whole part of that number
-is certain. For the rest, every document draws a random number u and ranks by
+Each source gets a target in words. A document's expected number of copies is proportional to its preference,
+up to the largest number allowed, and at a rate at which the source expects to meet its target. Without a
+preference column, preference grows with the logarithm of a document's length, as very short texts teach a
+model least. The whole part of the expected number is certain. For the rest, every document draws a random
+number u and ranks by
 
     (u / (1 - u)) / (p / (1 - p))        p: the fractional part, its chance of one more copy
 
@@ -28,6 +30,8 @@ WEIGHTS = (5.0, 2.0, 1.0)
 MAX_COPIES = 3
 BINS = 4096
 SEED = 7
+# Preferences are rounded to so many steps for each doubling, so that a source has few different ones.
+STEPS = 8
 
 
 def _words(text: Column) -> Column:
@@ -98,23 +102,37 @@ def _cuts(ranked: DataFrame, bins: int) -> DataFrame:
 
 def _measured(docs: DataFrame, id_column: str, text_column: str, source_column: str,
               preference_column: str | None, seed: int, *more: Column) -> DataFrame:
-    preference = F.lit(1.0) if preference_column is None else F.greatest(
-        F.lit(0.0), F.coalesce(F.col(preference_column).cast("double"), F.lit(1.0)))
+    size = _words(F.col(text_column))
+    given = (F.log2(size + F.lit(2.0)) if preference_column is None
+             else F.coalesce(F.col(preference_column).cast("double"), F.lit(1.0)))
+    bounded = F.greatest(F.lit(2.0**-30), F.least(F.lit(2.0**30), given))
+    preference = F.when(given > 0, F.pow(F.lit(2.0), F.round(F.log2(bounded) * STEPS) / STEPS)).otherwise(0.0)
     return docs.select(F.col(id_column).alias("doc_id"), F.col(source_column).alias("source"),
-                       _words(F.col(text_column)).alias("size"), preference.alias("preference"),
+                       size.alias("size"), preference.alias("preference"),
                        _draw([F.col(id_column), F.col(text_column)], seed).alias("draw"), *more)
 
 
+def _rates(sizes: DataFrame, targets: DataFrame, max_copies: int) -> DataFrame:
+    """Per source (`of`) its size, target and rate: the expected copies of a document with preference 1.
+
+    Documents with the highest preferences reach `max_copies` first. For each preference of a source, the rate is
+    worked out as if all higher ones had reached it. That is never above the true rate, and equal to it for the
+    right preference, so the largest is the answer. The window runs over a source's few different preferences.
+    """
+    falling = Window.partitionBy("source").orderBy(F.col("preference").desc())
+    full = F.coalesce(F.sum("words").over(falling.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    rest = F.sum(F.col("words") * F.col("preference")).over(falling.rowsBetween(0, Window.unboundedFollowing))
+    levels = (sizes.groupBy("source", "preference").agg(F.sum("size").alias("words"))
+              .select("source", (full * max_copies).alias("full"), rest.alias("rest")))
+    return (levels.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
+            .groupBy("of", "source_size", "target")
+            .agg(F.max(F.try_divide(F.col("target") - F.col("full"), F.col("rest"))).alias("rate")))
+
+
 def _source_plan(sizes: DataFrame, weights: Sequence[float], max_copies: int, bins: int) -> DataFrame:
     """One row per source: its size, target, copies per document at preference 1 and rank cut."""
     spark = sizes.sparkSession
-    liking = sizes.groupBy("source").agg(F.try_divide(F.sum(F.col("size") * F.col("preference")), F.sum("size")).alias("mean"))
-    rates = stored(
-        source_targets(sizes, weights, max_copies)
-        .join(liking.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
-        .select(F.col("source").alias("of"), "source_size", "target",
-                F.try_divide("target", F.col("source_size") * F.col("mean")).alias("rate")),
-        scratch_folder(spark, "mix-rates"))
+    rates = stored(_rates(sizes, source_targets(sizes, weights, max_copies), max_copies), scratch_folder(spark, "mix-rates"))
     ranked = _ranked(sizes.join(rates, F.col("source").eqNullSafe(F.col("of"))).drop("of"), max_copies)
     cuts = _cuts(ranked, bins)
     return stored(rates.join(cuts, F.col("of").eqNullSafe(F.col("source")), "left").drop("source"),
@@ -133,7 +151,8 @@ def plan_copies(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_copies:
     """One row per input row: doc_id, source, size, source_size, target, copies.
 
     A NULL text has size 0 and, like every document without words, gets no copy beyond the certain ones. A
-    NULL source is a source of its own. Exactly repeated rows draw the same number and are taken together.
+    NULL source is a source of its own. A NULL preference counts as 1, and a document whose preference is 0 or less is
+    never taken, even if its source then misses its target. Exactly repeated rows draw the same number and are taken together.
     The same input and seed give the same copies.
     """
     sizes = stored(_measured(docs, id_column, text_column, source_column, preference_column, seed),

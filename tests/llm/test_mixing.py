@@ -70,6 +70,35 @@ def test_preferred_documents_are_taken_more_often(spark):
     assert copies["one", True] > 1.7 * copies["one", False]
 
 
+def test_the_draw_takes_the_documents_that_rank_first(spark):
+    """Copies by a direct computation: solve the rate by bisection, then walk down the ranks of one source."""
+    docs = spark.createDataFrame(documents(9, 1500), SCHEMA)
+    sizes = mixing._measured(docs, "doc_id", "text", "source", None, mixing.SEED).collect()
+    plan = {r.doc_id: r for r in mixing.plan_copies(docs, bins=8).collect()}
+    for source in {r.source for r in sizes}:
+        rows = [r for r in sizes if r.source == source and r["size"]]
+        target, low, high = plan[rows[0].doc_id].target, 0.0, 100.0
+        for _ in range(200):
+            rate = (low + high) / 2
+            enough = sum(r["size"] * min(3, rate * r.preference) for r in rows) >= target * (1 - 1e-12)
+            low, high = (low, rate) if enough else (rate, high)
+        expected = {r.doc_id: min(3, high * r.preference) for r in rows}
+        if target > 2.999 * sum(r["size"] for r in rows):
+            assert all(plan[r.doc_id].copies == 3 for r in rows)
+            continue
+        assert len({round(e, 6) for e in expected.values()}) > 1
+        copies = {i: int(e + 1e-9) for i, e in expected.items()}
+        room = target - sum(copies[r.doc_id] * r["size"] for r in rows)
+        chance = {i: e - copies[i] for i, e in expected.items()}
+        odds = lambda r: r.draw / (1 - r.draw) * (1 - chance[r.doc_id]) / chance[r.doc_id]
+        for r in sorted((r for r in rows if chance[r.doc_id] > 1e-9), key=odds):
+            if r["size"] / 2 > room:
+                break
+            copies[r.doc_id] += 1
+            room -= r["size"]
+        assert {r.doc_id: plan[r.doc_id].copies for r in rows} == copies
+
+
 def test_tables_without_words(spark):
     assert mixing.plan_copies(spark.createDataFrame([], SCHEMA)).count() == 0
     empty = spark.createDataFrame([(1, None, None, 0), (2, " \t", "a", 0), (None, "", "a", 0)], SCHEMA)
