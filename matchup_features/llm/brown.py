@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchup_features.llm.blocks import BLOCKS_PER_PARTITION, WordHashes, packed, partitions
+from matchup_features.llm.blocks import WordHashes, packed, partitions
 from matchup_features.sources.workspace import scratch_folder, stored
 
 CLASSES = 20
@@ -42,6 +42,8 @@ SMOOTHING = 0.1
 ADDED = 0.1
 # A block is closed once it holds so many tokens; texts are split into words so many at a time.
 BLOCK_TOKENS = 1 << 20
+# Words choose their classes in buckets that stand for about so many tokens of the corpus.
+BUCKET_TOKENS = 1 << 21
 TEXTS = 200
 # Closes every text; no word contains white space, so none is equal to it.
 END = xxhash.xxh64_intdigest(b"\n")
@@ -330,7 +332,7 @@ def _scored(blocks: DataFrame, files: DataFrame, classes: int, first_words: int)
     place = exchange_clustering(pairs[:-1, :-1], classes)
     classes, first = int(place.max()) + 1, int(place[0])
     member = np.eye(classes + 1)[np.r_[place, classes]]
-    buckets = partitions(blocks) * BLOCKS_PER_PARTITION
+    buckets = 1 + train_tokens // BUCKET_TOKENS
 
     def at_first(row: dict) -> np.ndarray:
         return np.r_[place, classes][slots(row)]
