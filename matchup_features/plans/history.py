@@ -95,14 +95,16 @@ def _side(known: DataFrame, side: str, names: dict[str, str]) -> DataFrame:
     return known.select(DAY, F.col("team").alias(f"{side}_team"), *[F.col(src).alias(out) for out, src in names.items()])
 
 
-def _with_knowledge(games: DataFrame, ranks: DataFrame, form_of: dict[str, DataFrame], stats: list[str]) -> DataFrame:
+def _with_knowledge(games: DataFrame, ranks: DataFrame, form_of: dict[str, DataFrame], stats: list[str],
+                    upcoming: bool) -> DataFrame:
     """Attach both teams' ranks and venue form as known before the game's day; NULL where nothing was."""
     for side in ("home", "away"):
         key = [DAY, f"{side}_team"]
         games = (games.join(_side(ranks, side, {f"{side}_{r}": r for r in RANKS}), key, "left")
                  .join(_side(form_of[side], side, {f"{side}_{s}_form": s for s in stats}), key, "left"))
+    finished = F.col("home_score").isNotNull() & F.col("away_score").isNotNull()
     return games.select(
-        "game_id", "commence_time", "home_team", "away_team",
+        "game_id", "commence_time", "home_team", "away_team", *([finished.alias("finished")] if upcoming else []),
         *[f"{side}_{r}" for side in ("home", "away") for r in RANKS],
         *[f"{side}_{s}_form" for side in ("home", "away") for s in stats],
         home_won().alias("home_won"))
@@ -132,8 +134,11 @@ def _nfl_ranks(games: DataFrame, days: DataFrame) -> DataFrame:
         (F.col("allowed") / F.col("games")).alias("mean_points_allowed")), [DAY])
 
 
-def nfl_labelled_games(nfl_games: DataFrame, n: int = football.ROLLING_GAMES) -> DataFrame:
-    """Every completed, dated football game with its winner and both teams' earlier ranks and form."""
+def nfl_labelled_games(nfl_games: DataFrame, n: int = football.ROLLING_GAMES, upcoming: bool = False) -> DataFrame:
+    """Every completed, dated football game with its winner and both teams' earlier ranks and form.
+
+    With `upcoming`, games without a result are included, and `finished` tells them apart.
+    """
     games = dated(cleaning.resolve_nfl_games(nfl_games))
     days = game_days(games)
     ranks = _kept(_nfl_ranks(games, days), "nfl-ranks")
@@ -144,7 +149,7 @@ def nfl_labelled_games(nfl_games: DataFrame, n: int = football.ROLLING_GAMES) ->
     known = _kept(form_before(adjusted, "is_home_game", form.nfl_order(),
                               {"scored": "adj_points_scored", "allowed": "adj_points_allowed"}, n, days), "nfl-form")
     form_of = {"home": known.filter("is_home_game"), "away": known.filter("not is_home_game")}
-    return _with_knowledge(played, ranks, form_of, ["scored", "allowed"])
+    return _with_knowledge(games if upcoming else played, ranks, form_of, ["scored", "allowed"], upcoming)
 
 
 # --- Baseball -------------------------------------------------------------------------------------
@@ -173,8 +178,11 @@ def _mlb_ranks(games: DataFrame, batting: DataFrame, game_results: DataFrame, da
 
 
 def mlb_labelled_games(games: DataFrame, batter_stats: DataFrame, game_results: DataFrame,
-                       n: int = baseball.ROLLING_GAMES) -> DataFrame:
-    """Every finished, dated baseball game with its winner and both clubs' earlier ranks and form."""
+                       n: int = baseball.ROLLING_GAMES, upcoming: bool = False) -> DataFrame:
+    """Every finished, dated baseball game with its winner and both clubs' earlier ranks and form.
+
+    With `upcoming`, games without a result are included, and `finished` tells them apart.
+    """
     resolved = dated(cleaning.resolve_mlb_games(games))
     days = game_days(resolved)
     batting = cleaning.clean_batting_lines(batter_stats)
@@ -185,8 +193,9 @@ def mlb_labelled_games(games: DataFrame, batter_stats: DataFrame, game_results:
     stats = {out.removeprefix("total_adj_"): out for out in form.BATTING_TOTALS}
     known = _kept(form_before(totals, "location", form.mlb_order(), stats, n, days), "mlb-form")
     form_of = {side: known.filter(F.col("location") == side.capitalize()) for side in ("home", "away")}
-    finished = cleaning.completed_games(resolved.join(game_results, "game_id"))
-    return _with_knowledge(finished, ranks, form_of, list(stats))
+    known_scores = resolved.join(game_results, "game_id", "left")
+    wanted = known_scores if upcoming else cleaning.completed_games(known_scores)
+    return _with_knowledge(wanted, ranks, form_of, list(stats), upcoming)
 
 
 # --- Both leagues ---------------------------------------------------------------------------------

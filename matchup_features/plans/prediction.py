@@ -1,95 +1,54 @@
-"""Win probability: a model of the home side's chance to win, trained on venue form.
+"""Win probability: a model of the home side's chance to win, trained on what was known before each game.
 
-Each completed football game becomes one training example: the home team's form in its previous home
-games and the away team's form in its previous away games (the rolling means of opponent-adjusted points
-scored and allowed), labelled by whether the home side won. Rolling means never include the game itself,
-so the features are known before kickoff; the opponent ranks inside them do cover the whole history, as
-everywhere in the snapshots. Tied games carry no winner and are left out.
+A game's features are both teams' ranks and venue form from earlier days only (see `history`), so neither its own
+result nor any later one can reach them. Games are split in time: the model is fit on finished games before the
+`holdout` quantile of start times and judged on the later ones. Games without a result are scored by the same model.
+Tied games have no winner and are left out.
 
-Games are split in time: the model is fit on games before the `holdout` quantile of kickoff times and
-scored on the later ones, so the reported accuracy is on games the model never saw. Unplayed games are
-then scored from the current snapshot, exactly the form a user would look up before kickoff.
-
-The model is Spark ML logistic regression, fit with distributed aggregation over the training rows; a
-missing form value (a team's first games at a venue) is replaced by the training mean.
+The model is Spark ML logistic regression, fit with distributed aggregation over the training rows. A missing
+feature (a team's first games) takes the training mean.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import Imputer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchup_features.operators import cleaning
-from matchup_features.plans import football
+from matchup_features.sources.workspace import scratch_folder, stored
 
-FEATURES = ["home_scored_form", "home_allowed_form", "away_scored_form", "away_allowed_form"]
 HOLDOUT = 0.8
 
 
-def game_examples(rolling: DataFrame) -> DataFrame:
-    """One row per completed game between two different resolved teams: form features and outcome.
-
-    `rolling` is the football rolling form (one row per team-game).
-    """
-    home = rolling.filter(F.col("home_side") & F.col("is_home_game")).select(
-        "game_id", "commence_time", F.col("team").alias("home_team"),
-        F.col("rolling_avg_adj_pts_scored").alias("home_scored_form"),
-        F.col("rolling_avg_adj_pts_allowed").alias("home_allowed_form"),
-        (F.col("points_scored") - F.col("points_allowed")).alias("home_margin"))
-    away = rolling.filter(~F.col("home_side") & ~F.col("is_home_game")).select(
-        "game_id", F.col("team").alias("away_team"),
-        F.col("rolling_avg_adj_pts_scored").alias("away_scored_form"),
-        F.col("rolling_avg_adj_pts_allowed").alias("away_allowed_form"))
-    return (home.join(away, on="game_id", how="inner")
-            .withColumn("home_win", F.when(F.col("home_margin") > 0, 1.0)
-                        .when(F.col("home_margin") < 0, 0.0)))
-
-
-def fit(train: DataFrame) -> PipelineModel:
-    """Fit the imputer, assembler and logistic regression on labelled examples."""
-    imputed = [f"{c}_filled" for c in FEATURES]
-    stages = [
-        Imputer(inputCols=FEATURES, outputCols=imputed, strategy="mean"),
-        VectorAssembler(inputCols=imputed, outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="home_win", maxIter=100, regParam=0.01),
-    ]
-    return Pipeline(stages=stages).fit(train)
-
-
-def _scored(model: PipelineModel, games: DataFrame, split: str) -> DataFrame:
-    out = model.transform(games)
-    probability = vector_to_array("probability")[1]
-    return out.select(
-        "game_id", "commence_time", "home_team", "away_team", F.lit(split).alias("split"),
-        "home_win", probability.alias("home_win_probability"),
-        (probability > 0.5).alias("predicted_home_win"))
-
-
-def win_probabilities(nfl_games: DataFrame, holdout: float = HOLDOUT) -> DataFrame:
-    """Held-out completed games and unplayed games with the modelled home-win probability.
+def win_probabilities(games: DataFrame, holdout: float = HOLDOUT) -> DataFrame:
+    """Held-out finished games and games to come, with the modelled chance that the home side wins.
 
-    `split` is 'holdout' for completed games after the time cutoff (with their actual outcome in
-    `home_win`) and 'upcoming' for unplayed games.
+    `games` is one league's labelled games, upcoming ones included. `split` is 'holdout' for finished games after
+    the time cutoff (with their outcome in `home_win`) and 'upcoming' for games without a result.
     """
-    cleaning.ensure_unique(nfl_games, "game_id", "nfl_games")
-    cleaning.ensure_valid_times(cleaning.completed_games(nfl_games))
-    rolling = football.stages(nfl_games, checkpoint=True).form
-    examples = game_examples(rolling).filter(
-        F.col("home_win").isNotNull() & F.col("commence_time").isNotNull()).checkpoint()
+    games = stored(games, scratch_folder(games.sparkSession, "win-examples"))
+    features = [c for c in games.columns if c.endswith(("_rank", "_form"))]
     seconds = F.unix_seconds("commence_time").cast("double")
-    cutoff = examples.select(seconds.alias("t")).approxQuantile("t", [holdout], 0.001)
+    won = games.filter(F.col("home_won").isNotNull())
+    cutoff = won.select(seconds.alias("t")).approxQuantile("t", [holdout], 0.001)
     if not cutoff:
         raise ValueError("no completed, dated games to learn from")
-    train = examples.filter(seconds < cutoff[0])
-    test = examples.filter(seconds >= cutoff[0])
-    model = fit(train)
-    upcoming = (football.matchup_preview(nfl_games, football.features_from_form(rolling))
-                .withColumn("home_win", F.lit(None).cast("double")))
-    return _scored(model, test, "holdout").unionByName(_scored(model, upcoming, "upcoming"))
+    early = won.filter(seconds < cutoff[0])
+    means = early.agg(*[F.coalesce(F.avg(c), F.lit(0.0)).alias(c) for c in features]).first().asDict()
+    assembler = VectorAssembler(inputCols=features, outputCol="features")
+    learner = LogisticRegression(featuresCol="features", labelCol="home_win", maxIter=100, regParam=0.01)
+    model = learner.fit(assembler.transform(
+        early.na.fill(means).withColumn("home_win", F.col("home_won").cast("double"))))
+
+    scored = games.filter(~F.col("finished") | (F.col("home_won").isNotNull() & (seconds >= cutoff[0])))
+    chance = vector_to_array("probability")[1]
+    return model.transform(assembler.transform(scored.na.fill(means))).select(
+        "game_id", "commence_time", "home_team", "away_team",
+        F.when(F.col("finished"), "holdout").otherwise("upcoming").alias("split"),
+        F.col("home_won").cast("double").alias("home_win"), chance.alias("home_win_probability"),
+        (chance > 0.5).alias("predicted_home_win"))
 
 
 def holdout_accuracy(predictions: DataFrame) -> float | None:

@@ -316,9 +316,14 @@ def nfl_iterated_ratings(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def win_probability_model(spark: SparkSession, tables: str) -> DataFrame:
-    """Home-win probabilities for held-out completed games and for unplayed football games."""
+    """Home-win probabilities for held-out finished games and for games to come, in both leagues."""
     from matchup_features.plans import prediction
-    return report(prediction.win_probabilities(_nfl(spark, tables)))
+    games, batting, _ = _mlb(spark, tables)
+    leagues = {"mlb": history.mlb_labelled_games(games, batting, _results(spark, tables), upcoming=True),
+               "nfl": history.nfl_labelled_games(_nfl(spark, tables), upcoming=True)}
+    mlb, nfl = (prediction.win_probabilities(known).select(F.lit(league).alias("league"), "*")
+                for league, known in leagues.items())
+    return report(mlb.unionByName(nfl))
 
 
 # --- Writes ---------------------------------------------------------------------------------------

@@ -7,7 +7,7 @@ import random
 
 from fixtures import nfl_table
 
-from matchup_features.plans import prediction
+from matchup_features.plans import history, prediction
 
 
 def _season(seed: int = 11):
@@ -28,8 +28,12 @@ def _season(seed: int = 11):
     return rows
 
 
+def _predicted(spark, rows):
+    return prediction.win_probabilities(history.nfl_labelled_games(nfl_table(spark, rows), upcoming=True))
+
+
 def test_held_out_accuracy_beats_chance(spark):
-    out = prediction.win_probabilities(nfl_table(spark, _season()))
+    out = _predicted(spark, _season())
     accuracy = prediction.holdout_accuracy(out)
     assert accuracy is not None and accuracy > 0.65
     upcoming = {r["game_id"]: r for r in out.filter("split = 'upcoming'").collect()}
@@ -39,3 +43,16 @@ def test_held_out_accuracy_beats_chance(spark):
     held = out.filter("split = 'holdout'")
     assert held.filter("home_win_probability < 0 OR home_win_probability > 1").count() == 0
     assert held.count() > 100
+
+
+def test_a_later_score_changes_no_held_out_game(spark):
+    rows = _season()
+    last = max((r for r in rows if r[4] is not None), key=lambda r: (r[1], r[0]))
+    changed = [(*r[:4], r[5] + 40, r[4]) if r is last else r for r in rows]
+
+    def held_out(data):
+        return {r.game_id: r.home_win_probability for r in _predicted(spark, data).filter("split = 'holdout'").collect()}
+
+    before, after = held_out(rows), held_out(changed)
+    del before[last[0]], after[last[0]]
+    assert len(before) > 100 and before == after
