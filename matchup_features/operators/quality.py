@@ -62,6 +62,36 @@ def unmapped_names(sources: list[tuple[str, DataFrame, str, Column]]) -> DataFra
     return counts.filter(~known)
 
 
+def suggest_aliases(games: DataFrame, batter_stats: DataFrame) -> DataFrame:
+    """The likely club behind every baseball spelling that the alias table lacks.
+
+    A name appears in a game as one of its sides or on one of its batting lines. `suggested_team` is the club
+    that appears in most of the name's games (`shared_games` of `games`), the first code on ties, and NULL if none
+    ever does.
+    """
+    sides = games.select("game_id", F.explode(F.array("home_team", "away_team")).alias("raw"))
+    lines = batter_stats.select("game_id", F.col("team").alias("raw")).filter(F.col("game_id").isNotNull())
+
+    def appearances(cells: DataFrame) -> DataFrame:
+        # All spellings of a club count as the club, so few distinct rows are left to shuffle.
+        named = cells.filter(F.col("raw").isNotNull()).select("game_id", mlb_team("raw").alias("club"), "raw")
+        return named.select("game_id", "club", F.when(F.col("club").isNull(), strip_name("raw")).alias("name")).distinct()
+
+    played = appearances(lines).join(games.select("game_id"), "game_id", "left_semi")
+    found = appearances(sides).unionByName(played)
+    clubs = (found.filter(F.col("club").isNotNull()).groupBy("game_id")
+             .agg(F.collect_set("club").alias("clubs")))
+    names = found.filter(F.col("name").isNotNull()).select("game_id", "name").distinct()
+    # The NULL entry stands for the game itself, so it counts all of a name's games.
+    entries = F.concat(F.array(F.lit(None).cast("string")), F.coalesce("clubs", F.array().cast("array<string>")))
+    shared = (names.join(clubs, "game_id", "left").select("name", F.explode(entries).alias("club"))
+              .groupBy("name", "club").agg(F.count(F.lit(1)).alias("n")))
+    most = F.min(F.when(F.col("club").isNotNull(), F.struct((-F.col("n")).alias("less"), "club")))
+    return (shared.groupBy("name").agg(F.max(F.when(F.col("club").isNull(), F.col("n"))).alias("games"), most.alias("best"))
+            .select("name", "games", F.col("best.club").alias("suggested_team"),
+                    F.coalesce(-F.col("best.less"), F.lit(0).cast("bigint")).alias("shared_games")))
+
+
 def mlb_name_known() -> Column:
     return strip_name("raw").isin(list(MLB_ALIASES))
 

@@ -11,6 +11,9 @@ Game ids must be unique.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -77,36 +80,61 @@ def carried_forward(known: DataFrame, keys: list[str], days: DataFrame) -> DataF
 
 
 def form_before(team_games: DataFrame, venue: str, order: list[Column], values: dict[str, str], n: int,
-                days: DataFrame) -> DataFrame:
+                days: DataFrame, lengths: Sequence[int] = ()) -> DataFrame:
     """For each game day, the mean of a team's last `n` games at each venue before that day.
 
     `values` maps output to source columns. A NULL value takes a place among the `n` without counting. Only
-    a day's last `n` games can matter later, so the others are left out before days are put in order.
+    a day's last `n` games can matter later, so the others are left out before days are put in order. With
+    `lengths`, none above `n`, each value is the list of its means over that many games.
     """
     latest_first = Window.partitionBy("team", venue, DAY).orderBy(*[c.desc() for c in order])
     recent = team_games.withColumn("back", F.row_number().over(latest_first)).filter(F.col("back") <= n)
-    last = Window.partitionBy("team", venue).orderBy(F.col(DAY), F.col("back").desc()).rowsBetween(1 - n, 0)
-    known = (recent.select(DAY, "team", venue, "back", *[F.avg(src).over(last).alias(out) for out, src in values.items()])
+    history = Window.partitionBy("team", venue).orderBy(F.col(DAY), F.col("back").desc())
+
+    def mean(value: str, games: int) -> Column:
+        return F.avg(value).over(history.rowsBetween(1 - games, 0))
+
+    means = {out: F.array(*[mean(src, k) for k in lengths]) if lengths else mean(src, n) for out, src in values.items()}
+    known = (recent.select(DAY, "team", venue, "back", *[column.alias(out) for out, column in means.items()])
              .filter(F.col("back") == 1).drop("back"))
     return carried_forward(known, ["team", venue], days)
 
 
-def _side(known: DataFrame, side: str, names: dict[str, str]) -> DataFrame:
+@dataclass
+class Past:
+    """One league's dated games with the ranks and strength-adjusted team-games that form rests on."""
+
+    games: DataFrame
+    days: DataFrame
+    ranks: DataFrame
+    team_games: DataFrame
+    stats: dict[str, str]
+    order: list[Column]
+    venue: str
+    at_home: Column
+
+    def form(self, n: int, lengths: Sequence[int] = ()) -> dict[str, DataFrame]:
+        """The home form and the away form of every team before each game day, as `form_before` gives them."""
+        known = _kept(form_before(self.team_games, self.venue, self.order, self.stats, n, self.days, lengths), "form")
+        return {"home": known.filter(self.at_home), "away": known.filter(~self.at_home)}
+
+
+def side_values(known: DataFrame, side: str, names: dict[str, str]) -> DataFrame:
     return known.select(DAY, F.col("team").alias(f"{side}_team"), *[F.col(src).alias(out) for out, src in names.items()])
 
 
-def _with_knowledge(games: DataFrame, ranks: DataFrame, form_of: dict[str, DataFrame], stats: list[str],
-                    upcoming: bool) -> DataFrame:
+def _labelled(past: Past, n: int, upcoming: bool) -> DataFrame:
     """Attach both teams' ranks and venue form as known before the game's day; NULL where nothing was."""
-    for side in ("home", "away"):
+    games = past.games if upcoming else cleaning.completed_games(past.games)
+    for side, known in past.form(n).items():
         key = [DAY, f"{side}_team"]
-        games = (games.join(_side(ranks, side, {f"{side}_{r}": r for r in RANKS}), key, "left")
-                 .join(_side(form_of[side], side, {f"{side}_{s}_form": s for s in stats}), key, "left"))
+        games = (games.join(side_values(past.ranks, side, {f"{side}_{r}": r for r in RANKS}), key, "left")
+                 .join(side_values(known, side, {f"{side}_{s}_form": s for s in past.stats}), key, "left"))
     finished = F.col("home_score").isNotNull() & F.col("away_score").isNotNull()
     return games.select(
         "game_id", "commence_time", "home_team", "away_team", *([finished.alias("finished")] if upcoming else []),
         *[f"{side}_{r}" for side in ("home", "away") for r in RANKS],
-        *[f"{side}_{s}_form" for side in ("home", "away") for s in stats],
+        *[f"{side}_{s}_form" for side in ("home", "away") for s in past.stats],
         home_won().alias("home_won"))
 
 
@@ -134,22 +162,23 @@ def _nfl_ranks(games: DataFrame, days: DataFrame) -> DataFrame:
         (F.col("allowed") / F.col("games")).alias("mean_points_allowed")), [DAY])
 
 
-def nfl_labelled_games(nfl_games: DataFrame, n: int = football.ROLLING_GAMES, upcoming: bool = False) -> DataFrame:
-    """Every completed, dated football game with its winner and both teams' earlier ranks and form.
-
-    With `upcoming`, games without a result are included, and `finished` tells them apart.
-    """
+def nfl_past(nfl_games: DataFrame) -> Past:
     games = dated(cleaning.resolve_nfl_games(nfl_games))
     days = game_days(games)
     ranks = _kept(_nfl_ranks(games, days), "nfl-ranks")
-    played = cleaning.completed_games(games)
-    sides = matchups.team_game_scores(played, [DAY]).filter(F.col("team").isNotNull())
+    sides = matchups.team_game_scores(cleaning.completed_games(games), [DAY]).filter(F.col("team").isNotNull())
     adjusted = (strength.adjust_points(sides, ranks, by=[DAY])
                 .withColumn("is_home_game", matchups.is_home("team", "game_home_team")))
-    known = _kept(form_before(adjusted, "is_home_game", form.nfl_order(),
-                              {"scored": "adj_points_scored", "allowed": "adj_points_allowed"}, n, days), "nfl-form")
-    form_of = {"home": known.filter("is_home_game"), "away": known.filter("not is_home_game")}
-    return _with_knowledge(games if upcoming else played, ranks, form_of, ["scored", "allowed"], upcoming)
+    return Past(games, days, ranks, adjusted, {"scored": "adj_points_scored", "allowed": "adj_points_allowed"},
+                form.nfl_order(), "is_home_game", F.col("is_home_game"))
+
+
+def nfl_labelled_games(nfl_games: DataFrame, n: int = football.ROLLING_GAMES, upcoming: bool = False) -> DataFrame:
+    """Every completed, dated football game with its winner and both teams' earlier ranks and form.
+
+    With `upcoming`, games without a result are included, and `finished` tells them apart.
+    """
+    return _labelled(nfl_past(nfl_games), n, upcoming)
 
 
 # --- Baseball -------------------------------------------------------------------------------------
@@ -177,12 +206,7 @@ def _mlb_ranks(games: DataFrame, batting: DataFrame, game_results: DataFrame, da
                   .select(DAY, "team", F.col("pitching_rank").alias("defensive_rank")), [DAY, "team"], "full"))
 
 
-def mlb_labelled_games(games: DataFrame, batter_stats: DataFrame, game_results: DataFrame,
-                       n: int = baseball.ROLLING_GAMES, upcoming: bool = False) -> DataFrame:
-    """Every finished, dated baseball game with its winner and both clubs' earlier ranks and form.
-
-    With `upcoming`, games without a result are included, and `finished` tells them apart.
-    """
+def mlb_past(games: DataFrame, batter_stats: DataFrame, game_results: DataFrame) -> Past:
     resolved = dated(cleaning.resolve_mlb_games(games))
     days = game_days(resolved)
     batting = cleaning.clean_batting_lines(batter_stats)
@@ -191,11 +215,17 @@ def mlb_labelled_games(games: DataFrame, batter_stats: DataFrame, game_results:
     sums = form.team_game_sums(batting, resolved).withColumn(DAY, utc_date("commence_time"))
     totals = form.adjusted_totals(sums.join(faced, [DAY, "opponent"], "left")).withColumn(DAY, utc_date("commence_time"))
     stats = {out.removeprefix("total_adj_"): out for out in form.BATTING_TOTALS}
-    known = _kept(form_before(totals, "location", form.mlb_order(), stats, n, days), "mlb-form")
-    form_of = {side: known.filter(F.col("location") == side.capitalize()) for side in ("home", "away")}
-    known_scores = resolved.join(game_results, "game_id", "left")
-    wanted = known_scores if upcoming else cleaning.completed_games(known_scores)
-    return _with_knowledge(wanted, ranks, form_of, list(stats), upcoming)
+    return Past(resolved.join(game_results, "game_id", "left"), days, ranks, totals, stats, form.mlb_order(), "location",
+                F.col("location") == "Home")
+
+
+def mlb_labelled_games(games: DataFrame, batter_stats: DataFrame, game_results: DataFrame,
+                       n: int = baseball.ROLLING_GAMES, upcoming: bool = False) -> DataFrame:
+    """Every finished, dated baseball game with its winner and both clubs' earlier ranks and form.
+
+    With `upcoming`, games without a result are included, and `finished` tells them apart.
+    """
+    return _labelled(mlb_past(games, batter_stats, game_results), n, upcoming)
 
 
 # --- Both leagues ---------------------------------------------------------------------------------
@@ -215,7 +245,7 @@ def win_probabilities(games: DataFrame) -> DataFrame:
     known = carried_forward(running_totals(daily, ["team"]), ["team"], days)
     margins = _kept(known.select(DAY, "team", (F.col("margin") / (F.col("games") + LEVEL_GAMES)).alias("mean")), "margins")
     for side in ("home", "away"):
-        games = games.join(_side(margins, side, {f"{side}_mean": "mean"}), [DAY, f"{side}_team"], "left")
+        games = games.join(side_values(margins, side, {f"{side}_mean": "mean"}), [DAY, f"{side}_team"], "left")
     edge = F.coalesce("home_mean", F.lit(0.0)) - F.coalesce("away_mean", F.lit(0.0))
     games = _kept(games.select(DAY, "game_id", "commence_time", home_won().alias("home_won"), edge.alias("edge")), "edges")
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchup_features.operators import cleaning, form, matchups, quality, strength
-from matchup_features.plans import baseball, football, history, ratings
+from matchup_features.plans import baseball, evaluation, football, history, ratings, schedule
 from matchup_features.sources import snapshots
 from matchup_features.sources.tables import GAME_RESULTS, read_parquet_table, read_table, table_path
 from matchup_features.sources.workspace import scratch_folder as shared_folder
@@ -304,6 +304,36 @@ def game_win_probabilities(spark: SparkSession, tables: str) -> DataFrame:
             .unionByName(history.win_probabilities(nfl).select(F.lit("nfl").alias("league"), "*")))
 
 
+def backtest_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Error, accuracy and calibration of the win chances by league and year, next to a constant guess."""
+    return report(evaluation.backtest_report(game_win_probabilities(spark, tables)))
+
+
+def season_projection(spark: SparkSession, tables: str, season: int = 2026) -> DataFrame:
+    """Each team's record in a season, its expected wins and its chance of finishing with the most wins."""
+    return report(evaluation.season_projection(_all_games(spark, tables), game_win_probabilities(spark, tables), season))
+
+
+def form_window_search(spark: SparkSession, tables: str) -> DataFrame:
+    """How well the form gap of two teams foretells the margin, for form over the last 1 to 20 games."""
+    games, batting, _ = _mlb(spark, tables)
+    return report(evaluation.form_window_search(games, batting, _results(spark, tables), _nfl(spark, tables)))
+
+
+def _all_games(spark: SparkSession, tables: str) -> DataFrame:
+    return schedule.both_leagues(read_table(spark, tables, "games"), _results(spark, tables), _nfl(spark, tables))
+
+
+def head_to_head(spark: SparkSession, tables: str) -> DataFrame:
+    """Every dated game of both leagues with the record of its teams' meetings on earlier days."""
+    return report(schedule.head_to_head(_all_games(spark, tables)))
+
+
+def schedule_load(spark: SparkSession, tables: str) -> DataFrame:
+    """Both sides of every dated game with the team's rest, recent workload and run of home or away games."""
+    return report(schedule.schedule_load(_all_games(spark, tables)))
+
+
 def nfl_points_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     """Approximate median and 90th percentile of each football team's points scored and allowed."""
     return football.points_quantiles(_nfl(spark, tables))
@@ -502,6 +532,12 @@ def unmapped_team_names(spark: SparkSession, tables: str) -> DataFrame:
     ])
 
 
+def suggest_aliases(spark: SparkSession, tables: str) -> DataFrame:
+    """The likely club behind every baseball spelling that the alias table lacks."""
+    games, batting, _ = _mlb(spark, tables)
+    return quality.suggest_aliases(games, batting)
+
+
 def orphan_batter_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Batting lines that belong to no known game."""
     games, batting, _ = _mlb(spark, tables)

@@ -1,6 +1,6 @@
 """DuckDB SQL stating what each named query returns, one file per query.
 
-The files read the source tables as views named games, batter_stats, pitcher_stats and nfl_games. They
+The files read the source tables as views named games, batter_stats, pitcher_stats, nfl_games and game_results. They
 state each result directly in SQL, independently of the Spark operators, and serve as a check on them.
 Three placeholders stand for the fixed lookup tables, which are rendered from the same alias tables the
 library uses:
@@ -9,8 +9,8 @@ library uses:
 * ``__NFL_CODES__``: a relation (raw, team) with the 33 football codes;
 * ``__WS__``: a string of the whitespace characters stripped from names.
 
-Two more stand for shared steps kept in files of their own: ``__MLB_CTES__`` and ``__NFL_CTES__``
-expand to the common table expressions of each league's pipeline.
+Three more stand for shared steps kept in files of their own: ``__MLB_CTES__`` and ``__NFL_CTES__``
+expand to the common table expressions of each league's pipeline, ``__BOTH_LEAGUES__`` to one table of all games.
 """
 
 from __future__ import annotations
@@ -48,7 +48,8 @@ SAME_AS = {
 
 def render(text: str) -> str:
     text = (text.replace("__MLB_CTES__", _fragment("mlb_ctes").rstrip())
-            .replace("__NFL_CTES__", _fragment("nfl_ctes").rstrip()))
+            .replace("__NFL_CTES__", _fragment("nfl_ctes").rstrip())
+            .replace("__BOTH_LEAGUES__", _fragment("both_leagues").rstrip()))
     return (text.replace("__MLB_ALIASES__", _relation(MLB_ALIASES))
             .replace("__NFL_CODES__", _relation(NFL_ALIASES))
             .replace("__WS__", _whitespace()))

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["games", "batter_stats", "pitcher_stats", "nfl_games"]
+TABLES = ["games", "batter_stats", "pitcher_stats", "nfl_games", "game_results"]
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
