@@ -1,6 +1,6 @@
 """Texts grouped into blocks, so that corpus-wide facts about words reach them without one row per word.
 
-A block holds the texts whose id hashes to it. Its task reports each distinct word or passage once, however
+A block holds the texts whose id hashes to it: about BLOCK_BYTES of text, unless a single one is longer. Its task reports each distinct word or passage once, however
 often it occurs; facts about them come back per block. A passage found in every document of the corpus thus
 costs one row per block, and no table has to fit into one task.
 """
@@ -12,11 +12,12 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 REMEMBERED = 400_000
 BLOCKS_PER_PARTITION = 4
+BLOCK_BYTES = 16_000_000
 
 
 class WordHashes(dict):
@@ -36,12 +37,18 @@ def partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def in_blocks(docs: DataFrame, id_column: str, text_column: str, *more: Column) -> DataFrame:
-    """doc_id, content (UTF-8; NULL is empty) and block, plus further columns."""
+def block_counts(docs: DataFrame, text_column: str) -> tuple[int, int]:
+    """How many blocks hold the texts, and how many buckets their facts: more for a larger corpus. Reads all texts once."""
+    size = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
+    needed = -(-size // BLOCK_BYTES)
+    return max(needed, partitions(docs) * BLOCKS_PER_PARTITION), max(needed, partitions(docs))
+
+
+def in_blocks(docs: DataFrame, id_column: str, text_column: str, blocks: int) -> DataFrame:
+    """doc_id, content (UTF-8; NULL is empty) and block."""
     content = F.coalesce(F.col(text_column), F.lit("")).cast("binary")
-    return docs.select(F.col(id_column).cast("bigint").alias("doc_id"), content.alias("content"), *more,
-                       F.pmod(F.xxhash64(id_column, F.length(text_column)),
-                              F.lit(partitions(docs) * BLOCKS_PER_PARTITION)).cast("int").alias("block"))
+    return docs.select(F.col(id_column).cast("bigint").alias("doc_id"), content.alias("content"),
+                       F.pmod(F.xxhash64(id_column, F.length(text_column)), F.lit(blocks)).cast("int").alias("block"))
 
 
 def packed(values: np.ndarray) -> bytes:

@@ -6,8 +6,8 @@ earlier document, so a rolling probe of the later one hits that block.
 
 1. Anchors: all rolling probes and reference blocks are compared by hash. Only hashes with a reference block that
    another document repeats come back.
-2. Extension: around every hit, all windows that contain it are compared at full length. Overlapping windows
-   join up to the maximal repeat.
+2. Extension: around every hit, all windows that contain it are compared at full length, by two independent
+   64-bit hashes. Overlapping windows join up to the maximal repeat.
 3. Words covered by a window that also starts in a document with a smaller id are removed.
 
 Texts stay in blocks (see `blocks`), which exchange packed arrays of distinct hashes. A passage shared by any
@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from matchup_features.llm.blocks import WordHashes, group_starts, in_blocks, packed, partitions, unpacked
+from matchup_features.llm.blocks import WordHashes, block_counts, group_starts, in_blocks, packed, unpacked
 
 WINDOW = 13
 # Anchor hashes keep 30 bits besides their bucket; a chance match only adds windows to compare in full.
@@ -45,9 +45,9 @@ class _Texts:
         self.place = np.arange(len(self.hashes)) - np.repeat(self.starts, self.sizes)
         self.left = np.repeat(self.sizes, self.sizes) - self.place
 
-    def rolling(self, words: int) -> np.ndarray:
-        """Hash of the `words` words from each place on; meaningless where fewer are left."""
-        factors = np.random.default_rng(words).integers(0, 1 << 63, words, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    def rolling(self, words: int, which: int = 0) -> np.ndarray:
+        """Hash of the `words` words from each place on; meaningless where fewer are left. `which` picks the hash."""
+        factors = np.random.default_rng([words, which]).integers(0, 1 << 63, words, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
         total = np.zeros(len(self.hashes), np.uint64)
         for i in range(min(words, len(total))):
             total[:len(total) - i] += self.hashes[i:] * factors[i]
@@ -59,6 +59,25 @@ class _Texts:
         return ((bucket << np.uint64(KEY_BITS)) | (hashes & np.uint64((1 << KEY_BITS) - 1))).astype(np.int64)
 
 
+def changes(*ordered: np.ndarray) -> np.ndarray:
+    """Where each run of rows that are equal in all columns begins."""
+    if not len(ordered[0]):
+        return np.empty(0, np.int64)
+    return np.flatnonzero(np.r_[True, np.any([c[1:] != c[:-1] for c in ordered], axis=0)])
+
+
+def smallest_ids(hashes: np.ndarray, checks: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """For each window the smallest id among the windows that equal it in both hashes."""
+    order = np.argsort(hashes, kind="stable")
+    same = np.r_[False, hashes[order][1:] == hashes[order][:-1], False]
+    shared = order[same[1:] | same[:-1]]
+    shared = shared[np.lexsort((checks[shared], hashes[shared]))]
+    least, starts = ids.copy(), changes(hashes[shared], checks[shared])
+    if len(starts):
+        least[shared] = np.repeat(np.minimum.reduceat(ids[shared], starts), np.diff(np.r_[starts, len(shared)]))
+    return least
+
+
 def _by_bucket(keys: np.ndarray, buckets: int, key_to_bucket) -> Iterator[tuple[int, slice]]:
     """Slices of ascending bucket numbers."""
     bucket = key_to_bucket(keys)
@@ -72,7 +91,8 @@ def _table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
 
 
 _KEYS = pa.schema([("bucket", pa.int32()), ("block", pa.int32()), ("keys", pa.binary())])
-_OWNERS = pa.schema([("bucket", pa.int32()), ("block", pa.int32()), ("hashes", pa.binary()), ("ids", pa.binary())])
+_OWNERS = pa.schema([("bucket", pa.int32()), ("block", pa.int32()), ("hashes", pa.binary()), ("checks", pa.binary()),
+                     ("ids", pa.binary())])
 _CLEAN = "doc_id bigint, kept string, n_words bigint, n_removed bigint"
 
 
@@ -84,7 +104,8 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     whole numbers; rows with one id don't remove each other's words, and rows without an id come after all
     others. NULL and empty texts have no words.
     """
-    texts, buckets = in_blocks(docs, id_column, text_column), partitions(docs)
+    blocks, buckets = block_counts(docs, text_column)
+    texts = in_blocks(docs, id_column, text_column, blocks)
 
     def probe(block: pa.Table) -> pa.Table:
         """Distinct probe hashes, with bit 0 set for reference blocks and bit 1 if several rows hold them."""
@@ -139,32 +160,30 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
             return _table([], _OWNERS)
         t = _Texts(block, window)
         at = candidates(t, hits)
-        hashes, ids = t.rolling(window)[at], t.ids[at]
-        order = np.lexsort((hashes, hashes % np.uint64(buckets)))
-        hashes, ids = hashes[order], ids[order]
-        starts = group_starts(hashes)
+        hashes, checks, ids = t.rolling(window)[at], t.rolling(window, 1)[at], t.ids[at]
+        order = np.lexsort((checks, hashes, hashes % np.uint64(buckets)))
+        hashes, checks, ids = hashes[order], checks[order], ids[order]
+        starts = changes(hashes, checks)
         if not len(starts):
             return _table([], _OWNERS)
-        hashes, ids = hashes[starts], np.minimum.reduceat(ids, starts)
+        hashes, checks, ids = hashes[starts], checks[starts], np.minimum.reduceat(ids, starts)
         number = block.column("block")[0].as_py()
-        return _table([(b, number, packed(hashes[s]), packed(ids[s])) for b, s in
+        return _table([(b, number, packed(hashes[s]), packed(checks[s]), packed(ids[s])) for b, s in
                        _by_bucket(hashes, buckets, lambda h: (h % np.uint64(buckets)).astype(np.int64))], _OWNERS)
 
     def first_owners(bucket: pa.Table) -> pa.Table:
         """For each block, the windows that a document of another block with a smaller id holds, and that id."""
         lists = unpacked(bucket.column("hashes"), np.uint64)
-        hashes, ids = np.concatenate(lists), np.concatenate(unpacked(bucket.column("ids"), np.int64))
-        order = np.argsort(hashes, kind="stable")
-        starts = group_starts(hashes[order])
-        least = np.empty(len(ids), np.int64)
-        least[order] = np.repeat(np.minimum.reduceat(ids[order], starts), np.diff(np.r_[starts, len(ids)]))
+        hashes, checks, ids = (np.concatenate(x) for x in (lists, unpacked(bucket.column("checks"), np.uint64),
+                                                           unpacked(bucket.column("ids"), np.int64)))
+        least = smallest_ids(hashes, checks, ids)
         number, rows, at = bucket.column("bucket")[0].as_py(), [], 0
         for block, mine in zip(bucket.column("block").to_pylist(), lists, strict=True):
             part = slice(at, at + len(mine))
             at += len(mine)
             earlier = least[part] < ids[part]
             if earlier.any():
-                rows.append((number, block, packed(mine[earlier]), packed(least[part][earlier])))
+                rows.append((number, block, packed(mine[earlier]), packed(checks[part][earlier]), packed(least[part][earlier])))
         return _table(rows, _OWNERS)
 
     def clean(block: pa.Table, owners: pa.Table) -> pa.Table:
@@ -174,13 +193,11 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         t = _Texts(block, window)
         at = np.flatnonzero(t.left >= window)
         hashes = np.concatenate([t.rolling(window)[at], *unpacked(owners.column("hashes"), np.uint64)])
+        checks = np.concatenate([t.rolling(window, 1)[at], *unpacked(owners.column("checks"), np.uint64)])
         ids = np.concatenate([t.ids[at], *unpacked(owners.column("ids"), np.int64)])
         change = np.zeros(len(t.hashes) + 1, np.int64)
         if len(at):
-            order = np.argsort(hashes, kind="stable")
-            starts = group_starts(hashes[order])
-            least = np.empty(len(ids), np.int64)
-            least[order] = np.repeat(np.minimum.reduceat(ids[order], starts), np.diff(np.r_[starts, len(ids)]))
+            least = smallest_ids(hashes, checks, ids)
             repeated = at[least[:len(at)] < t.ids[at]]
             np.add.at(change, repeated, 1)
             np.add.at(change, repeated + window, -1)
@@ -194,7 +211,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         return pa.table({"doc_id": block.column("doc_id"), "kept": pa.array(kept, pa.binary()).cast(pa.string()),
                          "n_words": pa.array(t.sizes), "n_removed": pa.array(removed, pa.int64())})
 
-    keys, owned = "bucket int, block int, keys binary", "bucket int, block int, hashes binary, ids binary"
+    keys, owned = "bucket int, block int, keys binary", "bucket int, block int, hashes binary, checks binary, ids binary"
     by_block = texts.groupBy("block")
     hits = by_block.applyInArrow(probe, keys).groupBy("bucket").applyInArrow(anchors, keys)
     owners = (by_block.cogroup(hits.groupBy("block")).applyInArrow(extend, owned)

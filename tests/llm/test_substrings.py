@@ -2,7 +2,9 @@ from __future__ import annotations
 
 import random
 
-from matchup_features.llm import substrings
+import numpy as np
+
+from matchup_features.llm import blocks, substrings
 
 SCHEMA = "doc_id bigint, text string, kept string"
 
@@ -59,3 +61,23 @@ def test_other_window_lengths_and_empty_tables(spark):
                    for r in substrings.remove_repeats(docs, window=6).collect())
     assert found == direct(rows, 6)
     assert substrings.remove_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_windows_that_share_one_of_two_hashes_stay_apart():
+    hashes, checks = np.array([7, 7, 5, 7, 7, 9], np.uint64), np.array([1, 2, 1, 1, 2, 2], np.uint64)
+    assert substrings.smallest_ids(hashes, checks, np.array([4, 3, 1, 2, 8, 0])).tolist() == [2, 3, 1, 2, 3, 0]
+
+
+def test_more_text_makes_more_blocks(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "a" * 500, None), (2, None, None)], SCHEMA)
+    few = blocks.block_counts(docs, "text")
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 7)
+    assert few == (32, 8) and blocks.block_counts(docs, "text") == (72, 72)
+
+
+def test_repeats_across_many_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 2000)
+    rows = made_up_documents(4)
+    found = sorted((-1 if r.doc_id is None else r.doc_id, r.kept, r.n_words, r.n_removed)
+                   for r in substrings.remove_repeats(spark.createDataFrame(rows, SCHEMA)).collect())
+    assert found == direct(rows, substrings.WINDOW)
