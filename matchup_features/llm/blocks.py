@@ -1,8 +1,8 @@
 """Texts grouped into blocks, so that corpus-wide facts about words reach them without one row per word.
 
-A block holds the texts whose id hashes to it: about BLOCK_BYTES of text, unless a single one is longer. Its task reports each distinct word or passage once, however
-often it occurs; facts about them come back per block. A passage found in every document of the corpus thus
-costs one row per block, and no table has to fit into one task.
+A block holds the texts whose id hashes to it: about BLOCK_BYTES of text, unless a single one is longer. Its
+task reports each distinct word or passage once, however often it occurs; facts about them come back per block.
+A passage found in every document of the corpus thus costs one row per block, and no table has to fit into one task.
 """
 
 from __future__ import annotations
@@ -59,6 +59,16 @@ def unpacked(column: pa.ChunkedArray, kind: np.dtype | type) -> list[np.ndarray]
     return [np.frombuffer(x, dtype=kind) for x in column.to_pylist()]
 
 
+def packed_by_byte(values: np.ndarray) -> bytes:
+    """Like `packed`, with bytes of equal rank side by side: small or sorted numbers then compress well in a shuffle."""
+    return packed(np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T)
+
+
+def unpacked_by_byte(column: pa.ChunkedArray, kind: np.dtype | type) -> list[np.ndarray]:
+    size = np.dtype(kind).itemsize
+    return [np.ascontiguousarray(x.reshape(size, -1).T).view(kind).ravel() for x in unpacked(column, np.uint8)]
+
+
 def group_starts(ordered: np.ndarray) -> np.ndarray:
     """Where each run of equal values begins."""
     return np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]]) if len(ordered) else np.empty(0, np.int64)

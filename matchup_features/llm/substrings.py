@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from matchup_features.llm.blocks import WordHashes, block_counts, group_starts, in_blocks, packed, unpacked
+from matchup_features.llm.blocks import WordHashes, block_counts, group_starts, in_blocks, packed_by_byte, unpacked_by_byte
 
 WINDOW = 13
 # Anchor hashes keep 30 bits besides their bucket; a chance match only adds windows to compare in full.
@@ -47,7 +47,8 @@ class _Texts:
 
     def rolling(self, words: int, which: int = 0) -> np.ndarray:
         """Hash of the `words` words from each place on; meaningless where fewer are left. `which` picks the hash."""
-        factors = np.random.default_rng([words, which]).integers(0, 1 << 63, words, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+        random = np.random.default_rng([words, which])
+        factors = random.integers(0, 1 << 63, words, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
         total = np.zeros(len(self.hashes), np.uint64)
         for i in range(min(words, len(total))):
             total[:len(total) - i] += self.hashes[i:] * factors[i]
@@ -121,12 +122,12 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         flags = np.logical_or.reduceat(reference, starts) + 2 * several.astype(np.int64)
         keys, number = keys[starts], block.column("block")[0].as_py()
         values = ((keys & ((1 << KEY_BITS) - 1)) << 2 | flags).astype(np.uint32)
-        return _table([(b, number, packed(values[s])) for b, s in _by_bucket(keys, buckets, lambda k: k >> KEY_BITS)],
-                      _KEYS)
+        return _table([(b, number, packed_by_byte(values[s]))
+                       for b, s in _by_bucket(keys, buckets, lambda k: k >> KEY_BITS)], _KEYS)
 
     def anchors(bucket: pa.Table) -> pa.Table:
         """For each block, those of its hashes that are anchors of a repeat."""
-        lists = unpacked(bucket.column("keys"), np.uint32)
+        lists = unpacked_by_byte(bucket.column("keys"), np.uint32)
         every = np.concatenate(lists)
         order = np.argsort(every >> 2, kind="stable")
         values, flags = (every >> 2)[order], (every & 3)[order]
@@ -140,13 +141,13 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
             mine = found[at:at + len(keys)]
             at += len(keys)
             if mine.any():
-                rows.append((number, block, packed(keys[mine] >> 2)))
+                rows.append((number, block, packed_by_byte(keys[mine] >> 2)))
         return _table(rows, _KEYS)
 
     def candidates(t: _Texts, hits: pa.Table) -> np.ndarray:
         """Starts of the windows that contain an anchor."""
         known = [np.int64(b) << KEY_BITS | k.astype(np.int64) for b, k in
-                 zip(hits.column("bucket").to_pylist(), unpacked(hits.column("keys"), np.uint32), strict=True)]
+                 zip(hits.column("bucket").to_pylist(), unpacked_by_byte(hits.column("keys"), np.uint32), strict=True)]
         if not known or not len(t.hashes):
             return np.empty(0, np.int64)
         hit = np.isin(t.anchor_keys(buckets), np.concatenate(known)) & (t.left >= t.anchor)
@@ -168,14 +169,14 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
             return _table([], _OWNERS)
         hashes, checks, ids = hashes[starts], checks[starts], np.minimum.reduceat(ids, starts)
         number = block.column("block")[0].as_py()
-        return _table([(b, number, packed(hashes[s]), packed(checks[s]), packed(ids[s])) for b, s in
+        return _table([(b, number, *map(packed_by_byte, (hashes[s], checks[s], ids[s]))) for b, s in
                        _by_bucket(hashes, buckets, lambda h: (h % np.uint64(buckets)).astype(np.int64))], _OWNERS)
 
     def first_owners(bucket: pa.Table) -> pa.Table:
         """For each block, the windows that a document of another block with a smaller id holds, and that id."""
-        lists = unpacked(bucket.column("hashes"), np.uint64)
-        hashes, checks, ids = (np.concatenate(x) for x in (lists, unpacked(bucket.column("checks"), np.uint64),
-                                                           unpacked(bucket.column("ids"), np.int64)))
+        lists = unpacked_by_byte(bucket.column("hashes"), np.uint64)
+        hashes, checks, ids = (np.concatenate(x) for x in (lists, unpacked_by_byte(bucket.column("checks"), np.uint64),
+                                                           unpacked_by_byte(bucket.column("ids"), np.int64)))
         least = smallest_ids(hashes, checks, ids)
         number, rows, at = bucket.column("bucket")[0].as_py(), [], 0
         for block, mine in zip(bucket.column("block").to_pylist(), lists, strict=True):
@@ -183,7 +184,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
             at += len(mine)
             earlier = least[part] < ids[part]
             if earlier.any():
-                rows.append((number, block, packed(mine[earlier]), packed(checks[part][earlier]), packed(least[part][earlier])))
+                rows.append((number, block, *map(packed_by_byte, (mine[earlier], checks[part][earlier], least[part][earlier]))))
         return _table(rows, _OWNERS)
 
     def clean(block: pa.Table, owners: pa.Table) -> pa.Table:
@@ -192,9 +193,9 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
                                          ("n_removed", pa.int64())]))
         t = _Texts(block, window)
         at = np.flatnonzero(t.left >= window)
-        hashes = np.concatenate([t.rolling(window)[at], *unpacked(owners.column("hashes"), np.uint64)])
-        checks = np.concatenate([t.rolling(window, 1)[at], *unpacked(owners.column("checks"), np.uint64)])
-        ids = np.concatenate([t.ids[at], *unpacked(owners.column("ids"), np.int64)])
+        hashes = np.concatenate([t.rolling(window)[at], *unpacked_by_byte(owners.column("hashes"), np.uint64)])
+        checks = np.concatenate([t.rolling(window, 1)[at], *unpacked_by_byte(owners.column("checks"), np.uint64)])
+        ids = np.concatenate([t.ids[at], *unpacked_by_byte(owners.column("ids"), np.int64)])
         change = np.zeros(len(t.hashes) + 1, np.int64)
         if len(at):
             least = smallest_ids(hashes, checks, ids)
