@@ -28,7 +28,7 @@ SCALE = 256
 # Rows that the split points are chosen from, and split points per node.
 SAMPLE, SPLITS = 8192, 8
 # A node is split while it is expected to hold more rows; a leaf with more than BLOCK_ROWS has several blocks.
-LEAF_ROWS, BLOCK_ROWS = 4096, 16_384
+LEAF_ROWS, BLOCK_ROWS = 16_384, 16_384
 POSITIVES = NEGATIVES = 5
 # Shares, in percent, of the positive's score that a negative may reach.
 LEAST, MOST = 80, 100
@@ -289,7 +289,8 @@ def _search(anchors: DataFrame, blocks: DataFrame, index: Index, parts: np.ndarr
                         names=["anchor_id", "positive_id", "positive_score", "score", "id"])
 
     best = Window.partitionBy("anchor_id", "positive_id").orderBy(F.desc("score"), "id")
-    return (anchors.mapInArrow(pack, "leaf int, part int, anchors binary").join(blocks, ["leaf", "part"])
+    # Anchors are copied to all blocks that they need, far more than Spark expects of them: neither side is broadcast.
+    return (anchors.mapInArrow(pack, "leaf int, part int, anchors binary").join(blocks.hint("merge"), ["leaf", "part"])
             .select("anchors", "rows")
             .mapInArrow(search, "anchor_id bigint, positive_id bigint, positive_score bigint, score bigint, id bigint")
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= wanted))

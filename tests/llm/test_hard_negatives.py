@@ -70,6 +70,13 @@ def test_subtrees_outside_the_rings_are_left_out(small_leaves):
     assert index.leaves > 20 and visits < 0.5 * 100 * index.leaves
 
 
+def test_copied_anchors_are_not_broadcast(spark, capsys):
+    # Tables this small are otherwise broadcast, and copies of anchors grow faster than any estimate of their size.
+    table = spark.createDataFrame([(i, v, label, None, None) for i, v, label in clustered(60)], SCHEMA)
+    hard_negatives.mine(table, F.col("vec_id") % 5 == 0).explain()
+    assert "SortMergeJoin [leaf" in capsys.readouterr().out
+
+
 def test_odd_rows(spark):
     rows = [(i, [float(i % 5), 1.0, -2.0][:1 + i % 3], i % 2) for i in range(40)]
     expected = brute_force(rows, 5)
