@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from matchup_features.functions.names import MLB_ALIASES, mlb_team, nfl_name_known, nfl_team, strip_name
 from matchup_features.operators.cleaning import BATTING_COUNTS, duplicate_keys
+from matchup_features.operators.matchups import held_in_memory
 
 
 def _stack(parts: list[DataFrame]) -> DataFrame:
@@ -127,7 +128,7 @@ def lines_wrong_team(batter_stats: DataFrame, games: DataFrame) -> DataFrame:
     g = games.select("game_id", mlb_team("home_team").alias("home_team"),
                      mlb_team("away_team").alias("away_team"))
     lines = batter_stats.select("game_id", F.col("team").alias("raw_team"), mlb_team("team").alias("team"))
-    joined = lines.filter(F.col("team").isNotNull()).join(g, on="game_id", how="inner")
+    joined = lines.filter(F.col("team").isNotNull()).join(held_in_memory(g), on="game_id", how="inner")
     on_side = F.coalesce(F.col("team") == F.col("home_team"), F.lit(False)) | \
         F.coalesce(F.col("team") == F.col("away_team"), F.lit(False))
     return joined.filter(~on_side).select("game_id", "raw_team", "team", "home_team", "away_team")
@@ -176,7 +177,7 @@ def quarantine_reasons(batter_stats: DataFrame, games: DataFrame) -> DataFrame:
     g = games.select("game_id", mlb_team("home_team").alias("_home"), mlb_team("away_team").alias("_away"),
                      F.lit(True).alias("_game"))
     # Lines without a game id match nothing; keeping them out of the join spreads them over all tasks.
-    keyed = batter_stats.filter(F.col("game_id").isNotNull()).join(g, on="game_id", how="left")
+    keyed = batter_stats.filter(F.col("game_id").isNotNull()).join(held_in_memory(g), on="game_id", how="left")
     keyless = batter_stats.filter(F.col("game_id").isNull())
     joined = keyed.unionByName(keyless, allowMissingColumns=True)
     team = mlb_team("team")

@@ -63,3 +63,8 @@ def test_snapshot_pipeline_skips_unused_columns(spark, data_root):
     plan = _plan(st.totals)
     assert "ReadSchema: struct<game_id:bigint,team:string,hits:bigint,home_runs:bigint,walks:bigint," \
            "strikeouts:bigint>" in plan
+
+
+def test_wrong_team_lines_stream_past_the_games(spark, data_root):
+    plan = _plan(queries.lines_wrong_team(spark, os.path.join(data_root, "sf0.001")))
+    assert "ShuffledHashJoin [game_id" in plan and "BuildRight" in plan
