@@ -15,6 +15,9 @@ from matchup_features.functions.names import MLB_ALIASES, mlb_team, nfl_name_kno
 from matchup_features.operators.cleaning import BATTING_COUNTS, duplicate_keys
 from matchup_features.operators.matchups import held_in_memory
 
+# Batting lines that one task compares to find repeated ones.
+LINES_PER_TASK = 1_000_000
+
 
 def _stack(parts: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
@@ -156,8 +159,15 @@ def undated_games(games: DataFrame, nfl_games: DataFrame) -> DataFrame:
     return mlb.unionByName(nfl)
 
 
-def repeated_rows(df: DataFrame) -> DataFrame:
-    """Each distinct row (NULLs matching NULLs) that occurs more than once, with its copies."""
+def repeated_rows(df: DataFrame, rows_per_task: int | None = None) -> DataFrame:
+    """Each distinct row (NULLs matching NULLs) that occurs more than once, with its copies.
+
+    A task keeps every distinct row that it meets in memory. Give `rows_per_task` for tables where most rows are
+    distinct: the larger the table, the more tasks share it.
+    """
+    if rows_per_task is not None:
+        least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        df = df.repartition(max(-(-df.count() // rows_per_task), least), *df.columns)
     return (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
             .filter(F.col("copies") > 1))
 

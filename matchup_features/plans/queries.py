@@ -568,7 +568,7 @@ def undated_games(spark: SparkSession, tables: str) -> DataFrame:
 
 def repeated_batting_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Batting lines that occur more than once, identical in every column, with their copies."""
-    return quality.repeated_rows(read_table(spark, tables, "batter_stats"))
+    return quality.repeated_rows(read_table(spark, tables, "batter_stats"), quality.LINES_PER_TASK)
 
 
 def repeated_pitching_lines(spark: SparkSession, tables: str) -> DataFrame:

@@ -68,3 +68,11 @@ def test_snapshot_pipeline_skips_unused_columns(spark, data_root):
 def test_wrong_team_lines_stream_past_the_games(spark, data_root):
     plan = _plan(queries.lines_wrong_team(spark, os.path.join(data_root, "sf0.001")))
     assert "ShuffledHashJoin [game_id" in plan and "BuildRight" in plan
+
+
+def test_a_larger_table_is_searched_for_repeated_rows_by_more_tasks(spark):
+    from matchup_features.operators import quality
+    lines = spark.range(0, 3000, 1, 4).selectExpr("id % 2900 AS game_id", "if(id % 2 = 0, 'BOS', NULL) AS team")
+    found = quality.repeated_rows(lines, rows_per_task=100)
+    assert found.rdd.getNumPartitions() == 30
+    assert sorted(r.game_id for r in found.collect()) == list(range(100)) and {r.copies for r in found.collect()} == {2}
