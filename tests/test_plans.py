@@ -76,3 +76,8 @@ def test_a_larger_table_is_searched_for_repeated_rows_by_more_tasks(spark):
     found = quality.repeated_rows(lines, rows_per_task=100)
     assert found.rdd.getNumPartitions() == 30
     assert sorted(r.game_id for r in found.collect()) == list(range(100)) and {r.copies for r in found.collect()} == {2}
+
+
+def test_adjusted_lines_stream_past_the_games(spark, data_root):
+    plan = _plan(queries.adjust_batting(spark, os.path.join(data_root, "sf0.001")))
+    assert "ShuffledHashJoin [game_id" in plan and "SortMergeJoin" not in plan
