@@ -81,3 +81,8 @@ def test_a_larger_table_is_searched_for_repeated_rows_by_more_tasks(spark):
 def test_adjusted_lines_stream_past_the_games(spark, data_root):
     plan = _plan(queries.adjust_batting(spark, os.path.join(data_root, "sf0.001")))
     assert "ShuffledHashJoin [game_id" in plan and "SortMergeJoin" not in plan
+
+
+def test_lines_with_opponents_stream_past_the_games(spark, data_root):
+    plan = _plan(queries.attach_opponent(spark, os.path.join(data_root, "sf0.001")))
+    assert "ShuffledHashJoin [game_id" in plan and "SortMergeJoin" not in plan
