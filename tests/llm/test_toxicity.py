@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from matchup_features.llm import toxicity
 
@@ -54,6 +55,32 @@ def test_a_toxic_passage_counts_in_a_text_of_any_length(spark, network, length):
     assert sorted(r.doc_id for r in kept) == [2000, 16000]
 
 
+def test_words_of_every_labelled_text_are_counted(spark):
+    texts, labels = made_up_texts(300, seed=4)
+    docs = spark.createDataFrame([(i, t + " flim" * y, None) for i, (t, y) in enumerate(zip(texts, labels))], SCHEMA)
+    marks = spark.createDataFrame(list(enumerate(labels)), "doc_id bigint, toxic int")
+    # The first network sees about 8 texts of each label, too few to tell that the word is common.
+    assert "flim" in toxicity.train(docs, marks, docs_per_label=8).vocabulary
+
+
+def test_further_texts_improve_the_first_network(spark):
+    first = toxicity.fit(*made_up_texts(60, seed=6))
+    rows = spark.createDataFrame(list(zip(*made_up_texts(1200, seed=7))), "text string, label int").repartition(3)
+    refined = toxicity._refined(first, rows, {0: 800, 1: 400})
+    texts, labels = made_up_texts(300, seed=8)
+
+    def distance(network):
+        return np.abs(network.text_scores(*toxicity._cut(network, texts)) - labels).mean()
+
+    assert distance(refined) < 0.8 * distance(first)
+
+
+def test_limits_of_a_table_are_those_of_its_texts(spark, network):
+    texts = [t for t, label in zip(*made_up_texts(300, seed=2)) if not label]
+    found = toxicity._limits(network, spark.createDataFrame([(t,) for t in texts], "text string").repartition(3))
+    assert found == pytest.approx(network.limits, abs=2e-4)
+
+
 def test_densest_stretch_of_each_text():
     rng = np.random.default_rng(0)
     counts = np.array([0, 3, 1, 0, 7, 2, 0])
