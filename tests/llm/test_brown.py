@@ -71,6 +71,28 @@ def test_a_word_picks_the_class_that_gains_most(own):
     assert brown.best_classes(pairs, np.zeros(len(at), int), at, near[at], np.array([own])).tolist() == [np.argmax(gains)]
 
 
+def test_blocks_name_words_by_the_same_short_numbers(spark):
+    rng = random.Random(5)
+    rows = [(i, " ".join(f"w{int(rng.paretovariate(0.5)) % 5000}" for _ in range(400)).encode(), i % 5 != 0) for i in range(90)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, content binary, learned boolean").repartition(3)
+    blocks = docs.mapInArrow(brown._in_blocks, brown.BLOCK).localCheckpoint()
+    names, totals, size, fresh = {}, {}, 0, 0
+    for row in blocks.join(brown._vocabulary(blocks, 4), "block").collect():
+        words = np.sort(np.frombuffer(row.words, np.uint64))
+        numbers = [(k.bucket, int(n)) for k in row.known for n in np.cumsum(brown._restored(k.steps, k.size))]
+        counts = np.concatenate([brown._restored(k.totals, k.size, np.int64) for k in row.known])
+        for word, number, total in zip(words.tolist(), numbers, counts.tolist(), strict=True):
+            assert names.setdefault(word, number) == number
+            assert totals.setdefault(word, total) == total
+        size += sum(len(k.steps) for k in row.known) / len(words) / 3
+        fresh += sum(k.fresh for k in row.known)
+    learned = Counter(t for _, text, used in rows if used for t in [*text.split(), b"\n"])
+    assert len(set(names.values())) == len(names)
+    assert sorted(n for n in totals.values() if n) == sorted(learned.values())
+    assert fresh == len(learned)
+    assert size < 2  # bytes a word; a hash takes 8
+
+
 def test_single_word_scores_match_a_direct_computation(spark):
     rows = sentences(80, 3) + [(100, None, None), (101, "", None), (102, "NEW Word é É", None), (None, "adj1", None),
                                (103, "adj1 " * 30000, None), (0, "adj2", None)]
