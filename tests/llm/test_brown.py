@@ -3,12 +3,14 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from matchup_features.llm import brown
+from matchup_features.sources.workspace import scratch_folder
 
 SCHEMA = "doc_id bigint, text string, score string"
 
@@ -93,6 +95,43 @@ def test_blocks_name_words_by_the_same_short_numbers(spark):
     assert size < 2  # bytes a word; a hash takes 8
 
 
+def test_later_passes_send_only_what_changed(spark):
+    rows = [(i, text.encode(), i % 5 != 0) for i, text, _ in sentences(90, 6)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, content binary, learned boolean").repartition(3)
+    blocks = docs.mapInArrow(brown._in_blocks, brown.BLOCK).localCheckpoint()
+    known = brown._vocabulary(blocks, 4).localCheckpoint()
+    texts, places = blocks.join(known, "block"), brown._places(known)
+    pairs = np.random.default_rng(3).poisson(30, (5, 5)) * 5.0
+
+    def start(row):
+        return (np.frombuffer(row["words"], np.uint64) % np.uint64(5)).astype(np.int64)
+
+    def chosen(row):
+        return brown._fact(row, "chosen", "classes")
+
+    def classes(found):
+        return {(r.bucket, c.block): brown._restored(c.classes, c.size).tolist() for r in found.collect() for c in r.chosen}
+
+    first = brown._choices(places.join(brown._neighbours(texts, start, None, 5, 4), "bucket"), pairs).localCheckpoint()
+    present = texts.join(brown._returned(first.select("bucket", F.inline("chosen")), "chosen", "classes"), "block").localCheckpoint()
+    afresh = brown._choices(places.join(brown._neighbours(present, chosen, None, 5, 4), "bucket"), pairs)
+    changes = brown._neighbours(present, chosen, start, 5, 4)
+    assert classes(brown._choices(places.join(first.drop("chosen"), "bucket").join(changes, "bucket"), pairs)) == classes(afresh)
+    assert classes(afresh) != classes(first)
+    unchanged = brown._neighbours(present, chosen, chosen, 5, 4).collect()
+    assert {c.cells for r in unchanged for c in r.changes} == {0}
+
+
+def test_only_the_scores_stay_on_disk(spark):
+    folders = [Path(x.removeprefix("file:")) for x in (
+        spark.conf.get("spark.sql.warehouse.dir"), scratch_folder(spark, "scores").rpartition("/")[0])]
+    before = {p for f in folders for p in f.glob("word*")}
+    docs = spark.createDataFrame(sentences(200), SCHEMA)
+    assert brown.score_texts(docs, F.col("doc_id") % 5 != 0, classes=6, first_words=30).count() == 200
+    assert {p for f in folders for p in f.glob("word*")} == before
+    assert spark.conf.get(brown.FREE_SHUFFLES) == "false"
+
+
 def test_single_word_scores_match_a_direct_computation(spark):
     rows = sentences(80, 3) + [(100, None, None), (101, "", None), (102, "NEW Word é É", None), (None, "adj1", None),
                                (103, "adj1 " * 30000, None), (0, "adj2", None)]
